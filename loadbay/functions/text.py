@@ -21,6 +21,17 @@ def split_on(text: Column, delimiter: str) -> Column:
     return F.split(text, re.escape(delimiter), -1)
 
 
+def trim_characters(text: Column, characters: str) -> Column:
+    """Trim some white-space characters from both ends.
+
+    Searching the set costs more than all the rest of reading a field, so it is skipped for texts
+    that start and end with a visible ASCII character.
+    """
+    last = F.substring(text, -1, 1)
+    is_bare = (F.least(text, last) >= "!") & (F.greatest(text, last) < "\x7f")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(characters)))
+
+
 def has_field(line: Column, name: str, delimiter: str, padding: str) -> Column:
     """Whether a field of a line is ``name``, in any ASCII case, once ``padding`` is trimmed."""
     edge, pad = re.escape(delimiter), f"[{re.escape(padding.replace(delimiter, ''))}]*+"
