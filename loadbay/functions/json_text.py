@@ -21,14 +21,19 @@ _LETTERED_CONTROLS = (0x0B, 0x0E, 0x0F, 0x1A, 0x1B, 0x1C, 0x1D, 0x1E, 0x1F)
 
 
 def encode_record(record: Column) -> Column:
-    """Encode a struct as compact JSON, with nulls written out and escapes in lower case."""
-    text = F.to_json(record, {"ignoreNullFields": "false"})
+    """Encode a struct as compact JSON, with nulls written out."""
+    return F.to_json(record, {"ignoreNullFields": "false"})
+
+
+def with_lower_case_escapes(json_text: Column) -> Column:
+    """Spell the escapes of control characters in lower case, as most encoders but Spark's do."""
     # A raw NUL cannot occur in JSON, so it can stand in for escaped backslashes meanwhile.
     backslash, stand_in = F.lit("\\\\"), F.lit("\0")
-    text = F.replace(text, backslash, stand_in)
+    text = F.replace(json_text, backslash, stand_in)
     for code in _LETTERED_CONTROLS:
         text = F.replace(text, F.lit(f"\\u{code:04X}"), F.lit(f"\\u{code:04x}"))
-    return F.replace(text, stand_in, backslash)
+    respelt = F.replace(text, stand_in, backslash)
+    return F.when(json_text.contains("\\u00"), respelt).otherwise(json_text)
 
 
 def parse_object(payload: Column) -> Column:

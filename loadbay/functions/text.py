@@ -32,6 +32,13 @@ def trim_characters(text: Column, characters: str) -> Column:
     return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(characters)))
 
 
+def trimmed_fields(line: Column, delimiter: str, padding: str) -> Column:
+    """Split a line on a literal delimiter, and trim the ``padding`` characters from each field."""
+    padding = padding.replace(delimiter, "")
+    pad = f"[{re.escape(padding)}]*+"
+    return F.split(F.btrim(line, F.lit(padding)), pad + re.escape(delimiter) + pad, -1)
+
+
 def has_field(line: Column, name: str, delimiter: str, padding: str) -> Column:
     """Whether a field of a line is ``name``, in any ASCII case, once ``padding`` is trimmed."""
     edge, pad = re.escape(delimiter), f"[{re.escape(padding.replace(delimiter, ''))}]*+"

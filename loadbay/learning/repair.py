@@ -154,15 +154,18 @@ def _complete(lines: DataFrame, warehouse: DataFrame) -> DataFrame:
     stubs = lines.withColumn("fields", LAYOUT.split(F.col("line_text"))).withColumns(
         {"id": own["id"], "name_start": own["name"]}
     )
-    lengths = stubs.dropna(subset=["id"]).groupBy("id")
-    lengths = Lookup(lengths.agg(F.collect_set(F.length("name_start")).alias("lengths")), "id")
-    people = (
-        lengths.attach(warehouse.select(*employees.COLUMNS, *employees.LOAD_ORDER), "inner")
+    sought = Lookup(stubs.select("id", "name_start").dropna().distinct(), "id", "name_start")
+    lengths = sought.rows.groupBy("id").agg(F.collect_set(F.length("name_start")).alias("lengths"))
+    candidates = (
+        Lookup(lengths, "id")
+        .attach(warehouse.select(*employees.COLUMNS, *employees.LOAD_ORDER), "inner")
         .withColumn("name", LENIENT.trim(F.col("name")))
         .withColumn("length", F.explode("lengths"))
-        .groupBy("id", F.left("name", "length").alias("name_start"))
-        .agg(greatest_row([*employees.LOAD_ORDER, *employees.VALUES]).alias("known"))
+        .withColumn("name_start", F.left("name", "length"))
+        .drop("lengths", "length")
     )
+    latest = greatest_row([*employees.LOAD_ORDER, *employees.VALUES]).alias("known")
+    people = sought.keep_matching(candidates).groupBy("id", "name_start").agg(latest)
 
     values = {"id": F.col("id")}
     for at, name in enumerate(employees.VALUES, start=1):

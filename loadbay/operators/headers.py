@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.functions.text import ascii_lower, has_field
+from loadbay.functions.text import ascii_lower, has_field, trimmed_fields
 from loadbay.operators.records import LENIENT, LINE_KEY, Layout
 from loadbay.operators.running import with_running_in_file
 
@@ -26,25 +26,18 @@ def bind_by_header(lines: DataFrame, layout: Layout, markers: Sequence[str]) ->
     lenient values, or in ``misfit_text`` the line itself if it has another number of fields.
     """
     line = F.col("line_text")
-    marked = lines.withColumn("is_naming", is_naming_line(line, layout, markers))
-    header = F.when(F.col("is_naming"), F.struct("line_no", _names_in(line, layout).alias("names")))
-    by_position = F.lit([name.lower() for name in layout.names])
-    bound = (
-        with_running_in_file(marked, "header", header, F.max)
-        .where(~F.col("is_naming"))
-        .withColumn("names", F.coalesce("header.names", by_position))
+    names = trimmed_fields(ascii_lower(line), layout.delimiter, LENIENT.white_space)
+    marked = lines.withColumn("names", F.when(is_naming_line(line, layout, markers), names))
+    positions = [F.array_position("names", name.lower()).cast("int") - 1 for name in layout.names]
+    header = F.struct("line_no", F.size("names").alias("width"), F.array(*positions).alias("at"))
+    is_naming = F.col("names").isNotNull()
+    headed = with_running_in_file(marked, "header", F.when(is_naming, header), F.max)
+
+    reordered = [F.get("fields", F.nvl(F.col("header.at")[n], F.lit(n))) for n in range(layout.width)]
+    fits = F.size("fields") == F.nvl("header.width", F.lit(layout.width))
+    return (
+        headed.where(~is_naming)
         .withColumn("fields", layout.split(line))
+        .withColumns({"fields": F.array(*reordered), "misfit_text": F.when(~fits, line)})
+        .select(*LINE_KEY, *layout.values(F.col("fields"), LENIENT), "misfit_text")
     )
-
-    def raw_text(name: str) -> Column:
-        return F.get("fields", F.array_position("names", name.lower()).cast("int") - 1)
-
-    return bound.select(
-        *LINE_KEY,
-        *(LENIENT.value(raw_text(field.name), field) for field in layout.schema),
-        F.when(F.size("fields") != F.size("names"), line).alias("misfit_text"),
-    )
-
-
-def _names_in(line: Column, layout: Layout) -> Column:
-    return F.transform(layout.split(ascii_lower(line)), lambda name: LENIENT.trim(name))

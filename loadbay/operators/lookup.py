@@ -1,6 +1,5 @@
 """Join many rows to one row per key, even when one key holds a large share of them."""
 
-import math
 import operator
 from functools import reduce
 
@@ -8,11 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, StructType
 
+from loadbay.session import broadcast_limit, shuffle_partitions
 from loadbay.workspace import materialize, observed
 
 _ROW_OVERHEAD_BYTES = 32
 _SLOT_BYTES = 8
-_TRACKED_KEYS = 10_000
 
 
 class Lookup:
@@ -37,15 +36,23 @@ class Lookup:
         return self._join(rows, how)
 
     def keep_matching(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is in the lookup."""
         return self._join(rows, "left_semi")
 
     def drop_matching(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is not in the lookup."""
         return self._join(rows, "left_anti")
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
-        if self.size_bytes <= rows.sparkSession._jconf.autoBroadcastJoinThreshold():
+        if self.size_bytes <= broadcast_limit(rows.sparkSession):
             return _join_null_safe(rows, F.broadcast(self.rows), self.key, how)
-        slices = _slices_per_key(rows, self.key)
+        hot = _slices_of_hot_keys(rows, self.key)
+        if not hot:
+            return _join_null_safe(rows, self.rows.hint("merge"), self.key, how)
+
+        key_hash = F.xxhash64(*self.key)
+        by_hash = F.map_from_arrays(F.lit(list(hot)).cast("array<long>"), F.lit(list(hot.values())))
+        slices = F.when(key_hash.isin(*hot), by_hash[key_hash]).otherwise(1)
         # The task's number separates identical rows, and is the same when the task is rerun.
         scatter = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), slices)
         salted = rows.withColumn("salt", F.when(slices > 1, scatter).otherwise(0).cast("int"))
@@ -61,17 +68,15 @@ def _join_null_safe(left: DataFrame, right: DataFrame, key: tuple[str, ...], how
     return joined.drop(*renamed.values())
 
 
-def _slices_per_key(rows: DataFrame, key: tuple[str, ...]) -> Column:
-    """Over how many tasks to spread a row's key, from a fixed-size sketch of the frequent keys."""
-    key_hash = F.xxhash64(*key)
-    frequent = F.expr(f"approx_top_k(key_hash, {_TRACKED_KEYS // 10}, {_TRACKED_KEYS})")
-    total, counted = rows.select(key_hash.alias("key_hash")).agg(F.count("*"), frequent).first()
-    half_a_task = max(total / rows.sparkSession._jconf.numShufflePartitions() / 2, 1)
-    hot = {hashed: math.ceil(n / half_a_task) for hashed, n in counted if n > half_a_task}
-    if not hot:
-        return F.lit(1)
-    slices = F.map_from_arrays(F.lit(list(hot)).cast("array<long>"), F.lit(list(hot.values())))
-    return F.when(key_hash.isin(*hot), slices[key_hash]).otherwise(1)
+def _slices_of_hot_keys(rows: DataFrame, key: tuple[str, ...]) -> dict[int, int]:
+    """For each key hash with more than half a task's share of the rows, how many such shares.
+
+    So fewer than twice as many are fetched as there are shuffle partitions.
+    """
+    counts = rows.groupBy(F.xxhash64(*key).alias("key_hash")).count()
+    half_a_task = counts.agg(F.sum("count") / shuffle_partitions(rows.sparkSession) / 2).scalar()
+    slices = F.ceil(F.col("count") / F.greatest(half_a_task, F.lit(1))).alias("slices")
+    return dict(counts.select("key_hash", slices).where(F.col("slices") > 1).collect())
 
 
 def _bytes_of(value: Column, data_type: DataType) -> Column:

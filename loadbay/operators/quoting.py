@@ -11,30 +11,41 @@ from loadbay.operators.records import LENIENT, LINE_KEY, Layout
 from loadbay.operators.running import with_running_in_file
 
 
-def recover_quoted(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Read the lines that have too many fields only because quoted ones hold the delimiter.
+def quoted_fields(line: Column, layout: Layout) -> Column:
+    """Split a line at the delimiters outside quotes; null unless that gives the layout's fields.
 
     Every field must be free of quotes or be wholly enclosed in them, with inner quotes doubled.
-    Inside an integer the delimiter is taken for a thousands separator. Values are read leniently.
     """
-    line, delimiter = F.col("line_text"), re.escape(layout.delimiter)
+    delimiter = re.escape(layout.delimiter)
     one_field = rf'("(?:[^"]++|"")*+"|(?:(?!{delimiter})[^"])*+)'
     whole_line = rf"\A{delimiter.join([one_field] * layout.width)}\z"
-    fields = F.regexp_extract_all(
-        F.concat(line, F.lit(layout.delimiter)), F.lit(one_field + delimiter), 1
-    )
-    recoverable = lines.where(
-        (layout.field_count(line) > layout.width) & ~layout.is_header(line) & line.rlike(whole_line)
-    ).select(*LINE_KEY, evaluated_once(fields).alias("fields"))
+    closed = F.concat(line, F.lit(layout.delimiter))
+    fields = F.regexp_extract_all(closed, F.lit(one_field + delimiter), 1)
+    return F.when(line.rlike(whole_line), fields)
+
+
+def unquoted(fields: Column, layout: Layout) -> Column:
+    """Take the quotes off ``quoted_fields``. In an integer, the delimiter groups thousands."""
 
-    def unquoted(at: int) -> Column:
-        bare = F.regexp_replace(F.get("fields", at), r'\A"|"\z', "")
-        text = F.replace(bare, F.lit('""'), F.lit('"'))
+    def bare(at: int) -> Column:
+        inner = F.regexp_replace(F.get(fields, at), r'\A"|"\z', "")
+        text = F.replace(inner, F.lit('""'), F.lit('"'))
         is_integer = at in layout.integer_positions.values()
         return F.replace(text, F.lit(layout.delimiter)) if is_integer else text
 
-    values = [LENIENT.value(unquoted(at), field) for at, field in enumerate(layout.schema)]
-    return recoverable.select(*LINE_KEY, *values)
+    return F.array(*map(bare, range(layout.width)))
+
+
+def recover_quoted(lines: DataFrame, layout: Layout) -> DataFrame:
+    """Leniently read the lines that have too many fields only because quotes hold the delimiter."""
+    line, fields = F.col("line_text"), F.col("fields")
+    return (
+        lines.where((layout.field_count(line) > layout.width) & ~layout.is_header(line))
+        .select(*LINE_KEY, evaluated_once(quoted_fields(line, layout)).alias("fields"))
+        .where(fields.isNotNull())
+        .withColumn("fields", unquoted(fields, layout))
+        .select(*LINE_KEY, *layout.values(fields, LENIENT))
+    )
 
 
 def rejoin_split(lines: DataFrame) -> DataFrame:

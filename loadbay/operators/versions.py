@@ -24,25 +24,26 @@ def collapse_to_versions(
         time_slot(F.col(time), slot).alias("slot"),
     )
     in_slot = Window.partitionBy(*key, "slot").orderBy("valid_from")
-    ends_at = F.lead("valid_from").over(in_slot)
-    at_edge = (F.row_number().over(in_slot) == 1) | ends_at.isNull()
     local = (
         rows.withColumn("starts", _differs_from_previous(in_slot))
         .where("starts")
-        .withColumns({"valid_to": ends_at, "at_edge": at_edge})
+        .withColumn("valid_to", F.lead("valid_from").over(in_slot))
+        .withColumn("opens_slot", F.row_number().over(in_slot) == 1)
     )
+    at_edge = F.col("opens_slot") | F.col("valid_to").isNull()
 
-    # An edge row that only continues a version still knows when that version ends inside its slot.
+    # A slot's first row may only continue a version. It still knows when that version ends.
     in_key = Window.partitionBy(*key)
+    starts = ~F.col("opens_slot") | _differs_from_previous(in_key.orderBy("valid_from"))
     next_change = F.when(F.col("starts"), F.col("valid_from")).otherwise(F.col("valid_to"))
     later = in_key.orderBy(F.desc("valid_from")).rowsBetween(Window.unboundedPreceding, -1)
     edges = (
-        local.where("at_edge")
-        .withColumn("starts", _differs_from_previous(in_key.orderBy("valid_from")))
+        local.where(at_edge)
+        .withColumn("starts", starts)
         .withColumn("valid_to", F.coalesce("valid_to", F.min(next_change).over(later)))
         .where("starts")
     )
-    versions = local.where(~F.col("at_edge")).unionByName(edges)
+    versions = local.where(~at_edge).unionByName(edges)
     return versions.select(*key, "state.*", "valid_from", "valid_to")
 
 

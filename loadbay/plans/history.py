@@ -8,38 +8,35 @@ from loadbay import employees
 from loadbay.operators.lookup import Lookup
 from loadbay.operators.upsert import latest_per_key
 from loadbay.operators.versions import collapse_to_versions
-from loadbay.sources.tables import Table
+from loadbay.sources.tables import ParquetTable, Table
 
 log = logging.getLogger(__name__)
 
 
-def merge_history(batch: DataFrame, history: Table, sightings: Table) -> DataFrame:
+def merge_history(
+    batch: DataFrame, history: Table, sightings: ParquetTable, batch_name: str
+) -> DataFrame:
     """Merge warehouse rows into a table of versions with ``valid_from`` and ``valid_to``.
 
     Versions follow ``exported_at``, so a late row may split one in two. Whether the old values
-    come back after it depends on the rows that merely confirmed them, so ``sightings`` keeps what
-    was seen of each id at each export time. Only the ids in the batch are worked out again.
+    come back after it depends on the rows that merely confirmed them, so ``sightings`` keeps each
+    batch's rows, under the batch's name. Only the ids in the batch are worked out again.
     Batches may come in any order, and merging one again changes nothing.
     """
     usable = batch.dropna(subset=["id", "exported_at"])
-    if not sightings.exists():
-        sightings.replace(_one_per_export(usable))
-        count = history.replace(_versions(sightings.read()))
+    sightings.append(usable.select(*employees.COLUMNS, *employees.EXPORT_ORDER), part=batch_name)
+    if history.exists():
+        ids = Lookup(sightings.read([batch_name]).select("id").distinct(), "id")
+        renewed = _versions(ids.keep_matching(sightings.read()))
+        versions = ids.drop_matching(history.read()).unionByName(renewed)
     else:
-        ids = Lookup(usable.select("id").distinct(), "id")
-        sightings.append(_one_per_export(usable).subtract(ids.keep_matching(sightings.read())))
-        if history.exists():
-            renewed = _versions(_one_per_export(ids.keep_matching(sightings.read())))
-            count = history.replace(ids.drop_matching(history.read()).unionByName(renewed))
-        else:
-            count = history.replace(_versions(_one_per_export(sightings.read())))
+        versions = _versions(sightings.read())
+    count = history.replace(versions)
     log.info("%s now holds %d versions", history, count)
     return history.read()
 
 
-def _one_per_export(rows: DataFrame) -> DataFrame:
-    return latest_per_key(rows, ["id", "exported_at"], employees.LOAD_ORDER, employees.VALUES)
-
-
 def _versions(sightings: DataFrame) -> DataFrame:
-    return collapse_to_versions(sightings, ["id"], "exported_at", employees.VALUES)
+    order, values = employees.LOAD_ORDER, employees.VALUES
+    one_per_export = latest_per_key(sightings, ["id", "exported_at"], order, values)
+    return collapse_to_versions(one_per_export, ["id"], "exported_at", values)

@@ -75,7 +75,8 @@ def append_widening(
     values = [_cell(position_of(field.name), field, stored) for field in schema]
     accepted = judged.where(F.col("accepted_by").isNotNull()).select("record_id", *values)
     rejected = quarantine.append(_rejected(judged))
-    log.info("appended %d records and rejected %d", target.append(accepted, widen=True), rejected)
+    appended = target.append(accepted, widen=True)
+    log.info("appended %d records and rejected %d", appended, rejected)
 
     if not in_use:
         return local_rows(target.spark, [], _COLUMN_REPORT)

@@ -17,7 +17,7 @@ from loadbay.operators.lookup import Lookup
 from loadbay.operators.records import LINE_KEY, STRICT, Layout, judge_strictly, read_records
 from loadbay.operators.transforms import encode_lines
 from loadbay.sources.tables import Table
-from loadbay.workspace import materialize, observed, side_by_side
+from loadbay.workspace import cached, materialize, observed
 
 log = logging.getLogger(__name__)
 
@@ -45,7 +45,8 @@ def load_with_quarantine(
                 f"and set aside {set_aside}"
             )
 
-    log.info("loaded %d rows and set aside %d lines", target.replace(good, audit=audit), set_aside)
+    count = target.replace(good, audit=audit)
+    log.info("loaded %d rows and set aside %d lines", count, set_aside)
     return quarantine.read()
 
 
@@ -98,12 +99,12 @@ def load_by_header(
     A header is any line with a field for each of ``markers``. Lines whose number of fields differs
     from their header's go to the quarantine.
     """
-    bound = materialize(bind_by_header(lines, layout, markers))
     fits = F.col("misfit_text").isNull()
-    records = bound.where(fits).drop("misfit_text")
-    misfits = bound.where(~fits).select(*LINE_KEY, F.col("misfit_text").alias("line_text"))
-    writes = [lambda: target.replace(records), lambda: quarantine.replace(misfits)]
-    log.info("loaded %d rows and set aside %d lines", *side_by_side(target.spark, writes))
+    with cached(bind_by_header(lines, layout, markers)) as bound:
+        misfits = bound.where(~fits).select(*LINE_KEY, F.col("misfit_text").alias("line_text"))
+        set_aside = quarantine.replace(misfits)
+        count = target.replace(bound.where(fits).drop("misfit_text"))
+    log.info("loaded %d rows and set aside %d lines", count, set_aside)
     return target.read()
 
 

@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 from loadbay import employees
 from loadbay.operators.limits import StoreSpec
 from loadbay.plans.replication import Target
+from loadbay.session import runs_in_one_process
 from loadbay.sources.dataset import Dataset
-from loadbay.sources.jdbc import Database, JdbcStore
+from loadbay.sources.jdbc import URL_SETTING, Database, JdbcStore
 from loadbay.sources.stores import Store, TableStore
 from loadbay.sources.tables import ParquetTable
-from loadbay.workspace import runs_in_one_process, scratch_path
-
-DATABASE_URL_SETTING = "spark.loadbay.jdbc.url"
+from loadbay.workspace import scratch_path
 
 CUT_OFF = datetime(2024, 2, 15, tzinfo=UTC)
 """Where the queries that work in two runs, or undo recent loads, divide the data."""
@@ -47,15 +46,15 @@ class Sandbox(Dataset):
         return Target(name, store, self.new_table(f"refused_by_{name}"))
 
     def has_database(self) -> bool:
-        return bool(self._database_url()) or runs_in_one_process(self.spark)
+        return self._names_database() or runs_in_one_process(self.spark)
 
     def database_store(self) -> JdbcStore:
         """The relational store as a new table in a database.
 
         That is the database at ``spark.loadbay.jdbc.url`` or, in local mode, an embedded one.
         """
-        url = self._database_url()
-        database = Database(self.spark, url) if url else Database.embedded(self.spark)
+        connect = Database.from_settings if self._names_database() else Database.embedded
+        database = connect(self.spark)
         table = f"employees_{datetime.now(UTC):%Y%m%d_%H%M%S_%f}"
         # Limits bind incoming rows only, so the table must be wide enough for what it starts with.
         stored, spec = self.read("relational_store"), employees.RELATIONAL_STORE
@@ -65,5 +64,5 @@ class Sandbox(Dataset):
         JdbcStore(database, table, roomy).upsert(stored)
         return JdbcStore(database, table, spec)
 
-    def _database_url(self) -> str | None:
-        return self.spark.conf.get(DATABASE_URL_SETTING, None)
+    def _names_database(self) -> bool:
+        return bool(self.spark.conf.get(URL_SETTING, None))

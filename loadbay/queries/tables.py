@@ -93,8 +93,8 @@ def merge_employee_history(spark: SparkSession, data_dir: str) -> DataFrame:
     box = Sandbox(spark, data_dir)
     rows = box.read("warehouse_employees")
     history, sightings = box.new_table("history"), box.new_table("sightings")
-    merge_history(rows.where(before_cut_off("loaded_at")), history, sightings)
-    return merge_history(rows.where(~before_cut_off("loaded_at")), history, sightings)
+    merge_history(rows.where(before_cut_off("loaded_at")), history, sightings, "earlier")
+    return merge_history(rows.where(~before_cut_off("loaded_at")), history, sightings, "later")
 
 
 _SIGHTINGS_SQL = sql.greatest_per(

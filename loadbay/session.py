@@ -1,5 +1,6 @@
-"""The Spark session that the command line uses. Library functions work with any session."""
+"""Start a Spark session, and read the settings that jobs adapt to. Any session will do."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -15,8 +16,28 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_SIZE_UNITS = ("", "k", "m", "g", "t", "p")
+
 
 def build_session(name: str = "loadbay", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. The master and its resources come from ``spark-submit`` or ``settings``."""
     builder = SparkSession.builder.appName(name)
     return builder.config(map=SETTINGS | dict(settings or {})).getOrCreate()
+
+
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether tasks run inside the application's own JVM rather than on separate executors."""
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Over how many tasks a shuffle spreads its rows."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The bytes that a table may have to be broadcast; negative if none may be."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    amount, unit = re.match(r"(-?\d+)([kmgtp]?)", setting).groups()
+    return int(amount) * 1024 ** _SIZE_UNITS.index(unit)

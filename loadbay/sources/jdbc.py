@@ -17,8 +17,11 @@ from pyspark.sql.types import IntegerType, IntegralType, LongType, StringType, S
 
 from loadbay.errors import SchemaMismatch, SetupError
 from loadbay.operators.limits import StoreSpec
+from loadbay.session import runs_in_one_process
 from loadbay.sources.stores import Store
-from loadbay.workspace import runs_in_one_process
+
+SETTINGS_PREFIX = "spark.loadbay.jdbc."
+URL_SETTING = SETTINGS_PREFIX + "url"
 
 UNLIMITED_TEXT_LENGTH = 4000
 """The width of text columns whose spec sets no limit."""
@@ -108,11 +111,23 @@ class Database:
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
+    @classmethod
+    def from_settings(cls, spark: SparkSession) -> "Database":
+        """The database at ``spark.loadbay.jdbc.url``. Its sibling settings are JDBC options."""
+        options = {
+            name.removeprefix(SETTINGS_PREFIX): value
+            for name, value in spark.conf.getAll.items()
+            if name.startswith(SETTINGS_PREFIX)
+        }
+        if "url" not in options:
+            raise SetupError(f"set {URL_SETTING} to a database that all executors can reach")
+        return cls(spark, options.pop("url"), options)
+
     @classmethod
     def embedded(cls, spark: SparkSession) -> "Database":
         """A new in-memory Derby database, for trying jobs in local mode without a server."""
         if not runs_in_one_process(spark):
-            raise SetupError("executors cannot reach an embedded database; give a JDBC URL")
+            raise SetupError(f"executors cannot reach an embedded database; set {URL_SETTING}")
         silent_log = "java.io.OutputStream.nullOutputStream"
         spark._jvm.java.lang.System.setProperty("derby.stream.error.method", silent_log)
         return cls(spark, f"jdbc:derby:memory:loadbay_{uuid.uuid4().hex};create=true")

@@ -172,14 +172,20 @@ class ParquetTable(Table):
         self._publish(_Version(current.number + 1, schema, parts))
         return count
 
-    def replace_parts(self, rows: DataFrame, part_of: Column, drop: Collection[str] = ()) -> None:
-        """In one change, drop some parts and write one part for each value of ``part_of``."""
+    def replace_parts(
+        self, rows: DataFrame, part_of: Column, drop: Collection[str] = (), gather: bool = False
+    ) -> None:
+        """In one change, drop some parts and write one part for each value of ``part_of``.
+
+        Each task writes a file into every part that it has rows for. If those would be too many,
+        ``gather`` shuffles first: small parts get one file each and large ones are still split.
+        """
         current = self._current()
         schema = current.schema or rows.schema
         require_same_columns(rows.schema, schema)
+        labelled = rows.withColumn("table_part", part_of)
         with self._data.draft_folder() as folder:
-            # A rebalance gathers small parts into single files and splits large ones over tasks.
-            laid_out = rows.withColumn("table_part", part_of).hint("rebalance", "table_part")
+            laid_out = labelled.hint("rebalance", "table_part") if gather else labelled
             laid_out.write.partitionBy("table_part").parquet(folder.uri)
         parts = {name: part for name, part in current.parts.items() if name not in drop}
         for child in folder.child_names():

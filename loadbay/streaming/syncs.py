@@ -19,7 +19,7 @@ from loadbay.operators.upsert import greatest_row
 from loadbay.plans.replication import Target
 from loadbay.sources.tables import ParquetTable
 from loadbay.streaming.batches import Schedule
-from loadbay.workspace import materialized, side_by_side
+from loadbay.workspace import cached, side_by_side
 
 
 def upsert_latest(
@@ -44,14 +44,18 @@ def upsert_latest(
         archive.create_if_missing(rows.schema)
 
     def keep(batch: DataFrame, name: str) -> None:
-        tables = {target.quarantine: target.store.spec.refused(batch) for target in targets}
-        tables |= {archive: batch} if archive else {}
-        writes = [partial(table.append, kept, part=name) for table, kept in tables.items()]
+        if archive:
+            archive.append(batch, part=name)
+            batch = archive.read([name])
+        writes = [
+            partial(target.quarantine.append, target.store.spec.refused(batch), part=name)
+            for target in targets
+        ]
         side_by_side(batch.sparkSession, writes)
 
     def send(batch: DataFrame, _name: str) -> None:
         # Every action on the batch would load and update the state again.
-        with materialized(batch) if len(targets) > 1 else nullcontext(batch) as touched:
+        with cached(batch) if len(targets) > 1 else nullcontext(batch) as touched:
             for at, target in enumerate(targets):
                 won = touched.dropna(subset=[f"winner_{at}"]).select(*key, f"winner_{at}.*")
                 target.store.upsert(won.select(*target.store.spec.columns))

@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from loadbay.errors import SetupError
+from loadbay.session import runs_in_one_process
 from loadbay.sources.folders import Location
 from loadbay.sources.schemas import no_rows
 
@@ -23,12 +24,6 @@ _MAX_ACTIONS_AT_ONCE = 8
 _application_folders: dict[tuple[str, str], Location] = {}
 
 
-def runs_in_one_process(spark: SparkSession) -> bool:
-    """Whether tasks run inside the application's own JVM rather than on separate executors."""
-    master = spark.sparkContext.master
-    return master == "local" or master.startswith("local[")
-
-
 def _application_folder(spark: SparkSession) -> Location:
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
@@ -54,11 +49,12 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize``, but only until the block ends. For work that repeats without end."""
-    with _application_folder(rows.sparkSession).draft_folder(keep=False) as folder:
-        rows.write.parquet(folder.uri)
-        yield rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Let a block's actions share one computation. What a lost executor held is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
 
 
 def local_rows(spark: SparkSession, records: Sequence[Mapping], ddl: str) -> DataFrame:
