@@ -139,7 +139,7 @@ def replicate(spark: SparkSession, args: Namespace) -> None:
         schema_file=args.schema,
         warehouse=ParquetTable(spark, f"{args.home}/warehouse"),
         copy=ParquetTable(spark, f"{args.home}/copy"),
-        targets=_targets(spark, args),
+        targets=_targets(spark, args, args.home),
     )
     journal = Journal(spark, f"{args.home}/journal")
     replication.replicate(job, journal, args.run_id, retry_delay_seconds=args.retry_delay)
@@ -149,9 +149,11 @@ def replicate_stream(spark: SparkSession, args: Namespace) -> None:
     """Append a growing line table to the warehouse and upsert it into the stores."""
     reader = spark.readStream.schema(TABLE_SCHEMAS["roster_lines"])
     lines = reader.option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(args.line_table)
-    warehouse = ParquetTable(spark, f"{args.home}/streamed")
-    schedule = Schedule(f"{args.home}/checkpoints", args.interval)
-    await_all(streaming_syncs.replicate(lines, warehouse, _targets(spark, args), schedule))
+    # Streamed rows name their line instead of their load, so they get tables of their own.
+    home = f"{args.home}/stream"
+    warehouse = ParquetTable(spark, f"{home}/warehouse")
+    schedule = Schedule(f"{home}/checkpoints", args.interval)
+    await_all(streaming_syncs.replicate(lines, warehouse, _targets(spark, args, home), schedule))
 
 
 def show(spark: SparkSession, args: Namespace) -> None:
@@ -173,13 +175,13 @@ def _layout(spark: SparkSession, args: Namespace) -> Layout:
     return Layout(schema, args.delimiter)
 
 
-def _targets(spark: SparkSession, args: Namespace) -> list[Target]:
+def _targets(spark: SparkSession, args: Namespace, home: str) -> list[Target]:
     stores = {"keyed": TableStore(open_table(spark, args.keyed_store), employees.KEYED_STORE)}
     if args.database_table:
         database = Database.from_settings(spark)
         stores["relational"] = JdbcStore(database, args.database_table, employees.RELATIONAL_STORE)
     return [
-        Target(name, store, ParquetTable(spark, f"{args.home}/refused_by_{name}"))
+        Target(name, store, ParquetTable(spark, f"{home}/refused_by_{name}"))
         for name, store in stores.items()
     ]
 

@@ -27,8 +27,11 @@ from loadbay.operators.records import LENIENT, LINE_KEY
 from loadbay.operators.upsert import greatest_row
 from loadbay.workspace import materialize, side_by_side
 
-_GLUED = r"\A\d++,[^,]*+,\d++,[^,]*+,[^,]*+,(?:\d++(?:,[^,]*+){5}|\d++[ #]*+[^,]*?\pL{2})"
+# Six fields whose salary runs on into five more fields, or into words.
+_GLUED = r"\A\d++,[^,]*+,\d++,[^,]*+,[^,]*+,[1-9]\d*+(?:(?:,[^,]*+){5}|[^,]*?\pL{2})"
+# Id, name, age, city with department, and salary, without any delimiter between them.
 _UNDELIMITED = r"\A(\d++) ?(\pL[^\d,;|\t]*+)(\d{1,3}+) ?(\pL[^\d,;|\t]*+)(\d++)\z"
+# The first two to five fields of a record.
 _CUT = r'\A\d++,[^,"]*+(?:,\d*+(?:,[^,"]*+){0,2})?\z'
 _WORD_START = r"(?<= )|(?<=[^ \p{Lu}])(?=\p{Lu})"
 

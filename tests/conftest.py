@@ -4,7 +4,10 @@ from pathlib import Path
 
 import pytest
 
+from loadbay import employees
 from loadbay.session import build_session
+from loadbay.sources.jdbc import Database
+from loadbay.sources.schemas import describe
 from loadbay.sources.tables import ParquetTable
 from tests.odd_dataset import odd_tables
 from tests.support import write_dataset
@@ -15,6 +18,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
+        # Jobs this short end before the optimising compiler pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
@@ -42,6 +47,12 @@ def empty_dir(spark, tmp_path_factory) -> str:
     return write_dataset(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(params=["staff_dir", "odd_dir", "empty_dir"])
+def any_dir(request) -> str:
+    """Each of the three datasets in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def new_table(spark, tmp_path):
     """Makes tables in the test's folder: missing ones, or ones that hold the given rows."""
@@ -54,3 +65,16 @@ def new_table(spark, tmp_path):
         return table
 
     return make
+
+
+@pytest.fixture
+def database(spark) -> Database:
+    """An empty database inside the test's own process."""
+    return Database.embedded(spark)
+
+
+@pytest.fixture
+def schema_file(tmp_path) -> str:
+    """A descriptor file for the six employee columns."""
+    (tmp_path / "schema.json").write_text(describe(employees.SCHEMA))
+    return str(tmp_path / "schema.json")

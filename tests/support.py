@@ -2,9 +2,11 @@
 
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
+from io import StringIO
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -52,6 +54,24 @@ def loaded(id, name="a", age=30, city="c", department="d", salary=100, load=1, e
     return id, name, age, city, department, salary, load, at(days=load), exported
 
 
+def write_files(folder: Path, files: Mapping[str, str | Sequence[str]]) -> str:
+    """Write each file's exact text, or its lines, under a relative path."""
+    for name, content in files.items():
+        text = content if isinstance(content, str) else "".join(f"{line}\n" for line in content)
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
+class Stop(Exception):
+    """Stands for a crash at a chosen point."""
+
+
+def stopping_at(owner: object, method: str):
+    """A context in which a method raises ``Stop`` instead of doing its work."""
+    return mock.patch.object(owner, method, side_effect=Stop)
+
+
 def failing(rows: DataFrame) -> DataFrame:
     """The same rows, but computing them fails inside a task."""
     return rows.repartition(2).where(F.assert_true(F.spark_partition_id() < 0).isNull())
@@ -111,8 +131,17 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
 
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+NO_MERGED_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 FAR_FROM_UTC = {"spark.sql.session.timeZone": "Asia/Kathmandu"}
 
 
 def plan_of(result: DataFrame) -> str:
-    return result._jdf.queryExecution().executedPlan().toString()
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage holds."""
+    sizes = Counter(task for (task,) in rows_of(rows.select(F.spark_partition_id())))
+    return max(sizes.values()) / sizes.total()
