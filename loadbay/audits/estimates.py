@@ -1,7 +1,7 @@
 """Estimates from fixed-size sketches, which tasks build on their own and Spark then merges."""
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ _HLL_BITS = 15  # a standard error of 0.6% of the count
 _THETA_BITS = 16  # a standard error of 0.4% of the union
 _KLL_SIZE = 4096  # ranks within 0.07% of the rows, with 99% confidence
 
+_MAX_KLL_SIZE = 65535
 _MERGE_LANES = 256
 
 
@@ -21,9 +22,8 @@ def distinct_ids_by_day(rows: DataFrame) -> DataFrame:
 
     The running figure merges the days' sketches, so the rows are scanned only once.
     """
-    days = rows.groupBy(utc_day(F.col("loaded_at")).alias("load_day")).agg(
-        F.count("*").alias("row_count"), F.hll_sketch_agg("id", _HLL_BITS).alias("sketch")
-    )
+    dated = rows.withColumn("load_day", utc_day(F.col("loaded_at")))
+    days = _sketched(dated, ["load_day"], F.hll_sketch_agg("id", _HLL_BITS), F.hll_union_agg)
     so_far = Window.orderBy("load_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return days.select(
         "load_day",
@@ -35,14 +35,11 @@ def distinct_ids_by_day(rows: DataFrame) -> DataFrame:
 
 def salary_quantiles(rows: DataFrame, percents: Sequence[int] = (1, 25, 50, 75, 99)) -> DataFrame:
     """Estimate salary percentiles per department. Each estimate is one of its actual salaries."""
-    sketch = F.kll_sketch_agg_bigint("salary", _KLL_SIZE)
-    salaries = F.kll_sketch_get_quantile_bigint(sketch, F.lit([pct / 100 for pct in percents]))
-    by_percent = F.explode(F.map_from_arrays(F.lit(list(percents)), "salaries"))
-    return (
-        rows.where(F.col("salary").isNotNull())
-        .groupBy("department")
-        .agg(salaries.alias("salaries"), F.count("*").alias("salary_count"))
-        .select("department", by_percent.alias("pct", "salary"), "salary_count")
+    departments = _rank_sketches(rows, ["department"], "salary", _KLL_SIZE)
+    salaries = F.kll_sketch_get_quantile_bigint("sketch", F.lit([pct / 100 for pct in percents]))
+    by_percent = F.explode(F.map_from_arrays(F.lit(list(percents)), salaries))
+    return departments.select(
+        "department", by_percent.alias("pct", "salary"), F.col("row_count").alias("salary_count")
     )
 
 
@@ -52,26 +49,30 @@ def frequent_values(rows: DataFrame, share: float = 0.01) -> DataFrame:
     None is missed. Values above half that share may show too, and counts are off by less than a
     quarter of it.
     """
-    cells = rows.select(*(F.col(name).cast("string") for name in rows.columns))
-    top = F.expr(f"approx_top_k(value_text, {int(2 / share)}, {int(30 / share)})")
+    texts = rows.select(*(F.col(name).cast("string") for name in rows.columns))
+    cells = texts.unpivot([], rows.columns, "column_name", "value_text").dropna()
+    tracked = F.lit(int(30 / share))
+    columns = _sketched(
+        cells,
+        ["column_name"],
+        F.call_function("approx_top_k_accumulate", "value_text", tracked),
+        lambda sketch: F.call_function("approx_top_k_combine", sketch, tracked),
+    )
+    top = F.call_function("approx_top_k_estimate", "sketch", F.lit(int(2 / share)))
     return (
-        cells.unpivot([], rows.columns, "column_name", "value_text")
-        .where(F.col("value_text").isNotNull())
-        .groupBy("column_name")
-        .agg(F.count("*").alias("filled"), top.alias("top"))
-        .select("column_name", "filled", F.inline("top").alias("value_text", "estimated_rows"))
-        .where(F.col("estimated_rows") >= F.col("filled") * share * 0.75)
-        .drop("filled")
+        columns.select("*", F.inline(top).alias("value_text", "estimated_rows"))
+        .where(F.col("estimated_rows") >= F.col("row_count") * share * 0.75)
+        .select("column_name", "value_text", "estimated_rows")
     )
 
 
 def key_ranges(rows: DataFrame, ranges: int = 32) -> DataFrame:
     """Cut the distinct ids into ranges of about equal size, each with its exact count."""
     ids = rows.select("id").dropna().distinct()
-    sketch = F.kll_sketch_agg_bigint("id", min(max(_KLL_SIZE, 256 * ranges), 65535))
+    summary = _rank_sketches(ids, [], "id", min(max(_KLL_SIZE, 256 * ranges), _MAX_KLL_SIZE))
     shares = F.lit([step / ranges for step in range(1, ranges + 1)])
-    upper_ends = F.when(F.count("*") > 0, F.kll_sketch_get_quantile_bigint(sketch, shares))
-    (cuts,) = ids.agg(upper_ends).first()
+    upper_ends = F.kll_sketch_get_quantile_bigint("sketch", shares)
+    (cuts,) = summary.select(F.when(F.col("row_count") > 0, upper_ends)).first()
     passed = [(F.col("id") > cut).cast("int") for cut in sorted(set(cuts or []))[:-1]]
     return ids.groupBy(sum(passed, F.lit(1)).alias("range_no")).agg(
         F.min("id").alias("low_id"), F.max("id").alias("high_id"), F.count("*").alias("id_count")
@@ -85,20 +86,18 @@ def sync_impact(incoming: DataFrame, stores: Mapping[str, DataFrame]) -> DataFra
     """
     sides = [incoming, *stores.values()]
     tagged = [rows.select(F.lit(at).alias("side"), "id") for at, rows in enumerate(sides)]
-    # Sketches are merged in lanes first, so that no task has to fetch one from every other task.
-    lanes = (
-        reduce(DataFrame.union, tagged)
-        .groupBy("side", (F.spark_partition_id() % _MERGE_LANES).alias("lane"))
-        .agg(F.count("*").alias("ids"), F.theta_sketch_agg("id", _THETA_BITS).alias("sketch"))
+    union = partial(F.theta_union_agg, lgNomEntries=_THETA_BITS)
+    sketches = _sketched(
+        reduce(DataFrame.union, tagged), ["side"], F.theta_sketch_agg("id", _THETA_BITS), union
     )
 
     def of_side(at: int, column: str) -> Column:
         return F.when(F.col("side") == at, F.col(column))
 
-    arriving, reports = F.theta_union_agg(of_side(0, "sketch"), _THETA_BITS), []
+    arriving, reports = union(of_side(0, "sketch")), []
     for at, name in enumerate(stores, start=1):
-        held = F.theta_union_agg(of_side(at, "sketch"), _THETA_BITS)
-        stored = F.coalesce(F.sum(of_side(at, "ids")), F.lit(0))
+        held = union(of_side(at, "sketch"))
+        stored = F.coalesce(F.sum(of_side(at, "row_count")), F.lit(0))
         matched = F.least(F.theta_sketch_estimate(F.theta_intersection(arriving, held)), stored)
         reports.append(
             F.struct(
@@ -109,4 +108,24 @@ def sync_impact(incoming: DataFrame, stores: Mapping[str, DataFrame]) -> DataFra
                 (stored - matched).alias("untouched_ids"),
             )
         )
-    return lanes.agg(F.array(*reports).alias("reports")).select(F.inline("reports"))
+    return sketches.agg(F.array(*reports).alias("reports")).select(F.inline("reports"))
+
+
+def _sketched(
+    rows: DataFrame, group: Sequence[str], build: Column, merge: Callable[[str], Column]
+) -> DataFrame:
+    """Each group's ``row_count`` and ``sketch``.
+
+    Sketches are merged in lanes first, so that no task has to fetch one from every other task.
+    """
+    lanes = rows.groupBy(*group, (F.spark_partition_id() % _MERGE_LANES).alias("lane"))
+    return (
+        lanes.agg(F.count("*").alias("row_count"), build.alias("sketch"))
+        .groupBy(*group)
+        .agg(F.sum("row_count").alias("row_count"), merge("sketch").alias("sketch"))
+    )
+
+
+def _rank_sketches(rows: DataFrame, group: Sequence[str], column: str, size: int) -> DataFrame:
+    build, merge = F.kll_sketch_agg_bigint(column, size), partial(F.kll_merge_agg_bigint, k=size)
+    return _sketched(rows.where(F.col(column).isNotNull()), group, build, merge)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from loadbay import employees
 from loadbay.employees import LAYOUT
 from loadbay.functions.integers import lenient_integer
+from loadbay.functions.rows import evaluated_once
 from loadbay.operators.lookup import Lookup
 from loadbay.operators.records import LENIENT, LINE_KEY
 from loadbay.operators.upsert import greatest_row
@@ -154,8 +155,11 @@ def _complete(lines: DataFrame, warehouse: DataFrame) -> DataFrame:
     """Find the person by id and by as much of the name as is left."""
     fields = F.col("fields")
     own = _lenient_values(fields)
-    stubs = lines.withColumn("fields", LAYOUT.split(F.col("line_text"))).withColumns(
-        {"id": own["id"], "name_start": own["name"]}
+    person = evaluated_once(F.struct(own["id"], own["name"].alias("name_start")))
+    stubs = (
+        lines.withColumn("fields", LAYOUT.split(F.col("line_text")))
+        .withColumn("person", person)
+        .select(*LINE_KEY, "damage", "fields", "person.*")
     )
     sought = Lookup(stubs.select("id", "name_start").dropna().distinct(), "id", "name_start")
     lengths = sought.rows.groupBy("id").agg(F.collect_set(F.length("name_start")).alias("lengths"))

@@ -2,7 +2,8 @@
 
 Pay is modelled as a base times one factor each for department, age band and city. Each factor is
 the median of what the earlier ones leave unexplained, so salaries with glued-on digits do not
-bend it, and it takes one aggregation however many departments or cities there are.
+bend it. The model works on *levels*, which are logarithms of salaries cut into small steps. There
+are only so many levels, so the medians are exact, and are all taken from one table of counts.
 """
 
 import logging
@@ -20,6 +21,9 @@ HOLD_OUT_EVERY = 5
 AGE_BAND_YEARS = 4
 WORKING_AGES = (14, 90)
 
+LEVEL_STEP = 0.005
+"""Each level stands for half a percent more pay than the one below it."""
+
 
 @dataclass(frozen=True)
 class Imputation:
@@ -45,29 +49,53 @@ def impute_salaries(store: DataFrame) -> Imputation:
     age_band = F.when(F.col("age").between(*WORKING_AGES), F.floor(F.col("age") / AGE_BAND_YEARS))
     traits = {"department": F.trim("department"), "age_band": age_band, "city": F.trim("city")}
     rows = store.withColumns({"row_use": row_use, **traits})
-    is_train, is_test = F.col("row_use") == "train", F.col("row_use") == "test"
 
-    (median_salary,) = rows.where(is_train).agg(_median(salary)).first()
-    median_guess = F.lit(median_salary).cast("double")
-    rows = rows.select("id", "row_use", "salary", *traits, median_guess.alias("predicted_salary"))
-    predicted = F.col("predicted_salary")
-    for trait in traits:
-        # A factor that rests on few rows is pulled towards 1.
-        trust = F.count("*") / (F.count("*") + 1)
-        factor = F.pow(_median(salary / predicted), trust).alias("factor")
-        factors = Lookup(rows.where(is_train).groupBy(trait).agg(factor), trait)
-        adjusted = predicted * F.coalesce("factor", F.lit(1.0))
-        rows = factors.attach(rows).withColumn("predicted_salary", adjusted).drop("factor")
-
-    rows, errors = observed(
-        rows,
-        model=_median(F.when(is_test, F.abs(salary - predicted))),
-        guess=_median(F.when(is_test, F.abs(salary - median_guess))),
-    )
+    base, effects = _fit(rows.where(F.col("row_use") == "train"), list(traits))
+    rows = rows.select("id", "row_use", "salary", *traits, base.alias("expected"))
+    for effect in effects:
+        rows = _adjusted(rows, effect)
+
+    def test_error(level: Column) -> Column:
+        error = F.when(F.col("row_use") == "test", F.abs(salary - _salary_at(level)))
+        return F.percentile_approx(error, 0.5, 1000)
+
+    rows, errors = observed(rows, model=test_error(F.col("expected")), guess=test_error(base))
+    predicted = _salary_at(F.col("expected")).alias("predicted_salary")
     predictions = materialize(rows.select("id", "row_use", predicted))
     log.info("median test error: %(model)s, against %(guess)s for the median guess", errors.get)
     return Imputation(predictions, errors.get["model"], errors.get["guess"])
 
 
-def _median(value: Column) -> Column:
-    return F.percentile_approx(value, 0.5)
+def _fit(train: DataFrame, traits: list[str]) -> tuple[Column, list[Lookup]]:
+    """The median level, and for each trait how many levels each of its values adds."""
+    level = F.rint(F.log("salary") / LEVEL_STEP).alias("level")
+    counts = materialize(train.groupBy(*traits, level).count())
+    (median_level,) = counts.groupBy("level").agg(_rows().alias("count")).agg(_median()).first()
+    base = F.lit(median_level).cast("double")
+
+    counts, effects = counts.withColumn("expected", base), []
+    for trait in traits:
+        unexplained = F.rint(F.col("level") - F.col("expected")).alias("level")
+        histogram = counts.groupBy(trait, unexplained).agg(_rows().alias("count"))
+        # An effect that rests on few rows is pulled towards none.
+        effect = (_median() * _rows() / (_rows() + 1)).alias("effect")
+        effects.append(Lookup(histogram.groupBy(trait).agg(effect), trait))
+        counts = _adjusted(counts, effects[-1])
+    return base, effects
+
+
+def _adjusted(rows: DataFrame, effect: Lookup) -> DataFrame:
+    expected = F.col("expected") + F.coalesce("effect", F.lit(0.0))
+    return effect.attach(rows).withColumn("expected", expected).drop("effect")
+
+
+def _salary_at(level: Column) -> Column:
+    return F.exp(level * LEVEL_STEP)
+
+
+def _rows() -> Column:
+    return F.sum("count")
+
+
+def _median() -> Column:
+    return F.percentile("level", 0.5, F.col("count"))

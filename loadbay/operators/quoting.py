@@ -43,7 +43,7 @@ def recover_quoted(lines: DataFrame, layout: Layout) -> DataFrame:
         lines.where((layout.field_count(line) > layout.width) & ~layout.is_header(line))
         .select(*LINE_KEY, evaluated_once(quoted_fields(line, layout)).alias("fields"))
         .where(fields.isNotNull())
-        .withColumn("fields", unquoted(fields, layout))
+        .withColumn("fields", evaluated_once(unquoted(fields, layout)))
         .select(*LINE_KEY, *layout.values(fields, LENIENT))
     )
 

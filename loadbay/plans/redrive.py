@@ -51,10 +51,13 @@ def mended_records(lines: DataFrame, layout: Layout) -> DataFrame:
 
     first_fit = evaluated_once(F.coalesce(*(attempt(*way) for way in splits.items())))
     bare_fields = F.when(F.col("mend") == "quoted", unquoted(fields, layout)).otherwise(fields)
+    record = evaluated_once(F.struct(*layout.values(fields, STRICT)))
     return (
         lines.select(*LINE_KEY, first_fit.alias("fit"))
+        .dropna()
         .select(*LINE_KEY, "fit.*")
-        .withColumn("fields", bare_fields)
-        .select(*LINE_KEY, "mend", *layout.values(fields, STRICT))
+        .withColumn("fields", evaluated_once(bare_fields))
+        .select(*LINE_KEY, "mend", record.alias("record"))
+        .select(*LINE_KEY, "mend", "record.*")
         .dropna()
     )

@@ -1,8 +1,8 @@
 """Load files into the warehouse, copy the table and sync the copy to every serving store.
 
 Each task can be repeated without harm: the append and the insert write a part named after the
-run, and a sync is idempotent. A run that was stopped at any point is therefore finished by
-starting it again under the same run id.
+run unless it is there already, and a sync is idempotent. A run that was stopped at any point is
+therefore finished by starting it again under the same run id.
 """
 
 import json
@@ -25,7 +25,7 @@ from loadbay.sources.folders import Location
 from loadbay.sources.schemas import read_descriptor
 from loadbay.sources.stores import Store
 from loadbay.sources.tables import ParquetTable
-from loadbay.sources.text import Paths, file_number, read_lines
+from loadbay.sources.text import Paths, file_number, packing_small_files, read_lines
 
 log = logging.getLogger(__name__)
 
@@ -85,9 +85,9 @@ def replicate(
     """
     run_id = run_id or uuid.uuid4().hex
     tasks = {
-        "append": partial(_append, job, run_id),
+        "append": partial(_append, job, f"run-{run_id}"),
         "clone": partial(_clone, job),
-        "copy": partial(_copy, job, run_id),
+        "copy": partial(_copy, job, f"run-{run_id}"),
         **{f"sync_{target.name}": partial(_sync, job, target) for target in job.targets},
     }
     report = {}
@@ -120,7 +120,9 @@ def _with_retries(name: str, task: Callable[[], Figures], retries: int, delay: f
     return task()
 
 
-def _append(job: Replication, run_id: str) -> Figures:
+def _append(job: Replication, part: str) -> Figures:
+    if part in job.warehouse.parts():
+        return {"rows_written": job.warehouse.read([part]).count()}
     spark = job.warehouse.spark
     lines = read_lines(spark, job.file_pattern).withColumn("load_id", file_number())
     records, audit = typed_records(lines, read_descriptor(spark, job.schema_file), job.transform)
@@ -129,7 +131,8 @@ def _append(job: Replication, run_id: str) -> Figures:
         "exported_at": F.lit(None).cast("timestamp"),
     }
     rows = records.withColumns(stamps)
-    return {"rows_written": job.warehouse.append(rows, audit=audit, part=f"run-{run_id}")}
+    with packing_small_files(spark):
+        return {"rows_written": job.warehouse.append(rows, audit=audit, part=part)}
 
 
 def _next_load_micros(warehouse: ParquetTable) -> int:
@@ -146,8 +149,10 @@ def _clone(job: Replication) -> Figures:
     return {"rows_written": 0}
 
 
-def _copy(job: Replication, run_id: str) -> Figures:
-    return {"rows_written": job.copy.append(job.warehouse.read(), part=f"run-{run_id}")}
+def _copy(job: Replication, part: str) -> Figures:
+    if part in job.copy.parts():
+        return {"rows_written": job.copy.read([part]).count()}
+    return {"rows_written": job.copy.append(job.warehouse.read(), part=part)}
 
 
 def _sync(job: Replication, target: Target) -> Figures:

@@ -52,6 +52,7 @@ class Sandbox(Dataset):
         """The relational store as a new table in a database.
 
         That is the database at ``spark.loadbay.jdbc.url`` or, in local mode, an embedded one.
+        The table is left there, since the query's result is read from it.
         """
         connect = Database.from_settings if self._names_database() else Database.embedded
         database = connect(self.spark)

@@ -53,6 +53,7 @@ def stream_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     box = Sandbox(spark, data_dir)
     target = _buffered(box, "keyed", box.keyed_store())
     await_all(syncs.upsert_latest(box.stream("warehouse_employees"), [target], _once(spark)))
+    target.store.flush()
     return target.store.read()
 
 
@@ -72,6 +73,8 @@ def stream_replicate_stores(spark: SparkSession, data_dir: str) -> DataFrame:
         _buffered(box, "relational", box.relational_store()),
     ]
     await_all(syncs.replicate(lines, warehouse, targets, _once(spark)))
+    for target in targets:
+        target.store.flush()
     return served_rows(targets)
 
 

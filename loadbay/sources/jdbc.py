@@ -28,6 +28,12 @@ UNLIMITED_TEXT_LENGTH = 4000
 
 _TABLE_NAME = re.compile(r"[A-Za-z]\w*(\.[A-Za-z]\w*)*", re.ASCII)
 
+# The embedded database leaves no log file, and caches enough pages to merge large batches.
+_EMBEDDED_PROPERTIES = {
+    "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
+    "derby.storage.pageCacheSize": "20000",
+}
+
 
 class Dialect:
     """Standard SQL. Subclasses hold what a database does differently."""
@@ -128,8 +134,8 @@ class Database:
         """A new in-memory Derby database, for trying jobs in local mode without a server."""
         if not runs_in_one_process(spark):
             raise SetupError(f"executors cannot reach an embedded database; set {URL_SETTING}")
-        silent_log = "java.io.OutputStream.nullOutputStream"
-        spark._jvm.java.lang.System.setProperty("derby.stream.error.method", silent_log)
+        for name, value in _EMBEDDED_PROPERTIES.items():
+            spark._jvm.java.lang.System.setProperty(name, value)
         return cls(spark, f"jdbc:derby:memory:loadbay_{uuid.uuid4().hex};create=true")
 
     @property

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadbay.operators.lookup import Lookup
-from loadbay.sources.text import Paths, file_path, read_lines
+from loadbay.sources.text import Paths, file_path, packing_small_files, read_lines
 from loadbay.workspace import materialize
 
 
@@ -25,7 +25,8 @@ def read_line_table(spark: SparkSession, paths: Paths) -> DataFrame:
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line_text"),
     )
-    lines = materialize(scanned.withColumn("line_no", _place_in_run(F.xxhash64(*split))))
+    with packing_small_files(spark):
+        lines = materialize(scanned.withColumn("line_no", _place_in_run(F.xxhash64(*split))))
 
     in_file = Window.partitionBy("file_id").orderBy("split_start")
     lines_before = F.sum("count").over(in_file.rowsBetween(Window.unboundedPreceding, -1))

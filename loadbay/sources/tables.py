@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from loadbay.errors import SetupError
 from loadbay.sources.folders import Location
 from loadbay.sources.schemas import fitted, no_rows, require_same_columns, widened
-from loadbay.workspace import observed
+from loadbay.workspace import observed, write_parquet
 
 Audit = Callable[[], None]
 """Runs when the new rows are written but not yet visible, and raises to call the change off."""
@@ -66,7 +66,7 @@ class Table(ABC):
 def write_counted(rows: DataFrame, folder: Location, audit: Audit | None = None) -> int:
     """Write rows as Parquet to a new folder, audit them and return their number."""
     rows, seen = observed(rows, rows_written=F.count("*"))
-    rows.write.parquet(folder.uri)
+    write_parquet(rows, folder.uri)
     if audit:
         audit()
     return seen.get["rows_written"]
@@ -186,7 +186,7 @@ class ParquetTable(Table):
         labelled = rows.withColumn("table_part", part_of)
         with self._data.draft_folder() as folder:
             laid_out = labelled.hint("rebalance", "table_part") if gather else labelled
-            laid_out.write.partitionBy("table_part").parquet(folder.uri)
+            write_parquet(laid_out, folder.uri, "table_part")
         parts = {name: part for name, part in current.parts.items() if name not in drop}
         for child in folder.child_names():
             if child.startswith("table_part="):

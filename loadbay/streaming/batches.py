@@ -1,14 +1,21 @@
 """Run a function on each micro-batch, under a name that stays the same when it is replayed."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+from loadbay.session import default_settings
+
+# State grows with the keys seen. So it is kept off the heap, and a batch saves only its changes.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 BatchHandler = Callable[[DataFrame, str], None]
 
@@ -39,23 +46,10 @@ class Schedule:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode)
-        with _state_on_disk(stream.sparkSession):
+        with default_settings(stream.sparkSession, _STATE_ON_DISK):
             return writer.trigger(**trigger).start(checkpointLocation=f"{self.checkpoint}/{name}")
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep state off the heap unless the session says otherwise: it grows with the keys seen."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _STATE_ON_DISK)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
-
-
 def await_all(queries: list[StreamingQuery]) -> None:
     """Wait until a job's queries have ended. If one fails, stop the others and raise its error."""
     try:

@@ -20,6 +20,7 @@ from loadbay.sources.schemas import no_rows
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _MAX_ACTIONS_AT_ONCE = 8
+_ROW_GROUP_BYTES = 16 * 2**20
 
 _application_folders: dict[tuple[str, str], Location] = {}
 
@@ -41,10 +42,16 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def write_parquet(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
+    """Write rows to a new folder, in row groups small enough for several tasks to share a file."""
+    writer = rows.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+    writer.parquet(folder, partitionBy=partition_by)
+
+
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute rows once and cut their lineage. The result survives the loss of any executor."""
     path = scratch_path(rows.sparkSession, "rows")
-    rows.write.parquet(path, partitionBy=partition_by)
+    write_parquet(rows, path, partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

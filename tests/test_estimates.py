@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadbay import employees
-from loadbay.audits.estimates import key_ranges, sync_impact
+from loadbay.audits.estimates import frequent_values, key_ranges, salary_quantiles, sync_impact
 from loadbay.audits.stores import range_checksums
 from loadbay.queries import estimates, stores
 from loadbay.queries import sql_parts as sql
@@ -60,6 +60,18 @@ def test_frequent_values_are_all_found_and_rare_ones_are_not(spark, any_dir):
             assert abs(rows - exact[value]) <= percent / 2 <= exact[value]
 
 
+def test_sketches_of_many_tasks_merge_within_their_error(spark):
+    rows = spark.range(0, 400_000, numPartitions=20).selectExpr(
+        "CAST(CASE WHEN id < 4000 THEN -1 WHEN id % 3 = 0 THEN -2 ELSE id END AS STRING) AS name",
+        "'all' AS department",
+        "id AS salary",
+    )
+    frequent = {value: count for _, value, count in rows_of(frequent_values(rows))}
+    assert frequent == pytest.approx({"-1": 4000, "-2": 132_000, "all": 400_000}, abs=1000)
+    percentiles = {pct: salary for _, pct, salary, _ in rows_of(salary_quantiles(rows))}
+    assert percentiles == pytest.approx({pct: 4000 * pct for pct in (1, 25, 50, 75, 99)}, abs=1000)
+
+
 def assert_even_ranges(result, ids):
     ranges, start = sorted(rows_of(result)), 0
     assert [row[0] for row in ranges] == list(range(1, min(32, len(ids)) + 1))
