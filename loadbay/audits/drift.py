@@ -18,7 +18,8 @@ def schema_drift(records: DataFrame, descriptors: Descriptors) -> DataFrame:
         F.array_position(keys, F.col("key")) == F.col("at") + 1
     )
     found = (
-        records.select("schema_id", evaluated_once(parse_object(F.col("payload"))).alias("parsed"))
+        records.select("schema_id", parse_object(F.col("payload")).alias("parsed"))
+        .withColumn("parsed", evaluated_once(F.col("parsed")))
         .withColumn("all_distinct", F.size(F.array_distinct(keys)) == F.size(keys))
         .select("*", F.posexplode(keys).alias("at", "key"))
         .where(is_last_of_its_key)

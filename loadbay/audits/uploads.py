@@ -1,5 +1,7 @@
 """Compare uploads with each other: repeated deliveries, and edits between versions of a path."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,30 +21,39 @@ def duplicate_uploads(lines: DataFrame) -> DataFrame:
     A first checksum ignores the order of lines, so it needs no shuffle of them. Only the files
     that share it with another have their lines numbered for a second checksum that does not.
     """
-    bags = _digests(lines, "line_text")
-    suspects = Lookup(_shared_digests(bags).keep_matching(bags).select("file_id"), "file_id")
+    bags = _digests(lines, "file_id", ["line_text"])
+    shared = _shared_digests(bags, "file_id")
+    suspects = Lookup(shared.keep_matching(bags).select("file_id"), "file_id")
     numbered = with_running_in_file(
         suspects.keep_matching(lines), "position", F.lit(1).cast("long"), F.sum
     )
-    sequences = _digests(numbered, "position", "line_text")
+    repeats = _repeats(numbered, "file_id", ["position", "line_text"])
+    return repeats.withColumnRenamed("row_count", "line_count")
+
+
+def rerun_loads(warehouse: DataFrame) -> DataFrame:
+    """Find the loads that appended exactly the exported rows of a load with a lower id."""
+    return _repeats(warehouse, "load_id", [*employees.COLUMNS, "exported_at"])
+
+
+def _repeats(rows: DataFrame, group: str, content: Sequence[str]) -> DataFrame:
+    digests = _digests(rows, group, content)
     return (
-        _shared_digests(sequences)
-        .attach(sequences, "inner")
-        .where(F.col("file_id") != F.col("original_file_id"))
-        .select("file_id", "original_file_id", "line_count")
+        _shared_digests(digests, group)
+        .attach(digests, "inner")
+        .where(F.col(group) != F.col("original"))
+        .select(group, F.col("original").alias(f"original_{group}"), "row_count")
     )
 
 
-def _digests(lines: DataFrame, *columns: str) -> DataFrame:
-    summary = content_digest(columns).alias("digest"), F.count("*").alias("line_count")
-    return materialize(lines.groupBy("file_id").agg(*summary))
+def _digests(rows: DataFrame, group: str, content: Sequence[str]) -> DataFrame:
+    summary = content_digest(content).alias("digest"), F.count("*").alias("row_count")
+    return materialize(rows.groupBy(group).agg(*summary))
 
 
-def _shared_digests(files: DataFrame) -> Lookup:
-    groups = files.groupBy("digest").agg(
-        F.min("file_id").alias("original_file_id"), F.count("*").alias("files")
-    )
-    return Lookup(groups.where(F.col("files") > 1).drop("files"), "digest")
+def _shared_digests(digests: DataFrame, group: str) -> Lookup:
+    alike = digests.groupBy("digest").agg(F.min(group).alias("original"), F.count("*").alias("n"))
+    return Lookup(alike.where(F.col("n") > 1).drop("n"), "digest")
 
 
 def version_changes(

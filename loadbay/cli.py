@@ -107,6 +107,11 @@ def redrive(spark: SparkSession, args: Namespace) -> None:
     redrive_quarantine(*tables, _layout(spark, args))
 
 
+def adopt(spark: SparkSession, args: Namespace) -> None:
+    """Start a table folder from existing Parquet data, without copying or changing it."""
+    ParquetTable(spark, args.target).adopt(args.files, spark.read.parquet(args.files).schema)
+
+
 def copy(spark: SparkSession, args: Namespace) -> None:
     """Replace a table by a full copy of another, and show the copy's row count."""
     summary = copies.copy_table(open_table(spark, args.source), open_table(spark, args.target))
@@ -122,7 +127,9 @@ def sync_table(spark: SparkSession, args: Namespace) -> None:
     """Upsert the latest row of each key into a keyed table."""
     source, target = open_table(spark, args.source), open_table(spark, args.target)
     quarantine = open_table(spark, args.quarantine) if args.quarantine else None
-    syncs.sync_to_table(source, target, args.key, quarantine, columns=args.columns, order=args.order)
+    syncs.sync_to_table(
+        source, target, args.key, quarantine, columns=args.columns, order=args.order
+    )
 
 
 def sync_database(spark: SparkSession, args: Namespace) -> None:
@@ -218,6 +225,7 @@ _COMMANDS = {
     load_with_quarantine: "files target quarantine --schema --delimiter",
     load_by_header: "files target quarantine --schema --delimiter",
     redrive: "quarantine target --schema --delimiter",
+    adopt: "files target",
     copy: "source target",
     refill: "source target",
     sync_table: "source target --key --columns --order --quarantine",

@@ -1,34 +1,48 @@
-"""Three ways to read an integer from trimmed text.
+"""Three ways to read an integer from text.
 
 Each gives null rather than an error, whatever the session's ANSI mode. Patterns guard the casts
-because a cast that fails is far slower than a pattern that does not match.
+because a cast that fails is far slower than a pattern that does not match. Nearly all integers
+are plain, so that cheapest pattern is always tried first.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from loadbay.functions.text import run_of
+
 _PLAIN = r"\A[+-]?[0-9]++\z"
-_GROUPED = r"\A[+-]?[0-9]++(?:_[0-9]++)*+\z"
-_DECIMAL_PREFIX = r"\A[+-]?(?!0[xX])[0-9]++"
-_HEX_PREFIX = r"\A([+-]?)0[xX]0*([0-9a-fA-F]{1,16})(?![0-9a-fA-F])"
+_GROUPED = r"([+-]?[0-9]++(?:_[0-9]++)*+)"
+_DECIMAL_PREFIX = r"([+-]?(?!0[xX])[0-9]++)"
+_HEX_PREFIX = r"([+-]?)0[xX]0*([0-9a-fA-F]{1,16})(?![0-9a-fA-F])"
 
 
 def plain_integer(text: Column) -> Column:
     """An optional sign and ASCII digits within 64 bits; null for anything else."""
-    return F.when(text.rlike(_PLAIN), text).try_cast("long")
+    return _if_plain(text).try_cast("long")
 
 
-def strict_integer(text: Column) -> Column:
-    """A plain integer that may have single underscores between digits, such as ``1_000``."""
-    return F.when(text.rlike(_GROUPED), F.replace(text, F.lit("_"))).try_cast("long")
+def strict_integer(text: Column, padding: str = "") -> Column:
+    """A plain integer that may have single underscores between digits and ``padding`` around it."""
+    grouped = _captured(text, rf"\A{run_of(padding)}{_GROUPED}{run_of(padding)}\z")
+    return F.coalesce(_if_plain(text), F.replace(grouped, F.lit("_"))).try_cast("long")
 
 
-def lenient_integer(text: Column) -> Column:
+def lenient_integer(text: Column, padding: str = "") -> Column:
     """The integer that the text starts with: ``7.9`` is 7, ``12 kg`` is 12, ``0x1F`` is 31.
 
-    Null if the text starts with no digits or they exceed 64 bits.
+    Null if no digits follow the ``padding``, or if they exceed 64 bits.
     """
-    hex_sign = F.regexp_extract(text, _HEX_PREFIX, 1)
-    hex_digits = F.regexp_extract(text, _HEX_PREFIX, 2)
-    decimal = F.regexp_substr(text, F.lit(_DECIMAL_PREFIX))
-    return F.coalesce(decimal, F.concat(hex_sign, F.conv(hex_digits, 16, 10))).try_cast("long")
+    start = rf"\A{run_of(padding)}"
+    decimal = _captured(text, start + _DECIMAL_PREFIX)
+    sign, hex_digits = (F.regexp_extract(text, start + _HEX_PREFIX, group) for group in (1, 2))
+    hexadecimal = F.concat(sign, F.conv(hex_digits, 16, 10))
+    return F.coalesce(_if_plain(text), decimal, hexadecimal).try_cast("long")
+
+
+def _if_plain(text: Column) -> Column:
+    return F.when(text.rlike(_PLAIN), text)
+
+
+def _captured(text: Column, pattern: str) -> Column:
+    """The pattern's first group; null, rather than empty, if the pattern does not match."""
+    return F.get(F.regexp_extract_all(text, F.lit(pattern)), 0)

@@ -10,7 +10,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from loadbay.functions.integers import plain_integer
-from loadbay.functions.rows import let
 
 _STRING_TAG = "s"
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
@@ -45,16 +44,11 @@ def parse_object(payload: Column) -> Column:
     tagged = F.regexp_replace(payload, _STRING_LITERAL, f'"{_STRING_TAG}$1"')
     # The parser reaches this untagged second element only if nothing trails the payload.
     closed = F.concat(F.lit("["), tagged, F.lit(',{"end":0}]'))
-
-    def members(elements: Column) -> Column:
-        first = F.get(elements, 0)
-        is_whole = (F.size(elements) == 2) & F.map_contains_key(F.get(elements, 1), "end")
-        keys, tokens = F.reverse(F.map_keys(first)), F.reverse(F.map_values(first))
-        return F.when(
-            is_whole & first.isNotNull(), F.struct(keys.alias("keys"), tokens.alias("tokens"))
-        )
-
-    return let(F.from_json(closed, "array<map<string,string>>", _STANDARD_JSON), members)
+    elements = F.from_json(closed, "array<map<string,string>>", _STANDARD_JSON)
+    first, second = F.get(elements, 0), F.get(elements, 1)
+    is_object = (F.size(elements) == 2) & first.isNotNull() & F.map_contains_key(second, "end")
+    keys, tokens = F.reverse(F.map_keys(first)), F.reverse(F.map_values(first))
+    return F.when(is_object, F.struct(keys.alias("keys"), tokens.alias("tokens")))
 
 
 def member(parsed: Column, key: Column) -> Column:

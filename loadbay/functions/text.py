@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 BYTE_ORDER_MARK = "\ufeff"
 
 
+def run_of(characters: str) -> str:
+    """A pattern that takes as many of the given characters as stand in a row, even none."""
+    return f"[{re.escape(characters)}]*+" if characters else ""
+
+
 def count_of(text: Column, mark: str) -> Column:
     """Count a literal in a text by comparing byte lengths, which is cheaper than splitting."""
     removed_bytes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(mark)))
@@ -35,13 +40,13 @@ def trim_characters(text: Column, characters: str) -> Column:
 def trimmed_fields(line: Column, delimiter: str, padding: str) -> Column:
     """Split a line on a literal delimiter, and trim the ``padding`` characters from each field."""
     padding = padding.replace(delimiter, "")
-    pad = f"[{re.escape(padding)}]*+"
+    pad = run_of(padding)
     return F.split(F.btrim(line, F.lit(padding)), pad + re.escape(delimiter) + pad, -1)
 
 
 def has_field(line: Column, name: str, delimiter: str, padding: str) -> Column:
     """Whether a field of a line is ``name``, in any ASCII case, once ``padding`` is trimmed."""
-    edge, pad = re.escape(delimiter), f"[{re.escape(padding.replace(delimiter, ''))}]*+"
+    edge, pad = re.escape(delimiter), run_of(padding.replace(delimiter, ""))
     enclosed = F.concat(F.lit(delimiter), line, F.lit(delimiter))
     return enclosed.rlike(f"{edge}{pad}(?i:{re.escape(name)}){pad}{edge}")
 

@@ -1,6 +1,6 @@
 """Propose the staff records that damaged lines were meant to carry.
 
-Three kinds of damage are mended, each with another piece of what the warehouse knows:
+Four kinds of damage are mended, most of them with a piece of what the warehouse knows:
 
 ``glued``
     The line ending is lost, so the next record or a note follows the salary. If that starts with
@@ -11,6 +11,8 @@ Three kinds of damage are mended, each with another piece of what the warehouse
 ``cut``
     The line breaks off. Its whole fields are kept, and the rest comes from the latest warehouse
     row with that id and name.
+``grouped``
+    An unquoted thousands separator splits the salary into several fields.
 
 Every match is a join on equal keys with one row per key, so a placeholder id that thousands of
 people share costs no more than any other.
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 from loadbay import employees
 from loadbay.employees import LAYOUT
 from loadbay.functions.integers import lenient_integer
-from loadbay.functions.rows import evaluated_once
+from loadbay.functions.rows import all_that_hold, evaluated_once
 from loadbay.operators.lookup import Lookup
 from loadbay.operators.records import LENIENT, LINE_KEY
 from loadbay.operators.upsert import greatest_row
@@ -34,6 +36,8 @@ _GLUED = r"\A\d++,[^,]*+,\d++,[^,]*+,[^,]*+,[1-9]\d*+(?:(?:,[^,]*+){5}|[^,]*?\pL
 _UNDELIMITED = r"\A(\d++) ?(\pL[^\d,;|\t]*+)(\d{1,3}+) ?(\pL[^\d,;|\t]*+)(\d++)\z"
 # The first two to five fields of a record.
 _CUT = r'\A\d++,[^,"]*+(?:,\d*+(?:,[^,"]*+){0,2})?\z'
+# Five fields, then a number in groups of three digits.
+_GROUPED = r"\A\d++,[^,]*+,\d++,[^,]*+,[^,]*+,([1-9]\d{0,2}+(?:,\d{3})++)\z"
 _WORD_START = r"(?<= )|(?<=[^ \p{Lu}])(?=\p{Lu})"
 
 _MAX_SALARY_DIGITS = 12
@@ -42,13 +46,15 @@ _MAX_SALARY_DIGITS = 12
 def repair_lines(lines: DataFrame, warehouse: DataFrame) -> DataFrame:
     """One row per proposed record: ``file_id``, ``line_no``, ``record_no``, ``damage``, its values.
 
-    A value that neither the line nor the warehouse can tell is null. Nothing is written back.
+    ``borrowed_columns`` names the values that come from the warehouse instead of the line. A value
+    that neither can tell is null. Nothing is written back.
     """
     line, damage = F.col("line_text"), F.col("damage")
     diagnosis = (
         F.when(line.rlike(_GLUED), "glued")
         .when(line.rlike(_UNDELIMITED), "undelimited")
         .when(line.rlike(_CUT), "cut")
+        .when(line.rlike(_GROUPED), "grouped")
     )
     salary = F.when(F.col("salary") > 0, F.col("salary"))
     typical_salary = F.percentile_approx(salary, 0.5, 200).alias("typical_salary")
@@ -66,6 +72,7 @@ def repair_lines(lines: DataFrame, warehouse: DataFrame) -> DataFrame:
         _unglue(damaged.where(damage == "glued"), departments, overall)
         .union(_redelimit(damaged.where(damage == "undelimited"), departments, cities))
         .union(_complete(damaged.where(damage == "cut"), warehouse))
+        .union(_ungroup(damaged.where(damage == "grouped")))
     )
 
 
@@ -73,9 +80,19 @@ def _rows(name: str) -> Column:
     return F.count("*").alias(name)
 
 
-def _proposals(rows: DataFrame, record_no: Column, values: dict[str, Column]) -> DataFrame:
-    columns = [values[name].alias(name) for name in employees.COLUMNS]
-    return rows.select(*LINE_KEY, record_no.alias("record_no"), "damage", *columns)
+def _proposals(
+    rows: DataFrame,
+    values: dict[str, Column],
+    record_no: Column | int = 1,
+    borrowed: Column | str = "",
+) -> DataFrame:
+    return rows.select(
+        *LINE_KEY,
+        F.lit(record_no).alias("record_no"),
+        "damage",
+        *(values[name].alias(name) for name in employees.COLUMNS),
+        F.lit(borrowed).alias("borrowed_columns"),
+    )
 
 
 def _lenient_values(fields: Column) -> dict[str, Column]:
@@ -111,7 +128,7 @@ def _unglue(lines: DataFrame, departments: Lookup, overall_salary: int | None) -
         "id": lenient_integer(F.substr(fields[0], skipped + 1)),
         "salary": lenient_integer(F.col("salary")),
     }
-    return _proposals(records, F.col("record_index") + 1, values)
+    return _proposals(records, values, record_no=F.col("record_index") + 1)
 
 
 def _likely_salary(digits: Column, typical: Column) -> Column:
@@ -148,7 +165,7 @@ def _redelimit(lines: DataFrame, departments: Lookup, cities: Lookup) -> DataFra
     best = F.max(F.struct(familiarity, -city_words, "city", "department")).alias("best")
     fields = F.array(piece(1), piece(2), piece(3), "best.city", "best.department", piece(5))
     chosen = scored.groupBy(*LINE_KEY, "damage", "line_text").agg(best).withColumn("fields", fields)
-    return _proposals(chosen, F.lit(1), _lenient_values(F.col("fields")))
+    return _proposals(chosen, _lenient_values(F.col("fields")))
 
 
 def _complete(lines: DataFrame, warehouse: DataFrame) -> DataFrame:
@@ -174,9 +191,17 @@ def _complete(lines: DataFrame, warehouse: DataFrame) -> DataFrame:
     latest = greatest_row([*employees.LOAD_ORDER, *employees.VALUES]).alias("known")
     people = sought.keep_matching(candidates).groupBy("id", "name_start").agg(latest)
 
-    values = {"id": F.col("id")}
+    values, is_borrowed = {"id": F.col("id")}, {}
     for at, name in enumerate(employees.VALUES, start=1):
-        known, remnant = F.col("known")[name], LENIENT.trim(F.get(fields, at))
-        continues = remnant.isNull() | known.cast("string").startswith(remnant)
-        values[name] = F.when(F.size(fields) > at + 1, own[name]).when(continues, known)
-    return _proposals(Lookup(people, "id", "name_start").attach(stubs), F.lit(1), values)
+        known, remnant = F.col("known")[name], F.trim(F.get(fields, at))
+        is_whole = F.size(fields) > at + 1
+        is_borrowed[name] = ~is_whole & known.cast("string").startswith(F.nvl(remnant, F.lit("")))
+        values[name] = F.when(is_whole, own[name]).when(is_borrowed[name], known)
+    found = Lookup(people, "id", "name_start").attach(stubs)
+    return _proposals(found, values, borrowed=all_that_hold(is_borrowed))
+
+
+def _ungroup(lines: DataFrame) -> DataFrame:
+    salary = lenient_integer(F.replace(F.regexp_extract("line_text", _GROUPED, 1), F.lit(",")))
+    split = lines.withColumn("fields", LAYOUT.split(F.col("line_text")))
+    return _proposals(split, _lenient_values(F.col("fields")) | {"salary": salary})

@@ -7,6 +7,7 @@ chains take a logarithmic number of passes. Here "nearby" means connected within
 one task holds, which reaches further than direct neighbours and saves passes.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 from loadbay.operators.lookup import Lookup
 from loadbay.workspace import materialize, observed
 
-EDGES_PER_CHUNK = 2_000_000
+EDGES_PER_CHUNK = 250_000
+"""The most edges that a task contracts at a time."""
 
 
 def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
@@ -28,7 +30,9 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     edges, remaining = _distinct_edges(edges)
     renamings = []
     while remaining or not renamings:
-        renaming = Lookup(_new_names(edges, len(renamings), edges_per_chunk), "node")
+        # Full chunks contract further, so the number of tasks falls with the number of edges.
+        chunks = edges.coalesce(max(math.ceil(remaining / edges_per_chunk), 1))
+        renaming = Lookup(_new_names(chunks, len(renamings), edges_per_chunk), "node")
         renamings.append(renaming)
         edges, remaining = _distinct_edges(_renamed(_renamed(edges, "a", renaming), "b", renaming))
 

@@ -33,7 +33,8 @@ def bind_by_header(lines: DataFrame, layout: Layout, markers: Sequence[str]) ->
     is_naming = F.col("names").isNotNull()
     headed = with_running_in_file(marked, "header", F.when(is_naming, header), F.max)
 
-    reordered = [F.get("fields", F.nvl(F.col("header.at")[n], F.lit(n))) for n in range(layout.width)]
+    places = [F.nvl(F.col("header.at")[n], F.lit(n)) for n in range(layout.width)]
+    reordered = [F.get("fields", place) for place in places]
     fits = F.size("fields") == F.nvl("header.width", F.lit(layout.width))
     return (
         headed.where(~is_naming)

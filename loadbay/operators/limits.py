@@ -1,11 +1,13 @@
 """What a serving store accepts. One row beyond its limits would fail a whole batch there."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructType
 
+from loadbay.errors import SetupError
 from loadbay.functions.rows import first_that_holds
 
 INT32_RANGE = (-(2**31), 2**31 - 1)
@@ -48,3 +50,11 @@ class StoreSpec:
     def refused(self, rows: DataFrame) -> DataFrame:
         """The rows that the store would refuse, unchanged, with the ``reason``."""
         return rows.withColumn("reason", self.refusal()).where(F.col("reason").isNotNull())
+
+
+def shared_key(specs: Sequence[StoreSpec]) -> tuple[str, ...]:
+    """The key of several stores whose winners are chosen in one aggregation."""
+    keys = {spec.key for spec in specs}
+    if len(keys) != 1:
+        raise SetupError(f"expected stores with one and the same key, got {sorted(keys)}")
+    return keys.pop()

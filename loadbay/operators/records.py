@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
-from loadbay.functions.integers import lenient_integer, plain_integer, strict_integer
+from loadbay.functions.integers import lenient_integer, strict_integer
 from loadbay.functions.rows import evaluated_once, first_that_holds
 from loadbay.functions.text import count_of, split_on, trim_characters
 
@@ -38,18 +38,16 @@ class Reading:
     """How the raw text of a field becomes a value."""
 
     white_space: str
-    integer: Callable[[Column], Column]
+    integer: Callable[[Column, str], Column]
 
     def trim(self, text: Column) -> Column:
         return trim_characters(text, self.white_space)
 
     def value(self, text: Column, field: StructField) -> Column:
         """The field's value under the field's name; null for an unreadable integer."""
-        if not isinstance(field.dataType, IntegralType):
-            return self.trim(text).alias(field.name)
-        # Nearly all integers are plain, and the readings differ only on the others.
-        unusual = self.integer(F.btrim(text, F.lit(self.white_space)))
-        return F.coalesce(plain_integer(text), unusual).alias(field.name)
+        if isinstance(field.dataType, IntegralType):
+            return self.integer(text, self.white_space).alias(field.name)
+        return self.trim(text).alias(field.name)
 
 
 STRICT = Reading(_WHITE_SPACE + "\x1c\x1d\x1e\x1f\x85", strict_integer)

@@ -7,11 +7,11 @@ therefore finished by starting it again under the same run id.
 
 import json
 import logging
-import time
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
+from time import sleep, time_ns
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -116,7 +116,7 @@ def _with_retries(name: str, task: Callable[[], Figures], retries: int, delay: f
             return task()
         except Exception:
             log.exception("%s failed; trying again in %g seconds", name, delay)
-            time.sleep(delay)
+            sleep(delay)
     return task()
 
 
@@ -137,7 +137,7 @@ def _append(job: Replication, part: str) -> Figures:
 
 def _next_load_micros(warehouse: ParquetTable) -> int:
     """Now, or just after the newest load if some clock ran ahead: new rows must win the upserts."""
-    now = time.time_ns() // 1000
+    now = time_ns() // 1000
     if not warehouse.exists():
         return now
     (newest,) = warehouse.read().agg(F.unix_micros(F.max("loaded_at"))).first()

@@ -75,7 +75,7 @@ def load_latest_uploads(
     weeks = set(seen.get["weeks"])
     if target.exists():
         paths = Lookup(uploads.rows.select("file_path"), "file_path")
-        outdated = paths.keep_matching(target.read().select("file_path", "upload_week"))
+        outdated = paths.keep_matching(target.read().select("file_path", "upload_week").distinct())
         weeks |= {str(week) for (week,) in outdated.select("upload_week").distinct().collect()}
         rows = rows.unionByName(paths.drop_matching(target.read(weeks)))
     target.replace_parts(rows, F.col("upload_week"), drop=weeks)

@@ -7,7 +7,7 @@ from loadbay.audits.warehouse import copy_differences
 from loadbay.plans import copies
 from loadbay.plans.history import merge_history
 from loadbay.queries import sql_parts as sql
-from loadbay.queries.sandbox import Sandbox, before_cut_off
+from loadbay.queries.sandbox import CUT_OFF, Sandbox, before_cut_off
 from loadbay.sources.dataset import Dataset
 
 
@@ -88,6 +88,24 @@ SELECT {sql.COLUMNS}, min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_
 FROM {sql.WAREHOUSE} GROUP BY ALL"""
 
 
+def expire_old_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove the warehouse rows loaded before the cut-off that neither store would be sent."""
+    warehouse = Sandbox(spark, data_dir).table("warehouse_employees")
+    stores = [employees.KEYED_STORE, employees.RELATIONAL_STORE]
+    return copies.expire_loads(warehouse, CUT_OFF, stores)
+
+
+_ROW_ORDER = f"loaded_at, load_id, {sql.VALUES}, exported_at"
+
+UNEXPIRED_ROWS_SQL = f"""
+SELECT * FROM {sql.WAREHOUSE} WHERE loaded_at >= {sql.CUT_OFF}
+UNION ALL
+SELECT * FROM (
+    FROM {sql.greatest_per("id", _ROW_ORDER, sql.WAREHOUSE, sql.KEYED_ACCEPTS)}
+    UNION FROM {sql.greatest_per("id", _ROW_ORDER, sql.WAREHOUSE, sql.RELATIONAL_ACCEPTS)}
+) WHERE loaded_at < {sql.CUT_OFF}"""
+
+
 def merge_employee_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the loads before the cut-off, then the rest, into a table of employee versions."""
     box = Sandbox(spark, data_dir)

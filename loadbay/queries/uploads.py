@@ -53,6 +53,21 @@ FROM (
 QUALIFY file_id > original_file_id"""
 
 
+def find_rerun_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the loads that were run again under a new id, and so doubled their rows."""
+    return upload_audits.rerun_loads(Dataset(spark, data_dir).read("warehouse_employees"))
+
+
+RERUN_LOADS_SQL = f"""
+SELECT load_id, min(load_id) OVER (PARTITION BY content) AS original_load_id, row_count
+FROM (
+    SELECT load_id, list_sort(list(json_array({sql.COLUMNS}, exported_at)::VARCHAR)) AS content,
+           count(*) AS row_count
+    FROM {sql.WAREHOUSE} GROUP BY load_id
+)
+QUALIFY load_id > original_load_id"""
+
+
 def diff_file_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the employees added, removed or changed between successive uploads of a path."""
     data = Dataset(spark, data_dir)

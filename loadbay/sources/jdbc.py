@@ -38,6 +38,8 @@ _EMBEDDED_PROPERTIES = {
 class Dialect:
     """Standard SQL. Subclasses hold what a database does differently."""
 
+    write_options = {"batchsize": "5000"}
+
     def quote(self, column: str) -> str:
         return '"' + column.replace('"', '""') + '"'
 
@@ -86,7 +88,9 @@ class DerbyDialect(Dialect):
 
 
 class MySqlDialect(Dialect):
-    """MySQL and MariaDB have no MERGE."""
+    """MySQL and MariaDB have no MERGE, and are sent a batch row by row unless told otherwise."""
+
+    write_options = Dialect.write_options | {"rewriteBatchedStatements": "true"}
 
     def quote(self, column: str) -> str:
         return "`" + column.replace("`", "``") + "`"
@@ -224,7 +228,7 @@ class JdbcStore(Store):
         return rows_sent
 
     def _stage(self, rows: DataFrame, staging: str) -> None:
-        options = {"batchsize": "5000", "numPartitions": str(self.connections)}
+        options = self.database.dialect.write_options | {"numPartitions": str(self.connections)}
         rows.write.jdbc(self.database.url, staging, properties=options | self.database.options)
 
     def _has_repeated_keys(

@@ -100,6 +100,8 @@ class ParquetTable(Table):
         self.address = self.folder.uri
         self._data = self.folder / "data"
         self._versions = self.folder / "versions"
+        if set(self.folder.child_names()) - {self._data.name, self._versions.name}:
+            raise SetupError(f"{self} holds other files; adopt them into a table to use them")
 
     def __str__(self) -> str:
         return self.folder.uri

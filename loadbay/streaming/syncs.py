@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from loadbay import employees
-from loadbay.errors import SetupError
+from loadbay.operators.limits import shared_key
 from loadbay.operators.records import LINE_KEY, Layout, read_records
 from loadbay.operators.upsert import greatest_row
 from loadbay.plans.replication import Target
@@ -34,9 +34,8 @@ def upsert_latest(
     A second query appends the rows that a store refuses to its quarantine, and all rows to
     ``archive`` if one is given.
     """
-    key = targets[0].store.spec.key
-    if any(target.store.spec.key != key for target in targets):
-        raise SetupError("the stores of one stream must have the same key")
+    specs = [target.store.spec for target in targets]
+    key = shared_key(specs)
     for target in targets:
         target.store.create_if_missing()
         target.quarantine.create_if_missing(target.store.spec.refused(rows).schema)
@@ -60,7 +59,6 @@ def upsert_latest(
                 won = touched.dropna(subset=[f"winner_{at}"]).select(*key, f"winner_{at}.*")
                 target.store.upsert(won.select(*target.store.spec.columns))
 
-    specs = [target.store.spec for target in targets]
     winners = [
         greatest_row([*order, *spec.values], among=spec.refusal().isNull()).alias(f"winner_{at}")
         for at, spec in enumerate(specs)

@@ -5,26 +5,29 @@ import random
 
 from tests.support import HEADER, at
 
-IDS = [None, -1001, -1000, -1, 0, 1, 2, 3, 5, 7, 7, 7, 7, 7, 7, 999, 1000, 2**31 - 1, 2**31, 2**63 - 1]
-NAMES = [None, "", " ", "Ann", " ann", "ANN ", "Bo", "Émile", "émile", "\uffee", "𠀀" * 100, "x" * 101]
+IDS = [None, -1001, -1000, -1, 0, 1, 2, 3, 5, *[7] * 6, 999, 1000, 2**31 - 1, 2**31, 2**63 - 1]
+LONG_TEXTS = ["𠀀" * 100, "x" * 101]
+NAMES = [None, "", " ", "Ann", " ann", "ANN ", "Bo", "Émile", "émile", "\uffee", *LONG_TEXTS]
 PLACES = [None, "", "Oslo", "oslo ", "Oslo", "Rome", "a\nb"]
 AGES = [None, 30, 30, 31, -(2**31), -(2**31) - 1]
 SALARIES = [None, 0, -5, 100, 100, 200, 2**31 - 1, 2**63 - 1, 2**63 - 2, -(2**63)]
 
 RAW_INTEGERS = [
     *["1", "2", "7", "7", "30", "100"] * 6,
-    *["", " 7 ", "+7", "-7", "007", "7.9", "1e3", "1_000", "1__0", "_1", "0x1F", "-0X1f", "0x", "n/a"],
+    *["", " 7 ", "+7", "-7", "007", "7.9", "1e3", "1_000", "1__0", "_1"],
+    *["0x1F", "-0X1f", "0x", "n/a"],
     *["\ufeff7", "7\x1f", "7\x85", "7\u2028", "\xa02", '"7"', "3000000000", "0" * 30 + "5", "- 7"],
     *[str(2**63 - 1), str(2**63), str(-(2**63)), "0x8000000000000000", "-0x8000000000000000"],
 ]
 RAW_TEXTS = [
     *["Ann", "Oslo"] * 8,
     *["", " ", " Bo\u3000", "\ufeffBo", "Bo\x1c", '"Bo"', '"Bo, Jr"', '""', 'B"o', "a\\b", "a;b|c"],
-    *["a\tb", "a\x0bb\x1e!", "\\u001F\x01", "𠀀" * 100, "x" * 101, "id", "name"],
+    *["a\tb", "a\x0bb\x1e!", "\\u001F\x01", *LONG_TEXTS, "id", "name"],
 ]
 OTHER_LINES = [
-    *[HEADER, HEADER.upper(), " " + HEADER, "\ufeff" + HEADER, "name,id", "Name, ID ,x,id,age,city"],
-    *["", " ", "\xa0", "\x1f", "a note", "id,", "ID;name", "1;Ann;30;Oslo;Sales;100", "Ann,7", ",,,,,"],
+    *[HEADER, HEADER.upper(), " " + HEADER, "\ufeff" + HEADER, "name,id"],
+    *["Name, ID ,x,id,age,city", "", " ", "\xa0", "\x1f", "a note", "id,", "ID;name"],
+    *["1;Ann;30;Oslo;Sales;100", "Ann,7", ",,,,,"],
     *["1\tAnn\t30\tOslo\tSales\t100", " Id |a|b|c|d|e", "2|Bo|x|||", '7,"Ann', "# 1,2,3,4,5,6"],
 ]
 PATHS = [
@@ -67,7 +70,7 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
     def raw_line():
         if rng.random() < 0.25:
             return pick(OTHER_LINES)
-        kinds = [RAW_INTEGERS, RAW_TEXTS, RAW_INTEGERS, RAW_TEXTS, RAW_TEXTS, RAW_INTEGERS, RAW_TEXTS]
+        kinds = [RAW_INTEGERS if place in (0, 2, 5) else RAW_TEXTS for place in range(7)]
         return ",".join(pick(kind) for kind in kinds[: pick([5, 6, 6, 6, 6, 6, 6, 7])])
 
     def numbered(files):
@@ -95,20 +98,25 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
     ]
     warehouse += [(*row[:6], 60 + n, moment(), moment()) for n, row in enumerate(warehouse[:150])]
     warehouse += warehouse[:30]
+    warehouse += [(*row[:6], 900 + row[6], *row[7:]) for row in warehouse[:-15] if row[6] < 9]
     keyed = {row[0]: row[:6] for row in warehouse if row[0] is not None}
     keyed |= {id: employee(id) for id in (2, 10, 11, 5000)}
     fitting = [r for r in keyed.values() if all(abs(r[at] or 0) < 2**31 for at in (2, 5))]
     relational = {row[0]: row for row in fitting} | {1: (1, "Ann", 30, "Oslo", "", 100)}
     return {
         "roster_lines": rng.sample(lines := numbered(files), len(lines)),
-        "roster_files": [(n, pick(PATHS), pick([None, "a", "a", "A"]), moment()) for n in range(2, 32)],
+        "roster_files": [
+            (n, pick(PATHS), pick([None, "a", "a", "A"]), moment()) for n in range(2, 32)
+        ],
         "export_lines": numbered({1: [HEADER, "1_0, Ann ,+3,,x\x85,-0", "note"] * 2}),
         "note_files": [
             (n, "n.txt", moment(), "".join(rng.choices("\ufeff\r\n\na \x85\u2028", k=n % 7)))
             for n in range(120)
         ],
         "schema_files": list(enumerate(DESCRIPTORS)),
-        "json_records": [(n, pick([None, 0, 0, 1, 1, 2, *range(2, 8)]), payload()) for n in range(400)],
+        "json_records": [
+            (n, pick([None, 0, 0, 1, 1, 2, *range(2, 8)]), payload()) for n in range(400)
+        ],
         "warehouse_employees": warehouse,
         "warehouse_copy": [r for r in warehouse if r[7] < at(days=50)] + warehouse[:2] + [
             (*employee(1), 1, at(days=2), None)

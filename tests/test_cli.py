@@ -67,6 +67,14 @@ def test_rows_travel_through_every_kind_of_table(spark, inbox, schema_file, data
     assert database.first_integer('SELECT SUM("salary") FROM staff') == 300
 
 
+def test_plain_parquet_is_not_mistaken_for_an_empty_table(spark, inbox, schema_file, tmp_path):
+    spark.range(7, 8).to(employees.SCHEMA).write.parquet(f"{tmp_path}/plain")
+    assert main(["load-lenient", inbox, schema_file, f"{tmp_path}/plain"]) == 1
+    run("adopt", tmp_path / "plain", tmp_path / "table")
+    run("load-lenient", inbox, schema_file, tmp_path / "table")
+    assert_ids(spark, tmp_path / "table", [7, 1, 2])
+
+
 def test_batch_and_streaming_replication(spark, inbox, schema_file, database, tmp_path):
     line_table(spark, {1: ["4,Di,25,Oslo,IT,400"]}).write.parquet(f"{tmp_path}/lines")
     stores = (tmp_path / "home", tmp_path / "keyed", "--database-table", "staff")

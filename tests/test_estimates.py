@@ -116,7 +116,8 @@ def test_range_checksums_agree_exactly_where_the_stores_do(spark, any_dir):
 
     keyed, relational = ranges("keyed_store"), ranges("relational_store")
     expected = [
-        (n, len(keyed[n]), len(relational[n]), keyed[n] == relational[n]) for n in keyed | relational
+        (n, len(keyed[n]), len(relational[n]), keyed[n] == relational[n])
+        for n in keyed | relational
     ]
     result = stores.checksum_store_ranges(spark, any_dir)
     assert_rows(result.drop("keyed_checksum", "relational_checksum"), expected)

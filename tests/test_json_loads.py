@@ -71,7 +71,10 @@ def test_records_are_typed_or_quarantined_with_a_reason(spark, new_table):
 
 
 def test_a_later_append_widens_the_rows_of_an_earlier_one(spark, new_table):
-    descriptors = {1: StructType.fromDDL("id bigint"), 2: StructType.fromDDL("Id bigint, id string")}
+    descriptors = {
+        1: StructType.fromDDL("id bigint"),
+        2: StructType.fromDDL("Id bigint, id string"),
+    }
     target, quarantine = new_table(), new_table()
     for schema_id, payload in ((1, '{"id": 7}'), (2, '{"id": "x", "Id": 3}')):
         records = staged(spark, schema_id, [payload])

@@ -16,7 +16,18 @@ from loadbay.learning.triage import triage_dropped
 from loadbay.queries import learning
 from loadbay.queries import sql_parts as sql
 from loadbay.sources.dataset import Dataset
-from tests.support import HEADER, assert_rows, line_table, rows_of, sql_rows
+from tests.support import (
+    HEADER,
+    WAREHOUSE,
+    assert_rows,
+    frame,
+    line_table,
+    loaded,
+    rows_of,
+    sql_rows,
+)
+
+IS_DROPPED = f"NOT ({sql.IS_RECORD} OR {sql.IS_HEADER})"
 
 
 @pytest.fixture(scope="module")
@@ -54,7 +65,8 @@ def test_imputed_salaries_beat_the_median_guess(staff):
 
 def test_held_out_salaries_do_not_shape_predictions(staff):
     store, salary = staff.read("keyed_store"), F.col("salary")
-    altered = store.withColumn("salary", F.when(F.col("id") % 5 == 0, F.sign(salary)).otherwise(salary))
+    is_held_out = F.col("id") % 5 == 0
+    altered = store.withColumn("salary", F.when(is_held_out, F.sign(salary)).otherwise(salary))
     expected = rows_of(impute_salaries(store).predictions)
     assert_rows(impute_salaries(altered.to(store.schema)).predictions, expected)
 
@@ -63,9 +75,9 @@ def test_equal_traits_get_one_positive_prediction(spark, any_dir):
     store = Dataset(spark, any_dir).read("keyed_store")
     predictions = learning.impute_missing_salary(spark, any_dir).join(store, "id", "full")
     by_traits = defaultdict(set)
-    for *traits, value in rows_of(predictions.select("age", "city", "department", "predicted_salary")):
-        assert 0 < value < math.inf
-        by_traits[tuple(traits)].add(value)
+    for row in predictions.collect():
+        assert 0 < row.predicted_salary < math.inf
+        by_traits[row.age, row.city, row.department].add(row.predicted_salary)
     assert all(len(values) == 1 for values in by_traits.values())
 
 
@@ -76,7 +88,7 @@ def test_triage_judges_held_out_lines_right_without_seeing_their_verdicts(staff)
     held_out = f"""
         SELECT file_id, line_no, min(is_record) FROM line_reviews
         JOIN roster_lines USING (file_id, line_no)
-        WHERE line_no % 5 = 0 AND NOT ({sql.IS_RECORD} OR {sql.IS_HEADER})
+        WHERE line_no % 5 = 0 AND {IS_DROPPED}
         GROUP BY ALL HAVING min(is_record) = max(is_record)"""
     right = defaultdict(list)
     for file_id, line_no, label in sql_rows(staff.folder, held_out):
@@ -91,7 +103,7 @@ def test_triage_judges_held_out_lines_right_without_seeing_their_verdicts(staff)
 
 
 def test_every_dropped_line_gets_a_score(spark, any_dir):
-    dropped = f"SELECT file_id, line_no FROM roster_lines WHERE NOT ({sql.IS_RECORD} OR {sql.IS_HEADER})"
+    dropped = f"SELECT file_id, line_no FROM roster_lines WHERE {IS_DROPPED}"
     scores = learning.triage_dropped_lines(spark, any_dir)
     sound = scores.where("score BETWEEN 0 AND 1 AND looks_like_record = (score >= 0.5)")
     assert_rows(sound.select("file_id", "line_no"), sql_rows(any_dir, dropped))
@@ -105,11 +117,11 @@ def orders_in(roles):
 
 
 def test_every_column_order_is_recognised_in_files_of_unknown_people(spark, staff, people):
-    strangers = [person for person in people if person[0] % 2]
+    strangers = [dict(zip(employees.COLUMNS, p, strict=True)) for p in people if p[0] % 2]
     orders = dict(enumerate(itertools.permutations(employees.COLUMNS)))
     # Each file is made up for the test, with a header that is wrong for all but one of them.
     files = {
-        n: [HEADER, *(joined(p[employees.COLUMNS.index(c)] for c in order) for p in strangers[n:][:20])]
+        n: [HEADER, *(joined(map(person.get, order)) for person in strangers[n : n + 20])]
         for n, order in orders.items()
     }
     warehouse = staff.read("warehouse_employees").where("id % 2 = 0")
@@ -146,20 +158,35 @@ def test_repairs_restore_records_that_were_damaged_on_purpose(spark, staff, peop
         "spaces": [(joined(p, " "), [p]) for p in people],
         "no delimiters": [(joined(p, ""), [p]) for p in people],
         "cut": [(joined(p[:5])[: 12 + n % 30], [p]) for n, p in enumerate(people)],
+        "grouped": [(f"{joined(p[:5])},{p[5]:,}", [p]) for p in people],
         "sound": [(text, []) for text in (joined(people[0]), "1,Ann,30,Oslo,Sales,0X1A28EF")],
         "noise": [(text, []) for text in (HEADER, "", "Dear all, hi")],
     }
     lines = line_table(spark, {n: [text for text, _ in c] for n, c in enumerate(cases.values())})
     proposed = defaultdict(list)
     for row in sorted(rows_of(repair_lines(lines, staff.read("warehouse_employees")))):
-        proposed[row[:2]].append(row[4:])
+        proposed[row[:2]].append(row[4:-1])
     shares = {
-        damage: mean(proposed[n, at] == truth for at, (_, truth) in enumerate(cases[damage], start=1))
+        damage: mean(proposed[n, at] == truth for at, (_, truth) in enumerate(cases[damage], 1))
         for n, damage in enumerate(cases)
     }
     assert min(shares.values()) >= 0.95, shares
 
 
+def test_a_cut_line_borrows_only_from_the_person_with_its_id_and_name(spark):
+    # The cut lines are made up for the test. Two people share the id 9.
+    lines = line_table(spark, {1: ["9,Ann,31,Os", "9,B", "9,Cy,50,"]})
+    warehouse = frame(spark, [loaded(9, "Ann", city="Oslo"), loaded(9, "Bo", age=None)], WAREHOUSE)
+    assert_rows(
+        repair_lines(lines, warehouse).select(*employees.VALUES, "borrowed_columns"),
+        [
+            ("Ann", 31, "Oslo", "d", 100, "city,department,salary"),
+            ("Bo", None, "c", "d", 100, "name,city,department,salary"),
+            ("Cy", 50, None, None, None, ""),
+        ],
+    )
+
+
 def test_repairs_name_each_proposed_record_once(spark, any_dir):
     keys = [row[:3] for row in rows_of(learning.repair_damaged_lines(spark, any_dir))]
     lines = set(sql_rows(any_dir, "SELECT file_id, line_no FROM roster_lines"))

@@ -46,7 +46,7 @@ def test_landing_keeps_every_line_and_replaces_the_last_run(new_table, inbox, tm
 
 
 def test_csv_load_turns_bad_values_into_nulls_and_logs_a_preview(new_table, inbox, caplog):
-    files = write_files(inbox, {"a.csv": DAMAGED, "headless.csv": ["9,Lost", ANN_LINE], "c.csv": ""})
+    files = write_files(inbox, {"a.csv": DAMAGED, "b.csv": ["9,Lost", ANN_LINE], "c.csv": ""})
     with caplog.at_level(logging.INFO, "loadbay"):
         table = loads.load_csv(files, new_table())
     assert_rows(table, [ANN, ANN, (2, "Bo", 41, "Rome", "Legal", None), *[(None,) * 6] * 2])
@@ -100,7 +100,8 @@ def test_an_error_in_user_code_affects_only_its_own_line(spark):
     lines = line_table(spark, {1: ["ok", "skip", "raises", "too large", "mistyped"]}).coalesce(1)
     mapped = map_lines(lines, read_line, StructType.fromDDL("n bigint"))
     failures = [(text, None, True) for text in ("raises", "too large", "mistyped")]
-    assert_rows(mapped.select("line_text", "n", F.isnotnull("error")), [("ok", 1, False), *failures])
+    outcomes = mapped.select("line_text", "n", F.isnotnull("error"))
+    assert_rows(outcomes, [("ok", 1, False), *failures])
 
 
 def test_patterns_match_whole_relative_paths(spark, inbox):

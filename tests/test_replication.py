@@ -87,11 +87,14 @@ def test_a_run_stopped_before_each_record_is_finished_by_restarts(job, journal):
 
 
 def test_a_failing_task_is_retried_once_and_a_restart_skips_finished_tasks(job, journal):
-    with stopping_at(job.targets[1].store, "upsert") as upsert, mock.patch("time.sleep") as sleep:
-        with pytest.raises(Stop):
-            replicate(job, journal, "nightly")
+    with (
+        stopping_at(job.targets[1].store, "upsert") as upsert,
+        mock.patch("loadbay.plans.replication.sleep") as sleep,
+        pytest.raises(Stop),
+    ):
+        replicate(job, journal, "nightly")
     assert upsert.call_count == 2
-    assert sleep.call_args_list.count(mock.call(120)) == 1
+    sleep.assert_called_once_with(120)
 
     versions = job.warehouse.version(), job.copy.version()
     replicate(job, journal, "nightly")

@@ -147,7 +147,10 @@ def test_the_statement_for_databases_without_merge(spark):
 
 def test_connection_details_come_from_settings_and_stay_out_of_logs(spark):
     # The address and the password are made up for the test.
-    given = {"spark.loadbay.jdbc.url": "jdbc:mysql://db.invalid", "spark.loadbay.jdbc.password": "pw"}
+    given = {
+        "spark.loadbay.jdbc.url": "jdbc:mysql://db.invalid",
+        "spark.loadbay.jdbc.password": "pw",
+    }
     with settings(spark, given):
         database = Database.from_settings(spark)
     assert database.options == {"password": "pw"} and isinstance(database.dialect, MySqlDialect)
