@@ -144,8 +144,8 @@ def replicate(spark: SparkSession, args: Namespace) -> None:
     job = Replication(
         file_pattern=args.files,
         schema_file=args.schema,
-        warehouse=ParquetTable(spark, f"{args.home}/warehouse"),
-        copy=ParquetTable(spark, f"{args.home}/copy"),
+        warehouse=open_table(spark, args.warehouse or f"{args.home}/warehouse"),
+        copy=open_table(spark, args.copy or f"{args.home}/copy"),
         targets=_targets(spark, args, args.home),
     )
     journal = Journal(spark, f"{args.home}/journal")
@@ -208,6 +208,8 @@ _ARGUMENTS = {
     "database_table": {"help": "the name of the relational store's table"},
     "keyed_store": {"help": "the TABLE of the keyed store"},
     "home": {"help": "a folder for the warehouse tables, the quarantines and the progress"},
+    "warehouse": {"help": "the TABLE to append to (default: a folder in home)"},
+    "copy": {"help": "the TABLE to copy the warehouse to (default: a folder in home)"},
     "run_id": {"help": "give the id of a stopped run to finish it"},
     "retry_delay": {"type": float, "default": 120, "help": "seconds until a task's one retry"},
     "line_table": {"help": "a Parquet folder of file_id, line_no and line_text"},
@@ -230,7 +232,9 @@ _COMMANDS = {
     refill: "source target",
     sync_table: "source target --key --columns --order --quarantine",
     sync_database: "source database_table --order --quarantine",
-    replicate: "files schema home keyed_store --database-table --run-id --retry-delay",
+    replicate: (
+        "files schema home keyed_store --database-table --warehouse --copy --run-id --retry-delay"
+    ),
     replicate_stream: "line_table home keyed_store --database-table --interval",
     show: "source",
     query: "name data_dir --output",

@@ -1,13 +1,15 @@
 """Load files into the warehouse, copy the table and sync the copy to every serving store.
 
-Each task can be repeated without harm: the append and the insert write a part named after the
-run unless it is there already, and a sync is idempotent. A run that was stopped at any point is
-therefore finished by starting it again under the same run id.
+Each task can be repeated without harm. A run stamps its rows with a load time of its own, by which
+a repeated append sees that they are there already; the insert fills only an empty copy; and a sync
+is idempotent. A run that was stopped at any point is therefore finished by starting it again under
+the same run id.
 """
 
 import json
 import logging
 import uuid
+import zlib
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
@@ -24,7 +26,7 @@ from loadbay.plans.syncs import sync
 from loadbay.sources.folders import Location
 from loadbay.sources.schemas import read_descriptor
 from loadbay.sources.stores import Store
-from loadbay.sources.tables import ParquetTable
+from loadbay.sources.tables import ParquetTable, Table
 from loadbay.sources.text import Paths, file_number, packing_small_files, read_lines
 
 log = logging.getLogger(__name__)
@@ -47,8 +49,8 @@ class Replication:
 
     file_pattern: Paths
     schema_file: str
-    warehouse: ParquetTable
-    copy: ParquetTable
+    warehouse: Table
+    copy: Table
     targets: Sequence[Target]
     transform: LineTransform = LENIENT_EMPLOYEES
 
@@ -85,9 +87,9 @@ def replicate(
     """
     run_id = run_id or uuid.uuid4().hex
     tasks = {
-        "append": partial(_append, job, f"run-{run_id}"),
+        "append": partial(_append, job, journal, run_id),
         "clone": partial(_clone, job),
-        "copy": partial(_copy, job, f"run-{run_id}"),
+        "copy": partial(_copy, job),
         **{f"sync_{target.name}": partial(_sync, job, target) for target in job.targets},
     }
     report = {}
@@ -120,28 +122,34 @@ def _with_retries(name: str, task: Callable[[], Figures], retries: int, delay: f
     return task()
 
 
-def _append(job: Replication, part: str) -> Figures:
-    if part in job.warehouse.parts():
-        return {"rows_written": job.warehouse.read([part]).count()}
-    spark = job.warehouse.spark
+def _append(job: Replication, journal: Journal, run_id: str) -> Figures:
+    spark, warehouse = job.warehouse.spark, job.warehouse
+    earlier_stamp = journal.figures_of(run_id, "stamp")
+    stamp = earlier_stamp or {"micros": _next_load_micros(warehouse, run_id)}
+    loaded_at = F.timestamp_micros(F.lit(stamp["micros"]))
+    if not earlier_stamp:
+        journal.record(run_id, "stamp", stamp)
+    elif warehouse.exists():
+        if written := warehouse.read().where(F.col("loaded_at") == loaded_at).count():
+            return {"rows_written": written}
+
     lines = read_lines(spark, job.file_pattern).withColumn("load_id", file_number())
     records, audit = typed_records(lines, read_descriptor(spark, job.schema_file), job.transform)
-    stamps = {
-        "loaded_at": F.timestamp_micros(F.lit(_next_load_micros(job.warehouse))),
-        "exported_at": F.lit(None).cast("timestamp"),
-    }
-    rows = records.withColumns(stamps)
+    times = {"loaded_at": loaded_at, "exported_at": F.lit(None).cast("timestamp")}
     with packing_small_files(spark):
-        return {"rows_written": job.warehouse.append(rows, audit=audit, part=part)}
+        return {"rows_written": warehouse.append(records.withColumns(times), audit=audit)}
 
 
-def _next_load_micros(warehouse: ParquetTable) -> int:
-    """Now, or just after the newest load if some clock ran ahead: new rows must win the upserts."""
+def _next_load_micros(warehouse: Table, run_id: str) -> int:
+    """Now, or just after the newest load if some clock ran ahead: new rows must win the upserts.
+
+    How far after depends on the run, so that a stopped run and the next one do not share a time.
+    """
     now = time_ns() // 1000
     if not warehouse.exists():
         return now
     (newest,) = warehouse.read().agg(F.unix_micros(F.max("loaded_at"))).first()
-    return max(now, (newest or 0) + 1)
+    return max(now, (newest or 0) + 1 + zlib.crc32(run_id.encode()) % 1_000_000)
 
 
 def _clone(job: Replication) -> Figures:
@@ -149,10 +157,10 @@ def _clone(job: Replication) -> Figures:
     return {"rows_written": 0}
 
 
-def _copy(job: Replication, part: str) -> Figures:
-    if part in job.copy.parts():
-        return {"rows_written": job.copy.read([part]).count()}
-    return {"rows_written": job.copy.append(job.warehouse.read(), part=part)}
+def _copy(job: Replication) -> Figures:
+    if not job.copy.read().isEmpty():
+        return {"rows_written": job.copy.read().count()}
+    return {"rows_written": job.copy.append(job.warehouse.read())}
 
 
 def _sync(job: Replication, target: Target) -> Figures:

@@ -1,11 +1,13 @@
 """A replication gives the same four tables however often it is stopped, retried or repeated."""
 
+from dataclasses import replace
 from unittest import mock
 
 import pytest
 
 from loadbay import employees
 from loadbay.plans.replication import Journal, Replication, Target, replicate
+from loadbay.sources.external import CatalogTable
 from loadbay.sources.jdbc import JdbcStore
 from loadbay.sources.stores import TableStore
 from tests.support import (
@@ -69,23 +71,36 @@ def test_a_second_run_appends_again_but_changes_neither_store(job, journal):
     assert_replicated(job, runs=2)
 
 
-def test_a_run_stopped_before_each_record_is_finished_by_restarts(job, journal):
+@pytest.mark.parametrize("in_catalog", [False, True])
+def test_a_run_stopped_before_each_record_is_finished_by_restarts(spark, job, journal, in_catalog):
+    if in_catalog:
+        warehouse = CatalogTable(spark, "replicated")
+        warehouse.replace(job.warehouse.read())
+        job = replace(job, warehouse=warehouse, copy=CatalogTable(spark, "replicated_copy"))
     record, stopped = journal.record, set()
 
-    def stop_once(run_id, task, figures):
-        if task not in stopped:
-            stopped.add(task)
+    def stop_once(run_id, entry, figures):
+        if entry not in stopped:
+            stopped.add(entry)
             raise Stop
-        record(run_id, task, figures)
+        record(run_id, entry, figures)
 
     with mock.patch.object(journal, "record", stop_once):
-        for _ in range(5):
+        while "sync_relational" not in stopped:
             with pytest.raises(Stop):
-                replicate(job, journal, "2024/03/01")
-        replicate(job, journal, "2024/03/01")
+                replicate(job, journal, "2024/03/01", retries=0)
+        replicate(job, journal, "2024/03/01", retries=0)
     assert_replicated(job)
 
 
+def test_a_stopped_run_does_not_take_the_rows_of_a_later_run_for_its_own(job, journal):
+    with stopping_at(job.warehouse, "append"), pytest.raises(Stop):
+        replicate(job, journal, "monday", retries=0)
+    for run_id in ("tuesday", "monday"):
+        replicate(job, journal, run_id)
+    assert_replicated(job, runs=2)
+
+
 def test_a_failing_task_is_retried_once_and_a_restart_skips_finished_tasks(job, journal):
     with (
         stopping_at(job.targets[1].store, "upsert") as upsert,
