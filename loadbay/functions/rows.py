@@ -5,6 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Hashes are summed in pieces so short that four trillion rows cannot overflow a 64-bit sum.
+_PIECE_BITS = 21
+
 
 def first_that_holds(conditions: Mapping[str, Column]) -> Column:
     """The name of the first true condition, or null if none is true."""
@@ -33,10 +36,14 @@ def exact_sum(value: Column) -> Column:
 def content_digest(columns: Sequence[str]) -> Column:
     """Aggregate: a checksum of a group's rows that ignores their order but not their repeats.
 
-    It joins the row count to the sums of two differently seeded 64-bit row hashes. Sums combine
-    on the map side, so no row is shuffled. It detects accidents; it does not resist forgery.
+    It joins the row count to sums over two differently seeded row hashes. Sums combine on the map
+    side, so no row is shuffled. It detects accidents; it does not resist forgery.
     """
     # Spark's hash skips nulls, so their positions are hashed too.
     parts = [part for name in columns for part in (F.col(name).isNull(), F.col(name))]
-    sums = [exact_sum(F.xxhash64(F.lit(seed), *parts)) for seed in (1, 2)]
+    sums = [
+        F.sum(F.shiftright(row_hash, piece * _PIECE_BITS).bitwiseAND(2**_PIECE_BITS - 1))
+        for row_hash in (F.xxhash64(F.lit(seed), *parts) for seed in (1, 2))
+        for piece in range(64 // _PIECE_BITS)
+    ]
     return F.concat_ws(":", F.count("*"), *sums)

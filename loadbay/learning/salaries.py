@@ -1,9 +1,9 @@
 """Suggest salaries for the employees whose salary a load turned into null.
 
-Pay is modelled as a base times one factor each for department, age band and city. Each factor is
-the median of what the earlier ones leave unexplained, so salaries with glued-on digits do not
+Pay is modelled as a base times one factor each for department, age band and city. Each factor is a
+trimmed mean of what the earlier ones leave unexplained, so salaries with glued-on digits do not
 bend it. The model works on *levels*, which are logarithms of salaries cut into small steps. There
-are only so many levels, so the medians are exact, and are all taken from one table of counts.
+are only so many levels, so all figures come from small tables of counts and reruns agree.
 """
 
 import logging
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.operators.lookup import Lookup
-from loadbay.workspace import materialize, observed
+from loadbay.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -24,6 +24,9 @@ WORKING_AGES = (14, 90)
 LEVEL_STEP = 0.005
 """Each level stands for half a percent more pay than the one below it."""
 
+_MEDIAN = [0.5]
+_TRIMMED_MEAN = [0.25, 0.35, 0.45, 0.55, 0.65, 0.75]
+
 
 @dataclass(frozen=True)
 class Imputation:
@@ -55,31 +58,31 @@ def impute_salaries(store: DataFrame) -> Imputation:
     for effect in effects:
         rows = _adjusted(rows, effect)
 
-    def test_error(level: Column) -> Column:
-        error = F.when(F.col("row_use") == "test", F.abs(salary - _salary_at(level)))
-        return F.percentile_approx(error, 0.5, 1000)
-
-    rows, errors = observed(rows, model=test_error(F.col("expected")), guess=test_error(base))
-    predicted = _salary_at(F.col("expected")).alias("predicted_salary")
-    predictions = materialize(rows.select("id", "row_use", predicted))
-    log.info("median test error: %(model)s, against %(guess)s for the median guess", errors.get)
-    return Imputation(predictions, errors.get["model"], errors.get["guess"])
+    predicted = _amount_at(F.col("expected")).alias("predicted_salary")
+    misses = rows.where(F.col("row_use") == "test").select(
+        _level_of(F.abs(salary - predicted)).alias("model"),
+        _level_of(F.abs(salary - _amount_at(base))).alias("guess"),
+    )
+    counts = misses.unpivot([], misses.columns, "of", "level").withColumn("count", F.lit(1))
+    medians = _centres(counts, _MEDIAN, "of")
+    errors = dict(medians.select("of", _amount_at(F.col("level"))).collect())
+    model_error, guess_error = errors.get("model"), errors.get("guess")
+    log.info("median test error: %s, against %s for the median guess", model_error, guess_error)
+    return Imputation(rows.select("id", "row_use", predicted), model_error, guess_error)
 
 
 def _fit(train: DataFrame, traits: list[str]) -> tuple[Column, list[Lookup]]:
     """The median level, and for each trait how many levels each of its values adds."""
-    level = F.rint(F.log("salary") / LEVEL_STEP).alias("level")
-    counts = materialize(train.groupBy(*traits, level).count())
-    (median_level,) = counts.groupBy("level").agg(_rows().alias("count")).agg(_median()).first()
-    base = F.lit(median_level).cast("double")
+    counts = materialize(train.groupBy(*traits, _level_of(F.col("salary")).alias("level")).count())
+    base = F.lit(_centres(counts, _MEDIAN).first().level).cast("double")
 
     counts, effects = counts.withColumn("expected", base), []
     for trait in traits:
-        unexplained = F.rint(F.col("level") - F.col("expected")).alias("level")
-        histogram = counts.groupBy(trait, unexplained).agg(_rows().alias("count"))
+        unexplained = counts.withColumn("level", F.rint(F.col("level") - F.col("expected")))
         # An effect that rests on few rows is pulled towards none.
-        effect = (_median() * _rows() / (_rows() + 1)).alias("effect")
-        effects.append(Lookup(histogram.groupBy(trait).agg(effect), trait))
+        effect = (F.col("level") * F.col("count") / (F.col("count") + 1)).alias("effect")
+        centres = _centres(unexplained, _TRIMMED_MEAN, trait)
+        effects.append(Lookup(centres.select(trait, effect), trait))
         counts = _adjusted(counts, effects[-1])
     return base, effects
 
@@ -89,13 +92,18 @@ def _adjusted(rows: DataFrame, effect: Lookup) -> DataFrame:
     return effect.attach(rows).withColumn("expected", expected).drop("effect")
 
 
-def _salary_at(level: Column) -> Column:
-    return F.exp(level * LEVEL_STEP)
+def _centres(counts: DataFrame, shares: list[float], *group: str) -> DataFrame:
+    """Each group's total ``count`` and, as ``level``, the mean of some of its quantiles."""
+    total = F.sum("count").alias("count")
+    histogram = counts.groupBy(*group, "level").agg(total)
+    quantiles = F.percentile("level", shares, F.col("count"))
+    centre = F.aggregate(quantiles, F.lit(0.0), lambda so_far, level: so_far + level) / len(shares)
+    return histogram.groupBy(*group).agg(centre.alias("level"), total)
 
 
-def _rows() -> Column:
-    return F.sum("count")
+def _level_of(amount: Column) -> Column:
+    return F.rint(F.log(F.when(amount < 1, 1).otherwise(amount)) / LEVEL_STEP)
 
 
-def _median() -> Column:
-    return F.percentile("level", 0.5, F.col("count"))
+def _amount_at(level: Column) -> Column:
+    return F.exp(level * LEVEL_STEP)

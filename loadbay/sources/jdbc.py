@@ -56,6 +56,14 @@ class Dialect:
     def skip_and_take_one(self, rows: int) -> str:
         return f"OFFSET {rows} ROWS FETCH FIRST 1 ROW ONLY"
 
+    def insert(
+        self, table: str, staging: str, columns: Sequence[StructField], distinct: bool = False
+    ) -> str:
+        names = self.listed([column.name for column in columns])
+        select = "SELECT DISTINCT" if distinct else "SELECT"
+        values = ", ".join(map(self.staged_value, columns))
+        return f"INSERT INTO {table} ({names}) {select} {values} FROM {staging} s"
+
     def upsert(
         self, table: str, staging: str, columns: Sequence[StructField], key: Sequence[str]
     ) -> str:
@@ -103,11 +111,8 @@ class MySqlDialect(Dialect):
     ) -> str:
         updated = [column for column in columns if column.name not in key] or columns
         updates = [f"{table}.{self.quote(c.name)} = {self.staged_value(c)}" for c in updated]
-        return (
-            f"INSERT INTO {table} ({self.listed([column.name for column in columns])}) "
-            f"SELECT {', '.join(map(self.staged_value, columns))} FROM {staging} s "
-            f"ON DUPLICATE KEY UPDATE {', '.join(updates)}"
-        )
+        insert = self.insert(table, staging, columns)
+        return f"{insert} ON DUPLICATE KEY UPDATE {', '.join(updates)}"
 
 
 _DIALECTS = {"derby": DerbyDialect(), "mysql": MySqlDialect(), "mariadb": MySqlDialect()}
@@ -183,7 +188,7 @@ class Database:
 
 @dataclass
 class JdbcStore(Store):
-    """A keyed database table, written and read over at most ``connections`` connections."""
+    """A keyed database table. At most ``connections`` tasks write to the database at a time."""
 
     database: Database
     table: str
@@ -208,6 +213,8 @@ class JdbcStore(Store):
         return rows.toDF(*(spelling.get(name.lower(), name) for name in rows.columns))
 
     def upsert(self, batch: DataFrame) -> int:
+        database, dialect = self.database, self.database.dialect
+        is_new = not database.has_table(self.table)
         self.create_if_missing()
         stored = self._stored_columns()
         columns, key = list(stored.values()), [stored[name].name for name in self.spec.key]
@@ -217,19 +224,21 @@ class JdbcStore(Store):
             source = staging
             if self._has_repeated_keys(staging, columns, key):
                 # A task that is lost just after its commit runs again and stages its rows twice.
-                values = ", ".join(map(self.database.dialect.staged_value, columns))
                 self._create(distinct, columns, key)
-                self.database.execute(
-                    f"INSERT INTO {distinct} SELECT DISTINCT {values} FROM {staging} s"
-                )
+                database.execute(dialect.insert(distinct, staging, columns, distinct=True))
                 source = distinct
-            rows_sent = self.database.first_integer(f"SELECT COUNT(*) FROM {source}")
-            self.database.execute(self.database.dialect.upsert(self.table, source, columns, key))
-        return rows_sent
+            if is_new:
+                return database.execute(dialect.insert(self.table, source, columns))
+            rows_sent = database.first_integer(f"SELECT COUNT(*) FROM {source}")
+            database.execute(dialect.upsert(self.table, source, columns, key))
+            return rows_sent
 
     def _stage(self, rows: DataFrame, staging: str) -> None:
-        options = self.database.dialect.write_options | {"numPartitions": str(self.connections)}
-        rows.write.jdbc(self.database.url, staging, properties=options | self.database.options)
+        database = self.database
+        options = database.dialect.write_options | {"numPartitions": str(self.connections)}
+        # Without this shuffle, the few tasks that write would also have to compute the batch.
+        writer = rows.hint("rebalance").write
+        writer.jdbc(database.url, staging, properties=options | database.options)
 
     def _has_repeated_keys(
         self, staging: str, columns: Sequence[StructField], key: Sequence[str]

@@ -22,6 +22,7 @@ LINES = TABLE_SCHEMAS["roster_lines"]
 LISTING = TABLE_SCHEMAS["roster_files"]
 WAREHOUSE = TABLE_SCHEMAS["warehouse_employees"]
 KEYED = TABLE_SCHEMAS["keyed_store"]
+VERDICTS = TABLE_SCHEMAS["line_reviews"]
 HEADER = "id,name,age,city,department,salary"
 
 

@@ -18,6 +18,8 @@ from loadbay.queries import sql_parts as sql
 from loadbay.sources.dataset import Dataset
 from tests.support import (
     HEADER,
+    KEYED,
+    VERDICTS,
     WAREHOUSE,
     assert_rows,
     frame,
@@ -63,6 +65,23 @@ def test_imputed_salaries_beat_the_median_guess(staff):
     assert reported == pytest.approx((model_error, guess_error), rel=0.02)
 
 
+def test_a_known_pay_rule_is_recovered_despite_wild_salaries(spark):
+    by_department, by_city = {"a": 40_000, "b": 90_000, None: 60_000}, {"x": 1, "y": 1.5}
+    staff = list(itertools.product(by_department, by_city)) * 50
+    pay = [round(by_department[department] * by_city[city]) for department, city in staff]
+    odd_salaries = {1: None, 2: 0, 3: -5, 4: 2**63 - 1, 6: 1, 7: 40_000_123}
+    rows = [
+        (id, None, 30, city, department, odd_salaries.get(id, pay[id]), None)
+        for id, (department, city) in enumerate(staff)
+    ]
+    store = frame(spark, [*rows, (-1, None, 2**62, "unseen", "unseen", None, None)], KEYED)
+    unseen, *known = sorted(rows_of(impute_salaries(store).predictions))
+    assert [row[1] for row in known[:6]] == ["test", "impute", "impute", "impute", "train", "test"]
+    assert [row[2] for row in known] == pytest.approx(pay, rel=0.05)
+    assert min(pay) < unseen[2] < max(pay)
+    assert_rows(impute_salaries(store.where("id = 0")).predictions, [(0, "test", None)])
+
+
 def test_held_out_salaries_do_not_shape_predictions(staff):
     store, salary = staff.read("keyed_store"), F.col("salary")
     is_held_out = F.col("id") % 5 == 0
@@ -102,6 +121,20 @@ def test_triage_judges_held_out_lines_right_without_seeing_their_verdicts(staff)
     assert rescored == pytest.approx(scores)
 
 
+def test_triage_learns_only_from_verdicts_that_agree(spark):
+    # The dropped lines are made up for the test: lost records in file 1, noise in file 2.
+    files = {
+        1: [f"{n};Ann Lee;{n};Oslo;Sales;{n}00" if n % 2 else f"{n},Émile" for n in range(20)],
+        2: ["", " ", "x" * 6000, *(f"Send {n} lists, then sign." for n in range(17))],
+    }
+    verdicts = [(0, file_id, n, file_id == 1) for file_id in files for n in range(1, 11)]
+    verdicts += [(0, 1, n, verdict) for n in range(11, 21) for verdict in (False, True, None)]
+    triage = triage_dropped(line_table(spark, files), frame(spark, verdicts, VERDICTS))
+    judged = triage.scores.select("file_id", "looks_like_record")
+    assert_rows(judged, [(1, True), (2, False)] * 20)
+    assert (triage.records_right, triage.noise_right) == (1, 1)
+
+
 def test_every_dropped_line_gets_a_score(spark, any_dir):
     dropped = f"SELECT file_id, line_no FROM roster_lines WHERE {IS_DROPPED}"
     scores = learning.triage_dropped_lines(spark, any_dir)

@@ -113,7 +113,7 @@ def test_patterns_match_whole_relative_paths(spark, inbox):
 
 
 def test_a_file_is_numbered_by_the_last_digits_in_its_name(spark, inbox):
-    numbers = {"part3_upload17.csv": 17, "upload 5 copy.csv": 5, "no number.csv": 0}
+    numbers = {"part3_upload17.csv": 17, "upload 5 copy.csv": 5, "no number.csv": 0, "é%12": 12}
     files = write_files(inbox, {name: [name] for name in numbers})
     assert_rows(read_lines(spark, files).select("value", file_number()), numbers.items())
 
