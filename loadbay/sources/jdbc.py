@@ -1,8 +1,8 @@
 """A serving store in a relational database.
 
 Spark's JDBC writer cannot upsert, and it commits each task on its own. So the executors fill a
-staging table in parallel, and one set-based statement then merges it into the store. That
-statement is the only one to touch the store, and it is committed once.
+staging table in parallel, and set-based statements then merge it into the store. Only they touch
+the store, and they are committed together.
 """
 
 import re
@@ -66,19 +66,25 @@ class Dialect:
 
     def upsert(
         self, table: str, staging: str, columns: Sequence[StructField], key: Sequence[str]
-    ) -> str:
+    ) -> list[str]:
+        """The statements that, as one transaction, merge a staging table into a store."""
+
         def pairs(in_key: bool) -> list[str]:
             chosen = [column for column in columns if (column.name in key) == in_key]
             return [f"{self.quote(column.name)} = {self.staged_value(column)}" for column in chosen]
 
         matching = " AND ".join(f"t.{pair}" for pair in pairs(in_key=True))
-        updates = ", ".join(pairs(in_key=False))
-        return (
+        assignments = ", ".join(pairs(in_key=False))
+        update = (
             f"MERGE INTO {table} t USING {staging} s ON {matching} "
-            + (f"WHEN MATCHED THEN UPDATE SET {updates} " if updates else "")
-            + f"WHEN NOT MATCHED THEN INSERT ({self.listed([column.name for column in columns])}) "
-            + f"VALUES ({', '.join(map(self.staged_value, columns))})"
+            f"WHEN MATCHED THEN UPDATE SET {assignments}"
+        )
+        # The MERGE could insert too, but Derby then tests only the last new row against a CHECK.
+        insert = (
+            f"{self.insert(table, staging, columns)} "
+            f"WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE {matching})"
         )
+        return [update, insert] if assignments else [insert]
 
 
 class DerbyDialect(Dialect):
@@ -108,11 +114,11 @@ class MySqlDialect(Dialect):
 
     def upsert(
         self, table: str, staging: str, columns: Sequence[StructField], key: Sequence[str]
-    ) -> str:
+    ) -> list[str]:
         updated = [column for column in columns if column.name not in key] or columns
         updates = [f"{table}.{self.quote(c.name)} = {self.staged_value(c)}" for c in updated]
         insert = self.insert(table, staging, columns)
-        return f"{insert} ON DUPLICATE KEY UPDATE {', '.join(updates)}"
+        return [f"{insert} ON DUPLICATE KEY UPDATE {', '.join(updates)}"]
 
 
 _DIALECTS = {"derby": DerbyDialect(), "mysql": MySqlDialect(), "mariadb": MySqlDialect()}
@@ -155,10 +161,17 @@ class Database:
         with self._connection() as connection:
             return self._jdbc.JdbcUtils.tableExists(connection, self._jvm_options(table))
 
-    def execute(self, statement: str) -> int:
-        """Run one statement in a transaction of its own. Returns the rows that it changed."""
+    def execute(self, *statements: str) -> None:
+        """Run statements as one transaction."""
         with self._connection() as connection:
-            return connection.createStatement().executeLargeUpdate(statement)
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().execute(statement)
+                connection.commit()
+            except BaseException:
+                connection.rollback()
+                raise
 
     def first_integer(self, query: str) -> int | None:
         """The first value of a query's first row; ``None`` if there is no row."""
@@ -227,11 +240,12 @@ class JdbcStore(Store):
                 self._create(distinct, columns, key)
                 database.execute(dialect.insert(distinct, staging, columns, distinct=True))
                 source = distinct
-            if is_new:
-                return database.execute(dialect.insert(self.table, source, columns))
             rows_sent = database.first_integer(f"SELECT COUNT(*) FROM {source}")
-            database.execute(dialect.upsert(self.table, source, columns, key))
-            return rows_sent
+            if is_new:
+                database.execute(dialect.insert(self.table, source, columns))
+            else:
+                database.execute(*dialect.upsert(self.table, source, columns, key))
+        return rows_sent
 
     def _stage(self, rows: DataFrame, staging: str) -> None:
         database = self.database

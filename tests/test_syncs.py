@@ -108,8 +108,10 @@ def test_an_existing_database_table_keeps_its_own_columns_and_constraints(spark,
     database.execute("INSERT INTO staff (id, badge) VALUES (1, 'B1')")
     store = JdbcStore(database, "staff", SPEC)
     send(spark, store, [loaded(1), loaded(2)])
-    with pytest.raises(Exception, match="check constraint"):
-        send(spark, store, [loaded(1, "changed"), loaded(3), loaded(4, age=200)])
+    for too_old in (1, 3, 4):
+        rows = [loaded(id, "changed", age=200 if id == too_old else 30) for id in (1, 3, 4)]
+        with pytest.raises(Exception, match="check constraint"):
+            send(spark, store, rows)
     assert_rows(store.read(), [(*loaded(1)[:6], "B1"), (*loaded(2)[:6], None)])
     assert database.first_integer("SELECT COUNT(*) FROM sys.systables WHERE tabletype = 'T'") == 1
 
@@ -139,10 +141,10 @@ def test_a_database_key_may_have_several_columns(spark, database):
 
 def test_the_statement_for_databases_without_merge(spark):
     columns = list(StructType.fromDDL("id int, name string"))
-    assert MySqlDialect().upsert("staff", "staging", columns, ["id"]) == (
+    assert MySqlDialect().upsert("staff", "staging", columns, ["id"]) == [
         "INSERT INTO staff (`id`, `name`) SELECT s.`id`, s.`name` FROM staging s "
         "ON DUPLICATE KEY UPDATE staff.`name` = s.`name`"
-    )
+    ]
 
 
 def test_connection_details_come_from_settings_and_stay_out_of_logs(spark):
