@@ -5,6 +5,7 @@ import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField
 
 BYTE_ORDER_MARK = "\ufeff"
 
@@ -56,6 +57,15 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def without_dangling_quote(value: Column, field: StructField) -> Column:
+    """A CSV value under its field's name; null if the line ended right after its opening quote.
+
+    Spark's CSV parser takes the quote off every other field that is left open, but not this one.
+    """
+    is_text = field.dataType == StringType()
+    return (F.when(value != '"', value) if is_text else value).alias(field.name)
+
+
 def lines_of(file_text: Column) -> Column:
     """Split a whole file into an array of lines, as Spark's text reader would.
 

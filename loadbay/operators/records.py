@@ -17,7 +17,7 @@ from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from loadbay.functions.integers import lenient_integer, strict_integer
 from loadbay.functions.rows import evaluated_once, first_that_holds
-from loadbay.functions.text import count_of, split_on, trim_characters
+from loadbay.functions.text import count_of, split_on, trim_characters, without_dangling_quote
 
 LINE_KEY = ("file_id", "line_no")
 """What identifies a row of a *line table*, whose third column is ``line_text``."""
@@ -152,7 +152,13 @@ def is_blank_for_csv(line: Column) -> Column:
 
 
 def permissive_record(line: Column, schema: StructType) -> Column:
-    """What Spark's CSV reader makes of one line, as a struct with at least the schema's fields."""
+    """What the CSV load makes of one line, as a struct."""
     # The parser swallows a byte-order mark that opens its input, so a spare field goes first.
     padded = StructType([StructField("spare_field", StringType()), *schema.toNullable()])
-    return F.from_csv(F.concat(F.lit(","), line), padded.toDDL())
+    parsed = F.from_csv(F.concat(F.lit(","), line), padded.toDDL())
+
+    def tidied(record: Column) -> Column:
+        return F.struct(*(without_dangling_quote(record[field.name], field) for field in schema))
+
+    # Passing the record through a lambda keeps Spark from parsing the line again for each field.
+    return F.transform(F.array(parsed), tidied)[0]

@@ -18,7 +18,8 @@ from loadbay.operators.records import (
     permissive_record,
     read_records,
 )
-from tests.support import HEADER, assert_rows, frame, line_table, rows_of
+from loadbay.sources.text import read_csv
+from tests.support import HEADER, assert_rows, frame, line_table, rows_of, write_files
 
 
 def record(name="Ann", salary=7):
@@ -112,6 +113,27 @@ def test_integers_match_a_reading_by_hand_for_every_short_text(spark):
     assert_rows(read, [(t, strict_by_hand(t), lenient_by_hand(t)) for t in texts])
 
 
+def csv_fields_by_hand(text):
+    """The first three fields; ``None`` if text follows a closing quote, which is undefined."""
+    fields = re.findall(r',(?:"([^"]*)"?([^,]*)|([^,]*))', "," + text)
+    if any(after_quote for _, after_quote, _ in fields):
+        return None
+    return [*(quoted or bare or None for quoted, _, bare in fields), None, None][:3]
+
+
+def test_the_permissive_reading_matches_one_by_hand_for_every_short_line(spark, tmp_path):
+    texts = ["".join(p) for size in range(7) for p in itertools.product('a," ', repeat=size)]
+    by_hand = {f"{n},{text}": (n, csv_fields_by_hand(text)) for n, text in enumerate(texts)}
+    expected = {text: (n, *fields) for text, (n, fields) in by_hand.items() if fields}
+    schema = StructType.fromDDL("n int, a string, b string, c string")
+    files = write_files(tmp_path, {"all.csv": ["n,a,b,c", *expected]})
+    assert_rows(read_csv(spark, files, schema), expected.values())
+
+    parsed = permissive_record(F.col("line_text"), schema)
+    one_by_one = line_table(spark, {1: list(expected)}).select(*(parsed[n] for n in schema.names))
+    assert_rows(one_by_one, expected.values())
+
+
 def test_a_layout_sets_the_columns_the_delimiter_and_the_header(spark):
     layout = Layout(StructType.fromDDL("item string, stock bigint"), delimiter="|")
     lines = line_table(spark, {1: ["item|stock", " a,b |3 left", "too|many|fields", "|"]})
