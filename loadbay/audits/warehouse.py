@@ -128,7 +128,7 @@ def limit_violations(rows: DataFrame, spec: StoreSpec = employees.RELATIONAL_STO
     rules = spec.violations()
     per_key = rows.groupBy("load_id", *spec.key).agg(
         F.count("*").alias("copies"),
-        *(F.count_if(rule).alias(name) for name, rule in rules.items())
+        *(F.count_if(rule).alias(name) for name, rule in rules.items()),
     )
     repeat_rule = "_".join([*spec.key, "repeated"])
     is_repeat = (F.col("copies") > 1) & (sum(F.col(f"{name}_null") for name in spec.key) == 0)
