@@ -1,7 +1,7 @@
 """Join many rows to one row per key, even when one key holds a large share of them."""
 
 import operator
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,9 +46,37 @@ class Lookup:
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
         if self.size_bytes <= broadcast_limit(rows.sparkSession):
             return _join_null_safe(rows, F.broadcast(self.rows), self.key, how)
-        hot = _slices_of_hot_keys(rows, self.key)
+        return HotKeys(rows, *self.key).join(rows, self.rows, how)
+
+
+class HotKeys:
+    """The keys that would overload a task if some rows were shuffled by key.
+
+    They are counted when first needed and only once, so several joins of the same rows, or of
+    rows derived from them, can share the count. A wrong count costs time but changes no result.
+    """
+
+    def __init__(self, rows: DataFrame, *key: str):
+        self._rows = rows
+        self.key = key
+
+    @cached_property
+    def slices(self) -> dict[int, int]:
+        """For each key hash with more than half a task's share of the rows, how many such shares.
+
+        So fewer than twice as many are fetched as there are shuffle partitions.
+        """
+        counts = self._rows.groupBy(F.xxhash64(*self.key).alias("key_hash")).count()
+        tasks = shuffle_partitions(self._rows.sparkSession)
+        half_a_task = counts.agg(F.sum("count") / tasks / 2).scalar()
+        slices = F.ceil(F.col("count") / F.greatest(half_a_task, F.lit(1))).alias("slices")
+        return dict(counts.select("key_hash", slices).where(F.col("slices") > 1).collect())
+
+    def join(self, rows: DataFrame, one_per_key: DataFrame, how: str = "left") -> DataFrame:
+        """A shuffle join on the key in which each hot key is spread over several tasks."""
+        hot = self.slices
         if not hot:
-            return _join_null_safe(rows, self.rows.hint("merge"), self.key, how)
+            return _join_null_safe(rows, one_per_key.hint("merge"), self.key, how)
 
         key_hash = F.xxhash64(*self.key)
         by_hash = F.map_from_arrays(F.lit(list(hot)).cast("array<long>"), F.lit(list(hot.values())))
@@ -56,7 +84,7 @@ class Lookup:
         # The task's number separates identical rows, and is the same when the task is rerun.
         scatter = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), slices)
         salted = rows.withColumn("salt", F.when(slices > 1, scatter).otherwise(0).cast("int"))
-        repeated = self.rows.withColumn("salt", F.explode(F.sequence(F.lit(0), slices - 1)))
+        repeated = one_per_key.withColumn("salt", F.explode(F.sequence(F.lit(0), slices - 1)))
         joined = _join_null_safe(salted, repeated.hint("merge"), (*self.key, "salt"), how)
         return joined.drop("salt")
 
@@ -68,17 +96,6 @@ def _join_null_safe(left: DataFrame, right: DataFrame, key: tuple[str, ...], how
     return joined.drop(*renamed.values())
 
 
-def _slices_of_hot_keys(rows: DataFrame, key: tuple[str, ...]) -> dict[int, int]:
-    """For each key hash with more than half a task's share of the rows, how many such shares.
-
-    So fewer than twice as many are fetched as there are shuffle partitions.
-    """
-    counts = rows.groupBy(F.xxhash64(*key).alias("key_hash")).count()
-    half_a_task = counts.agg(F.sum("count") / shuffle_partitions(rows.sparkSession) / 2).scalar()
-    slices = F.ceil(F.col("count") / F.greatest(half_a_task, F.lit(1))).alias("slices")
-    return dict(counts.select("key_hash", slices).where(F.col("slices") > 1).collect())
-
-
 def _bytes_of(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, StructType):
         return reduce(operator.add, (_bytes_of(value[f.name], f.dataType) for f in data_type))

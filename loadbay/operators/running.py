@@ -5,9 +5,22 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadbay.session import shuffle_partitions
+from loadbay.workspace import materialize
+
 LINES_PER_BLOCK = 50_000
 
 
+def with_ranges(rows: DataFrame, *order: str) -> DataFrame:
+    """Add ``range_no``, which cuts the rows into ranges of about equal size along ``order``.
+
+    The cuts follow the rows, so a hot key gets as many ranges as its share calls for, and most
+    other keys lie in one. They come from a sample, so the result is written down to fix them.
+    """
+    ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order)
+    return materialize(ranged.withColumn("range_no", F.spark_partition_id()))
+
+
 def with_running(
     rows: DataFrame,
     name: str,
@@ -57,3 +70,17 @@ def with_running_in_file(
     return with_running(
         lines, name, value, combine, group=["file_id"], order=["line_no"], block=block
     )
+
+
+def with_random_rank(rows: DataFrame, name: str, group: str, identity: Sequence[str]) -> DataFrame:
+    """Number each group's rows from 0, in an order that a hash of ``identity`` fixes.
+
+    Ranges of the hash spread a group of any size evenly over the tasks.
+    """
+    drawn = rows.withColumn("draw", F.xxhash64(F.lit(name), *identity))
+    block = F.floor(F.col("draw") / 2.0**64 * shuffle_partitions(rows.sparkSession))
+    one = F.lit(1).cast("long")
+    counted = with_running(
+        drawn, name, one, F.sum, group=[group], order=["draw", *identity], block=block
+    )
+    return counted.withColumn(name, F.col(name) - 1).drop("draw", "block")

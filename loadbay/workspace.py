@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from loadbay.errors import SetupError
-from loadbay.session import runs_in_one_process
+from loadbay.session import default_settings, runs_in_one_process
 from loadbay.sources.folders import Location
 from loadbay.sources.schemas import no_rows
 
@@ -21,6 +21,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _MAX_ACTIONS_AT_ONCE = 8
 _ROW_GROUP_BYTES = 16 * 2**20
+_FREE_SHUFFLES_AT_ONCE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _application_folders: dict[tuple[str, str], Location] = {}
 
@@ -50,9 +51,26 @@ def write_parquet(rows: DataFrame, folder: str, partition_by: str | None = None)
 
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute rows once and cut their lineage. The result survives the loss of any executor."""
-    path = scratch_path(rows.sparkSession, "rows")
-    write_parquet(rows, path, partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_path(rows.sparkSession, "rows"), partition_by)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a ``materialize`` whose tables are removed when the block ends.
+
+    Within the block, each action also frees its shuffle files as soon as it is done. So a job of
+    many steps needs the disk space of its largest step, not that of all steps together.
+    """
+    with (
+        _application_folder(spark).draft_folder(keep=False) as folder,
+        default_settings(spark, _FREE_SHUFFLES_AT_ONCE),
+    ):
+        yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex[:12]}")
+
+
+def _written(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
+    write_parquet(rows, folder, partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
