@@ -74,19 +74,28 @@ class HotKeys:
 
     def join(self, rows: DataFrame, one_per_key: DataFrame, how: str = "left") -> DataFrame:
         """A shuffle join on the key in which each hot key is spread over several tasks."""
-        hot = self.slices
-        if not hot:
+        if not self.slices:
             return _join_null_safe(rows, one_per_key.hint("merge"), self.key, how)
+        repeated = self.repeat(one_per_key).hint("merge")
+        return _join_null_safe(self.scatter(rows), repeated, (*self.key, "salt"), how).drop("salt")
 
-        key_hash = F.xxhash64(*self.key)
-        by_hash = F.map_from_arrays(F.lit(list(hot)).cast("array<long>"), F.lit(list(hot.values())))
-        slices = F.when(key_hash.isin(*hot), by_hash[key_hash]).otherwise(1)
+    def scatter(self, rows: DataFrame) -> DataFrame:
+        """Add ``salt``, which deals the rows of a hot key out to its slices."""
+        slices = self._slices_of_row()
         # The task's number separates identical rows, and is the same when the task is rerun.
-        scatter = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), slices)
-        salted = rows.withColumn("salt", F.when(slices > 1, scatter).otherwise(0).cast("int"))
-        repeated = one_per_key.withColumn("salt", F.explode(F.sequence(F.lit(0), slices - 1)))
-        joined = _join_null_safe(salted, repeated.hint("merge"), (*self.key, "salt"), how)
-        return joined.drop("salt")
+        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), slices)
+        return rows.withColumn("salt", F.when(slices > 1, salt).otherwise(0).cast("int"))
+
+    def repeat(self, rows: DataFrame) -> DataFrame:
+        """Each row once for every ``salt`` that ``scatter`` can give to its key."""
+        return rows.withColumn("salt", F.explode(F.sequence(F.lit(0), self._slices_of_row() - 1)))
+
+    def _slices_of_row(self) -> Column:
+        hot, key_hash = self.slices, F.xxhash64(*self.key)
+        if not hot:
+            return F.lit(1)
+        by_hash = F.map_from_arrays(F.lit(list(hot)).cast("array<long>"), F.lit(list(hot.values())))
+        return F.when(key_hash.isin(*hot), by_hash[key_hash]).otherwise(1)
 
 
 def _join_null_safe(left: DataFrame, right: DataFrame, key: tuple[str, ...], how: str) -> DataFrame:
