@@ -16,9 +16,14 @@ def text_bytes(text: Column | str = "text") -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
+def all_texts(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``variant`` and ``text``, as bytes."""
+    return docs.select(*_key(), text_bytes().alias("text"))
+
+
 def named_texts(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``variant`` and ``text``, as bytes, of the rows that have an id."""
-    return docs.where(F.col("doc_id").isNotNull()).select(*_key(), text_bytes().alias("text"))
+    """``all_texts`` of the rows that have an id."""
+    return all_texts(docs).where(F.col("doc_id").isNotNull())
 
 
 def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
