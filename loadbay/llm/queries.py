@@ -6,12 +6,22 @@ A corpus folder holds the Parquet tables ``documents``, ``labels`` and ``embeddi
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.llm import exact_dedup, packing, quality, sharding, suffix_dedup
+from loadbay.llm import (
+    exact_dedup,
+    jaccard_join,
+    nearest,
+    packing,
+    quality,
+    sharding,
+    substring_dedup,
+    suffix_dedup,
+)
 from loadbay.llm.bpe import BytePairCodec
 from loadbay.llm.documents import text_bytes
 
 SHARDS = 16
 FOLDS = 5
+NEIGHBOURS, QUERY_EVERY, QUANTISATION = 5, 50, 256
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -40,6 +50,43 @@ WINDOW copies AS (PARTITION BY normal)
 """
 
 
+def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the least id that chains of near copies lead to."""
+    return jaccard_join.similarity_classes(_texts(spark, data_dir))
+
+
+NEAR_COPY_CLASSES_SQL = r"""
+WITH RECURSIVE worded AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), sets AS MATERIALIZED (
+    SELECT doc_id, len(shingles) AS size, shingles
+    FROM (
+        SELECT doc_id, list_distinct([
+            array_to_string(words[i + 1 : i + 5], ' ')
+            FOR i IN range(greatest(len(words) - 4, least(len(words), 1)))]) AS shingles
+        FROM worded
+    )
+), held AS MATERIALIZED (
+    SELECT doc_id, size, unnest(shingles) AS shingle FROM sets
+), links AS MATERIALIZED (
+    SELECT a.doc_id AS one, b.doc_id AS other
+    FROM held a JOIN held b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size
+    HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))
+), reached(doc_id, other) AS (
+    SELECT doc_id, doc_id FROM sets
+    UNION
+    SELECT doc_id, links.other FROM reached JOIN links ON reached.other = links.one
+)
+SELECT doc_id, size AS n_shingles, min(other) AS component_id
+FROM sets JOIN reached USING (doc_id)
+GROUP BY doc_id, size
+"""
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document and decode it again; return digests of the ids and of the bytes."""
     codec = BytePairCodec.from_file()
@@ -51,6 +98,17 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the paragraphs and passages that repeat earlier ones."""
+    lengths = F.transform("spans", lambda span: span["stop"] - span["start"])
+    return substring_dedup.find_repeated_passages(_texts(spark, data_dir)).select(
+        "doc_id",
+        F.aggregate(lengths, F.lit(0).cast("long"), lambda a, b: a + b).alias("n_removed_words"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.col("kept_text").alias("text"),
+    )
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     return packing_manifest(_texts(spark, data_dir))
@@ -90,6 +148,54 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+REPEATED_BYTES_SQL = """
+WITH texts AS MATERIALIZED (
+    SELECT doc_id, encode(coalesce(text, '')) AS bytes, octet_length(bytes) AS n_bytes
+    FROM documents
+), places AS (
+    SELECT doc_id, place, place + 199 <= n_bytes AS is_whole, bytes[place : place + 199] AS ahead
+    FROM (SELECT *, unnest(generate_series(1, n_bytes)) AS place FROM texts)
+), judged AS (
+    SELECT doc_id, place, hex(ahead[1:1]) AS byte,
+        is_whole AND count(*) OVER (PARTITION BY md5_number(ahead)) > 1 AS repeats
+    FROM places
+), covered AS (
+    SELECT *, bool_or(repeats) OVER (along ROWS 199 PRECEDING) AS removed,
+        bool_or(repeats) OVER (along ROWS BETWEEN 200 PRECEDING AND 1 PRECEDING) AS continues
+    FROM judged WINDOW along AS (PARTITION BY doc_id ORDER BY place)
+)
+SELECT doc_id, n_bytes, count(*) FILTER (removed) AS n_removed,
+    count(*) FILTER (removed AND continues IS NOT TRUE) AS n_spans,
+    sha256(unhex(coalesce(string_agg(byte, '' ORDER BY place) FILTER (NOT removed), '')))
+        AS kept_sha256
+FROM texts LEFT JOIN covered USING (doc_id)
+GROUP BY doc_id, n_bytes
+"""
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest quantised inner product."""
+    vector = nearest.quantised(F.col("embedding"), QUANTISATION).alias("vector")
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", vector)
+    return nearest.top_k(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, NEIGHBOURS)
+
+
+NEAREST_VECTORS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scored AS (
+    SELECT q.vec_id AS query_id, v.vec_id, list_dot_product(q.vector, v.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors v ON q.vec_id <> v.vec_id
+    WHERE q.vec_id % 50 = 0
+)
+SELECT query_id, (row_number() OVER best)::INT AS rank, vec_id, score
+FROM scored WINDOW best AS (PARTITION BY query_id ORDER BY score DESC, vec_id)
+QUALIFY row_number() OVER best <= 5
+"""
+
+
 def ring_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot, with the shards' row counts at most one apart."""
     summary = _texts(spark, data_dir).select(
