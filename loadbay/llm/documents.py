@@ -39,8 +39,9 @@ def own_row() -> Column:
 def restored(rows: DataFrame, /, **results: Column) -> DataFrame:
     """The columns of the struct ``row``, with ``results`` in their place or after them."""
     own = {name.lower(): F.col("row")[name].alias(name) for name in own_columns(rows)}
-    new = {name: result.alias(name) for name, result in results.items()}
-    return rows.select(*(own | new).values())
+    # In one projection, a result could take an unpacked column for the working one of that name.
+    computed = rows.select("row", *(result.alias(name) for name, result in results.items()))
+    return computed.select(*(own | {name: F.col(name) for name in results}).values())
 
 
 def with_text(rows: DataFrame, new_text: Column) -> DataFrame:
