@@ -58,6 +58,8 @@ def _words(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
     data, text_bounds = flat_bytes(texts)
     is_bound = np.zeros(len(data) + 1, bool)
     is_bound[:-2] = (data[:-1] == _SPACE) & ~_MAY_OPEN_WHITE_SPACE[data[1:]]
+    # White space that ends a text does not start a word of the next one.
+    is_bound[text_bounds - 1] = False
     is_bound[text_bounds] = True
     bounds = np.flatnonzero(is_bound)
     return cut_bytes(data, bounds), np.searchsorted(bounds, text_bounds)
