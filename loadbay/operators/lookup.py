@@ -1,6 +1,7 @@
 """Join many rows to one row per key, even when one key holds a large share of them."""
 
 import operator
+from collections.abc import Callable
 from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,9 @@ from loadbay.workspace import materialize, observed
 
 _ROW_OVERHEAD_BYTES = 32
 _SLOT_BYTES = 8
+_COUNTS_REMEMBERED = 64
+
+_counted_inputs: dict[tuple, dict[int, int]] = {}
 
 
 class Lookup:
@@ -23,14 +27,20 @@ class Lookup:
     A null key matches a null key.
     """
 
-    def __init__(self, rows: DataFrame, *key: str):
+    def __init__(
+        self, rows: DataFrame, *key: str, keep: Callable[[DataFrame], DataFrame] = materialize
+    ):
         row_bytes = _bytes_of(F.struct(*rows.columns), rows.schema) + _ROW_OVERHEAD_BYTES
         rows, measured = observed(rows, row_count=F.count("*"), size=F.sum(row_bytes))
         self.key = key
-        self.rows = materialize(rows)
+        self.rows = keep(rows)
         self.row_count: int = measured.get["row_count"]
         self.size_bytes: int = measured.get["size"] or 0
 
+    @property
+    def is_broadcast(self) -> bool:
+        return self.size_bytes <= broadcast_limit(self.rows.sparkSession)
+
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Add the lookup's other columns to rows; with ``inner``, drop rows without a match."""
         return self._join(rows, how)
@@ -44,7 +54,7 @@ class Lookup:
         return self._join(rows, "left_anti")
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
-        if self.size_bytes <= broadcast_limit(rows.sparkSession):
+        if self.is_broadcast:
             return _join_null_safe(rows, F.broadcast(self.rows), self.key, how)
         return HotKeys(rows, *self.key).join(rows, self.rows, how)
 
@@ -52,8 +62,8 @@ class Lookup:
 class HotKeys:
     """The keys that would overload a task if some rows were shuffled by key.
 
-    They are counted when first needed and only once, so several joins of the same rows, or of
-    rows derived from them, can share the count. A wrong count costs time but changes no result.
+    They are counted when first needed, and later joins of the same input on the same key reuse
+    the count. A stale count costs time but changes no result.
     """
 
     def __init__(self, rows: DataFrame, *key: str):
@@ -66,11 +76,17 @@ class HotKeys:
 
         So fewer than twice as many are fetched as there are shuffle partitions.
         """
-        counts = self._rows.groupBy(F.xxhash64(*self.key).alias("key_hash")).count()
         tasks = shuffle_partitions(self._rows.sparkSession)
+        identity = self._rows.semanticHash(), self.key, tasks
+        if (known := _counted_inputs.get(identity)) is not None:
+            return known
+        counts = self._rows.groupBy(F.xxhash64(*self.key).alias("key_hash")).count()
         half_a_task = counts.agg(F.sum("count") / tasks / 2).scalar()
         slices = F.ceil(F.col("count") / F.greatest(half_a_task, F.lit(1))).alias("slices")
-        return dict(counts.select("key_hash", slices).where(F.col("slices") > 1).collect())
+        hot = dict(counts.select("key_hash", slices).where(F.col("slices") > 1).collect())
+        if len(_counted_inputs) >= _COUNTS_REMEMBERED:
+            _counted_inputs.clear()
+        return _counted_inputs.setdefault(identity, hot)
 
     def join(self, rows: DataFrame, one_per_key: DataFrame, how: str = "left") -> DataFrame:
         """A shuffle join on the key in which each hot key is spread over several tasks."""

@@ -4,9 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loadbay.errors import SchemaMismatch
-from loadbay.operators.limits import StoreSpec
+from loadbay.operators.limits import StoreSpec, shared_key
+from loadbay.operators.lookup import Lookup
+from loadbay.sources.schemas import fitted
 
 
 def greatest_row(columns: Sequence[str], among: Column | None = None) -> Column:
@@ -32,32 +35,71 @@ def winners(rows: DataFrame, spec: StoreSpec, order: Sequence[str]) -> DataFrame
     return latest_per_key(spec.accepted(rows), spec.key, order, spec.values).select(*spec.columns)
 
 
-def merge_rows(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+def joint_winners(rows: DataFrame, specs: Sequence[StoreSpec], order: Sequence[str]) -> DataFrame:
+    """The winners for several stores with one key, in one aggregation. See ``batch_for``."""
+    key = shared_key(specs)
+    choices = [
+        greatest_row([*order, *spec.values], among=spec.refusal().isNull()).alias(f"winner_{at}")
+        for at, spec in enumerate(specs)
+    ]
+    return rows.dropna(subset=list(key)).groupBy(*key).agg(*choices)
+
+
+def batch_for(joint: DataFrame, at: int, spec: StoreSpec) -> DataFrame:
+    """The batch among ``joint_winners`` for the store whose spec was at that place."""
+    won = joint.dropna(subset=[f"winner_{at}"]).select(*spec.key, f"winner_{at}.*")
+    return won.select(*spec.columns)
+
+
+def in_stored_types(batch: DataFrame, stored: StructType) -> DataFrame:
+    if unknown := set(batch.columns) - set(stored.names):
+        raise SchemaMismatch(f"the store lacks the columns {sorted(unknown)}")
+    return fitted(batch, StructType([stored[name] for name in batch.columns]))
+
+
+def merge_rows(
+    stored: DataFrame, batch: DataFrame, key: Sequence[str], tasks: int | None = None
+) -> DataFrame:
     """A store's rows after upserting a batch, each with the ``change_kind`` that led to it.
 
     Both sides hold one row per key. The batch's columns overwrite the stored ones, even with
     null; the store's other columns stay, and are null for new keys. ``change_kind`` is ``insert``,
     ``update``, ``none`` (sent, but equal to what was stored) or ``untouched`` (not sent).
+    It takes one shuffle, by key into ``tasks`` partitions if that is given.
     """
-    if unknown := set(batch.columns) - set(stored.columns):
-        raise SchemaMismatch(f"the store lacks the columns {sorted(unknown)}")
-    sent = [name for name in batch.columns if name not in key]
-    types = {field.name: field.dataType for field in stored.schema}
-    incoming = batch.select(
-        *key, F.struct(*(F.col(name).cast(types[name]).alias(name) for name in sent)).alias("sent")
-    )
-    is_sent = F.col("sent").isNotNull()
+    held, sent = _packed(stored, key, "held"), _packed(in_stored_types(batch, stored.schema), key)
+    both = held.unionByName(sent, allowMissingColumns=True)
+    sides = (F.any_value(side, True).alias(side) for side in ("held", "sent"))
+    paired = (both.repartition(tasks, *key) if tasks else both).groupBy(*key).agg(*sides)
+    return _merged(paired, stored.columns, batch.columns)
+
+
+def merge_few_rows(stored: DataFrame, batch: Lookup) -> DataFrame:
+    """As ``merge_rows``, for a batch that is broadcast: the stored rows are not shuffled."""
+    key = list(batch.key)
+    held, sent = _packed(stored, key, "held"), _packed(batch.rows, key)
+    found_keys = batch.keep_matching(stored.select(*key))
+    new = sent.join(F.broadcast(found_keys), key, "left_anti").coalesce(1)
+    paired = held.join(F.broadcast(sent), key, "left").unionByName(new, allowMissingColumns=True)
+    return _merged(paired, stored.columns, batch.rows.columns)
+
+
+def _packed(rows: DataFrame, key: Sequence[str], side: str = "sent") -> DataFrame:
+    return rows.select(*key, F.struct("*").alias(side))
+
+
+def _merged(paired: DataFrame, columns: Sequence[str], sent_columns: Sequence[str]) -> DataFrame:
+    held, sent = F.col("held"), F.col("sent")
     change_kind = (
-        F.when(~is_sent, "untouched")
-        .when(F.col("is_stored").isNull(), "insert")
-        .when(F.col("sent") == F.struct(*sent), "none")
+        F.when(sent.isNull(), "untouched")
+        .when(held.isNull(), "insert")
+        .when(sent == F.struct(*(held[name].alias(name) for name in sent_columns)), "none")
         .otherwise("update")
     )
 
-    def merged(name: str) -> Column:
-        if name in sent:
-            return F.when(is_sent, F.col("sent")[name]).otherwise(F.col(name)).alias(name)
-        return F.col(name).cast(types[name])
+    def value(name: str) -> Column:
+        if name in sent_columns:
+            return F.when(sent.isNotNull(), sent[name]).otherwise(held[name]).alias(name)
+        return held[name].alias(name)
 
-    joined = stored.withColumn("is_stored", F.lit(True)).join(incoming, list(key), "full")
-    return joined.select(change_kind.alias("change_kind"), *map(merged, stored.columns))
+    return paired.select(change_kind.alias("change_kind"), *map(value, columns))

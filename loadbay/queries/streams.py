@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from loadbay import employees
 from loadbay.operators.records import LINE_KEY
-from loadbay.plans.replication import Target, served_rows
+from loadbay.plans.replication import served_rows
 from loadbay.queries import sql_parts as sql
 from loadbay.queries.sandbox import Sandbox
-from loadbay.sources.stores import BufferedStore, Store
 from loadbay.streaming import loads, monitors, syncs
 from loadbay.streaming.batches import Schedule, await_all
 from loadbay.workspace import scratch_path
@@ -18,10 +17,6 @@ def _once(spark: SparkSession) -> Schedule:
     return Schedule(scratch_path(spark, "checkpoint"))
 
 
-def _buffered(box: Sandbox, name: str, store: Store) -> Target:
-    return box.target(name, BufferedStore(store, box.new_table(f"pending_for_{name}")))
-
-
 def stream_land_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land arriving text files, each line once, with its file, number and load time."""
     box = Sandbox(spark, data_dir)
@@ -51,9 +46,8 @@ FROM roster_lines LEFT JOIN {sql.RECORDS} USING (file_id, line_no) WHERE NOT {sq
 def stream_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the keyed store current from a stream of warehouse rows; the freshest export wins."""
     box = Sandbox(spark, data_dir)
-    target = _buffered(box, "keyed", box.keyed_store())
+    target = box.target("keyed", box.keyed_store())
     await_all(syncs.upsert_latest(box.stream("warehouse_employees"), [target], _once(spark)))
-    target.store.flush()
     return target.store.read()
 
 
@@ -69,12 +63,10 @@ def stream_replicate_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     box = Sandbox(spark, data_dir)
     lines, warehouse = box.stream("roster_lines"), box.new_table("employees")
     targets = [
-        _buffered(box, "keyed", box.keyed_store()),
-        _buffered(box, "relational", box.relational_store()),
+        box.target("keyed", box.keyed_store()),
+        box.target("relational", box.relational_store()),
     ]
     await_all(syncs.replicate(lines, warehouse, targets, _once(spark)))
-    for target in targets:
-        target.store.flush()
     return served_rows(targets)
 
 

@@ -2,14 +2,21 @@
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 from loadbay.errors import WriteConflict
 
 
+def literal_glob(path: str) -> str:
+    """A glob pattern that matches only this path."""
+    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)
+
+
 class Location:
     """A path on one of the session's Hadoop file systems."""
 
@@ -33,12 +40,21 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def child_names(self) -> Iterator[str]:
+    def is_file(self) -> bool:
+        return self._files.isFile(self._path)
+
+    def child_names(self) -> list[str]:
         """The names in this folder, greatest first; none if it is missing."""
-        children = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.uri) + "/*"
-        ascending = self._files.globStatus(self.spark._jvm.org.apache.hadoop.fs.Path(children))
-        for index in reversed(range(len(ascending))):
-            yield ascending[index].getPath().getName()
+        return sorted(self.descendants(1), reverse=True)
+
+    def descendants(self, depth: int) -> list[str]:
+        """The relative paths of the files and folders that lie so many levels below this one."""
+        hadoop, root = self.spark._jvm.org.apache.hadoop, self.uri.rstrip("/")
+        found = self._files.globStatus(hadoop.fs.Path(literal_glob(root) + "/*" * depth))
+        # Joined, all paths come over from the JVM in one call.
+        as_sequence = self.spark._jvm.scala.runtime.ScalaRunTime.genericWrapArray
+        paths = as_sequence(hadoop.fs.FileUtil.stat2Paths(found)).mkString("\0")
+        return ["/".join(path.split("/")[-depth:]) for path in paths.split("\0") if path]
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)
@@ -74,6 +90,15 @@ class Location:
         self._files.deleteOnExit(folder._path)
         return folder
 
+    def task_file_system(self) -> Callable[[], tuple[FileSystem, str]]:
+        """A function with which a Python task gets this path's PyArrow file system and path."""
+        uri = quote(re.sub(r"\As3[an]:", "s3:", self.uri), safe="/:@")
+        return lambda: FileSystem.from_uri(uri)
+
+    def remove(self) -> None:
+        """Remove a folder. Only the code that made it, in this run, may do so."""
+        self._files.delete(self._path, True)
+
     @contextmanager
     def draft_folder(self, keep: bool = True) -> Iterator["Location"]:
         """Name a new subfolder to write to. It stays only if ``keep`` and the block succeeds."""
@@ -84,4 +109,4 @@ class Location:
             succeeded = True
         finally:
             if not (keep and succeeded):
-                self._files.delete(folder._path, True)
+                folder.remove()

@@ -9,7 +9,7 @@ import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,13 +18,14 @@ from pyspark.sql.types import IntegerType, IntegralType, LongType, StringType, S
 from loadbay.errors import SchemaMismatch, SetupError
 from loadbay.operators.limits import StoreSpec
 from loadbay.session import runs_in_one_process
-from loadbay.sources.stores import Store
+from loadbay.sources.stores import Applied, Store
+from loadbay.workspace import cached
 
 SETTINGS_PREFIX = "spark.loadbay.jdbc."
 URL_SETTING = SETTINGS_PREFIX + "url"
 
-UNLIMITED_TEXT_LENGTH = 4000
-"""The width of text columns whose spec sets no limit."""
+DEFAULT_TEXT_LENGTH = 4000
+"""A database column needs a width, so this is the text limit for a spec that sets none."""
 
 _TABLE_NAME = re.compile(r"[A-Za-z]\w*(\.[A-Za-z]\w*)*", re.ASCII)
 
@@ -36,9 +37,11 @@ _EMBEDDED_PROPERTIES = {
 
 
 class Dialect:
-    """Standard SQL. Subclasses hold what a database does differently."""
+    """Standard SQL with a case-sensitive collation. Subclasses hold what others do differently."""
 
     write_options = {"batchsize": "5000"}
+    length_function = "CHAR_LENGTH"
+    longest_text: int | None = None
 
     def quote(self, column: str) -> str:
         return '"' + column.replace('"', '""') + '"'
@@ -53,8 +56,19 @@ class Dialect:
         """How to select a column of the staging table, which goes by the alias ``s``."""
         return f"s.{self.quote(column.name)}"
 
-    def skip_and_take_one(self, rows: int) -> str:
-        return f"OFFSET {rows} ROWS FETCH FIRST 1 ROW ONLY"
+    def numbered_keys(self, table: str, key: str) -> str:
+        """A query for each value ``k`` of a column with its place ``n`` in their order."""
+        return f"SELECT {key} AS k, ROW_NUMBER() OVER (ORDER BY {key}) AS n FROM {table}"
+
+    def differs(self, column: StructField) -> str:
+        """Whether the staged value is not the one stored in ``t``."""
+        old, new = f"t.{self.quote(column.name)}", self.staged_value(column)
+        tests = [f"{old} <> {new}"]
+        tests += [f"({a} IS NULL AND {b} IS NOT NULL)" for a, b in ((old, new), (new, old))]
+        if isinstance(column.dataType, StringType):
+            # A comparison alone would overlook trailing spaces.
+            tests.append(f"{self.length_function}({old}) <> {self.length_function}({new})")
+        return " OR ".join(tests)
 
     def insert(
         self, table: str, staging: str, columns: Sequence[StructField], distinct: bool = False
@@ -75,9 +89,10 @@ class Dialect:
 
         matching = " AND ".join(f"t.{pair}" for pair in pairs(in_key=True))
         assignments = ", ".join(pairs(in_key=False))
+        changed = " OR ".join(self.differs(column) for column in columns if column.name not in key)
         update = (
             f"MERGE INTO {table} t USING {staging} s ON {matching} "
-            f"WHEN MATCHED THEN UPDATE SET {assignments}"
+            f"WHEN MATCHED AND ({changed}) THEN UPDATE SET {assignments}"
         )
         # The MERGE could insert too, but Derby then tests only the last new row against a CHECK.
         insert = (
@@ -91,6 +106,12 @@ class DerbyDialect(Dialect):
     """Derby counts UTF-16 units rather than characters, and Spark stages its text as CLOB."""
 
     WIDEST_TEXT = 32672
+    length_function = "LENGTH"
+    longest_text = WIDEST_TEXT // 2
+
+    def numbered_keys(self, table: str, key: str) -> str:
+        ordered = f"SELECT {key} AS k FROM {table} ORDER BY {key}"
+        return f"SELECT k, ROW_NUMBER() OVER () AS n FROM ({ordered}) ordered"
 
     def text_type(self, code_points: int) -> str:
         return f"VARCHAR({min(2 * code_points, self.WIDEST_TEXT)})"
@@ -109,9 +130,6 @@ class MySqlDialect(Dialect):
     def quote(self, column: str) -> str:
         return "`" + column.replace("`", "``") + "`"
 
-    def skip_and_take_one(self, rows: int) -> str:
-        return f"LIMIT 1 OFFSET {rows}"
-
     def upsert(
         self, table: str, staging: str, columns: Sequence[StructField], key: Sequence[str]
     ) -> list[str]:
@@ -161,23 +179,27 @@ class Database:
         with self._connection() as connection:
             return self._jdbc.JdbcUtils.tableExists(connection, self._jvm_options(table))
 
-    def execute(self, *statements: str) -> None:
-        """Run statements as one transaction."""
+    def execute(self, *statements: str) -> int:
+        """Run statements as one transaction. Returns the rows that the database says they wrote."""
         with self._connection() as connection:
             connection.setAutoCommit(False)
             try:
-                for statement in statements:
-                    connection.createStatement().execute(statement)
+                counts = [connection.createStatement().executeUpdate(each) for each in statements]
                 connection.commit()
+                return sum(counts)
             except BaseException:
                 connection.rollback()
                 raise
 
     def first_integer(self, query: str) -> int | None:
         """The first value of a query's first row; ``None`` if there is no row."""
+        return next(iter(self.integers(query)), None)
+
+    def integers(self, query: str) -> list[int]:
+        """The first value of each row of a query with few rows."""
         with self._connection() as connection:
             result = connection.createStatement().executeQuery(query)
-            return result.getLong(1) if result.next() else None
+            return [result.getLong(1) for _ in iter(result.next, False)]
 
     @property
     def _jdbc(self):
@@ -212,6 +234,11 @@ class JdbcStore(Store):
     def __post_init__(self):
         if not _TABLE_NAME.fullmatch(self.table):
             raise SetupError(f"{self.table!r} is not a plain table name")
+        if self.spec.max_text_length is None:
+            self.spec = replace(self.spec, max_text_length=DEFAULT_TEXT_LENGTH)
+        longest = self.database.dialect.longest_text
+        if longest and self.spec.max_text_length > longest:
+            raise SetupError(f"this database takes texts of at most {longest} characters")
 
     def __str__(self) -> str:
         return f"database table {self.table}"
@@ -225,42 +252,36 @@ class JdbcStore(Store):
         spelling = {name.lower(): name for name in self.spec.columns}
         return rows.toDF(*(spelling.get(name.lower(), name) for name in rows.columns))
 
-    def upsert(self, batch: DataFrame) -> int:
+    def apply(self, batch: DataFrame) -> Applied:
+        """Stored rows that the batch would not change are not written."""
         database, dialect = self.database, self.database.dialect
         is_new = not database.has_table(self.table)
         self.create_if_missing()
-        stored = self._stored_columns()
+        stored = self._stored_columns(batch.columns)
         columns, key = list(stored.values()), [stored[name].name for name in self.spec.key]
         rows = batch.select(*(F.col(n).cast(c.dataType).alias(c.name) for n, c in stored.items()))
         with self._scratch_table() as staging, self._scratch_table() as distinct:
-            self._stage(rows, staging)
-            source = staging
-            if self._has_repeated_keys(staging, columns, key):
+            source, rows_sent = staging, self._stage(rows, key, staging)
+            if database.first_integer(f"SELECT COUNT(*) FROM {staging}") != rows_sent:
                 # A task that is lost just after its commit runs again and stages its rows twice.
                 self._create(distinct, columns, key)
                 database.execute(dialect.insert(distinct, staging, columns, distinct=True))
                 source = distinct
-            rows_sent = database.first_integer(f"SELECT COUNT(*) FROM {source}")
             if is_new:
-                database.execute(dialect.insert(self.table, source, columns))
+                statements = [dialect.insert(self.table, source, columns)]
             else:
-                database.execute(*dialect.upsert(self.table, source, columns, key))
-        return rows_sent
+                statements = dialect.upsert(self.table, source, columns, key)
+            return Applied(rows_sent, database.execute(*statements))
 
-    def _stage(self, rows: DataFrame, staging: str) -> None:
+    def _stage(self, rows: DataFrame, key: Sequence[str], staging: str) -> int:
+        """Fill the staging table, and count its keys here so that the database need not."""
         database = self.database
         options = database.dialect.write_options | {"numPartitions": str(self.connections)}
+        tasks = min(self.connections, database.spark.sparkContext.defaultParallelism)
         # Without this shuffle, the few tasks that write would also have to compute the batch.
-        writer = rows.hint("rebalance").write
-        writer.jdbc(database.url, staging, properties=options | database.options)
-
-    def _has_repeated_keys(
-        self, staging: str, columns: Sequence[StructField], key: Sequence[str]
-    ) -> bool:
-        dialect = self.database.dialect
-        values = ", ".join(dialect.staged_value(column) for column in columns if column.name in key)
-        query = f"SELECT COUNT(*) FROM {staging} s GROUP BY {values} HAVING COUNT(*) > 1"
-        return self.database.first_integer(query) is not None
+        with cached(rows.repartition(tasks, *key).sortWithinPartitions(*key)) as dealt_out:
+            dealt_out.write.jdbc(database.url, staging, properties=options | database.options)
+            return dealt_out.select(*key).distinct().count()
 
     @contextmanager
     def _scratch_table(self) -> Iterator[str]:
@@ -276,7 +297,7 @@ class JdbcStore(Store):
         sql_types = {
             IntegerType(): "INTEGER",
             LongType(): "BIGINT",
-            StringType(): dialect.text_type(self.spec.max_text_length or UNLIMITED_TEXT_LENGTH),
+            StringType(): dialect.text_type(self.spec.max_text_length),
         }
         definitions = [
             f"{dialect.quote(column.name)} "
@@ -294,28 +315,26 @@ class JdbcStore(Store):
             database.url, self.table, predicates=predicates, properties=dict(database.options)
         )
 
-    def _stored_columns(self) -> dict[str, StructField]:
-        """The table's own spelling and type of each column that the spec names."""
+    def _stored_columns(self, names: Sequence[str]) -> dict[str, StructField]:
+        """The table's own spelling and type of each named column."""
         stored = {column.name.lower(): column for column in self._scan().schema}
-        if missing := [name for name in self.spec.columns if name.lower() not in stored]:
+        if missing := [name for name in names if name.lower() not in stored]:
             raise SchemaMismatch(f"{self} lacks the columns {missing}")
-        return {name: stored[name.lower()] for name in self.spec.columns}
+        return {name: stored[name.lower()] for name in names}
 
     def _key_ranges(self) -> list[str] | None:
-        """Cut the table into ranges of ``rows_per_read`` rows by stepping along its key index.
+        """Cut the table into ranges of ``rows_per_read`` rows by one pass over its key index.
 
         Spark's own ranges are equally wide, so one outlying id would put all rows into one task.
         """
         first_key = self.spec.key[0]
         if not isinstance(self.spec.schema[first_key].dataType, IntegralType):
             return None
-        key = self.database.dialect.quote(self._stored_columns()[first_key].name)
-        step = self.database.dialect.skip_and_take_one(self.rows_per_read - 1)
-        ranges, rest = [], "1 = 1"
-        while True:
-            query = f"SELECT {key} FROM {self.table} WHERE {rest} ORDER BY {key} {step}"
-            last = self.database.first_integer(query)
-            if last is None:
-                return [*ranges, rest]
-            ranges.append(f"{rest} AND {key} <= {last}")
-            rest = f"{key} > {last}"
+        dialect = self.database.dialect
+        key = dialect.quote(self._stored_columns([first_key])[first_key].name)
+        numbered = dialect.numbered_keys(self.table, key)
+        query = f"SELECT k FROM ({numbered}) numbered WHERE MOD(n, {self.rows_per_read}) = 0"
+        cuts = sorted(set(self.database.integers(query)))
+        lower = ["1 = 1", *(f"{key} > {cut}" for cut in cuts)]
+        upper = [*(f"{key} <= {cut}" for cut in cuts), "1 = 1"]
+        return [f"{above} AND {up_to}" for above, up_to in zip(lower, upper, strict=True)]

@@ -50,9 +50,14 @@ def describe(schema: StructType) -> str:
     return json.dumps({"fields": fields}, indent=2)
 
 
+def quoted_name(name: str) -> str:
+    """A name as an identifier of Spark SQL, whatever it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column_named(name: str) -> Column:
     """Select a column whose name may hold dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted_name(name))
 
 
 def require_same_columns(given: StructType, expected: StructType) -> None:

@@ -1,15 +1,24 @@
 """Serving stores: tables that hold one row per key and change by upserts."""
 
 from abc import ABC, abstractmethod
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.operators.limits import StoreSpec
-from loadbay.operators.upsert import latest_per_key, merge_rows
-from loadbay.sources.schemas import fitted
+from loadbay.operators.lookup import Lookup
+from loadbay.operators.upsert import in_stored_types, merge_few_rows, merge_rows
+from loadbay.sources.buckets import ROWS_PER_BUCKET, Buckets
 from loadbay.sources.tables import ParquetTable, Table
-from loadbay.workspace import observed
+from loadbay.workspace import observed, scratch_tables
+
+
+class Applied(NamedTuple):
+    """How many rows a batch had, and how many the store wrote to take them."""
+
+    rows_sent: int
+    rows_written: int
 
 
 class Store(ABC):
@@ -26,19 +35,30 @@ class Store(ABC):
         """The stored rows, including columns that no sync sends."""
 
     @abstractmethod
-    def upsert(self, batch: DataFrame) -> int:
+    def apply(self, batch: DataFrame) -> Applied:
         """Insert or overwrite rows that the spec accepts, one per key: all of them or none.
 
-        Creates the store if it is missing. Returns the number of rows sent.
+        Columns that the batch lacks stay, and are null for new keys. A missing store is created.
+        The store is current when this returns.
         """
 
+    def upsert(self, batch: DataFrame) -> int:
+        """``apply`` a batch and return the number of rows sent."""
+        return self.apply(batch).rows_sent
+
 
 class TableStore(Store):
-    """A store kept in a warehouse table. An upsert is one join and one replacement of the table."""
+    """A store kept in a warehouse table.
+
+    A table in a folder is laid out in key buckets, and a batch rewrites only those that it
+    touches. A table that another system keeps can only be replaced whole, so a database is the
+    better choice there for small batches.
+    """
 
-    def __init__(self, table: Table, spec: StoreSpec):
+    def __init__(self, table: Table, spec: StoreSpec, rows_per_bucket: int = ROWS_PER_BUCKET):
         self.table = table
         self.spec = spec
+        self.rows_per_bucket = rows_per_bucket
 
     def __str__(self) -> str:
         return str(self.table)
@@ -49,62 +69,26 @@ class TableStore(Store):
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def upsert(self, batch: DataFrame) -> int:
-        if not self.table.exists():
-            return self.table.replace(fitted(batch, self.spec.schema))
-        merged, seen = observed(
-            merge_rows(self.table.read(), batch, self.spec.key),
-            rows_sent=F.count_if(F.col("change_kind") != "untouched"),
-        )
-        self.table.replace(merged.drop("change_kind"))
-        return seen.get["rows_sent"]
-
-
-class BufferedStore(Store):
-    """A store in front of another, for many small batches such as those of a stream.
-
-    Rewriting a large table for each small batch costs far more than the batch. Here batches are
-    appended to the table ``pending``, and ``read`` lays them over the stored rows. They are passed
-    on once they amount to a set share of the store, so each row sent pays a bounded price.
-    """
-
-    def __init__(
-        self, store: Store, pending: ParquetTable, max_batches: int = 16, max_share: float = 0.2
-    ):
-        self.store = store
-        self.spec = store.spec
-        self.pending = pending
-        self.max_batches = max_batches
-        self.max_share = max_share
-
-    def __str__(self) -> str:
-        return str(self.store)
-
-    def create_if_missing(self) -> None:
-        self.store.create_if_missing()
-
-    def read(self) -> DataFrame:
-        if not self.pending.parts():
-            return self.store.read()
-        waiting = self._latest_pending().drop("batch_no")
-        return merge_rows(self.store.read(), waiting, self.spec.key).drop("change_kind")
-
-    def upsert(self, batch: DataFrame) -> int:
-        self.store.create_if_missing()
-        batch_no = F.lit(self.pending.version()).cast("long")
-        rows_sent = self.pending.append(batch.withColumn("batch_no", batch_no))
-        if len(self.pending.parts()) >= self.max_batches:
-            waiting = self.pending.replace(self._latest_pending())
-            if waiting >= self.max_share * self.store.read().count():
-                self.flush()
-        return rows_sent
-
-    def flush(self) -> None:
-        """Pass all pending rows on. If this is interrupted, sending them again is harmless."""
-        if self.pending.parts():
-            latest = self._latest_pending()
-            self.store.upsert(latest.drop("batch_no"))
-            self.pending.clear(latest.schema)
-
-    def _latest_pending(self) -> DataFrame:
-        return latest_per_key(self.pending.read(), self.spec.key, ["batch_no"], self.spec.values)
+    def apply(self, batch: DataFrame) -> Applied:
+        table, key = self.table, self.spec.key
+        self.create_if_missing()
+        with scratch_tables(batch.sparkSession) as keep:
+            sent = Lookup(in_stored_types(batch, table.schema()), *key, keep=keep)
+            if not sent.row_count:
+                return Applied(0, 0)
+            if isinstance(table, ParquetTable):
+                return Applied(sent.row_count, self._rewrite_buckets(table, sent))
+            merged = merge_rows(table.read(), sent.rows, key).drop("change_kind")
+            return Applied(sent.row_count, table.replace(merged))
+
+    def _rewrite_buckets(self, table: ParquetTable, sent: Lookup) -> int:
+        size = self.rows_per_bucket
+        buckets = Buckets.touched_by(sent.rows, sent.row_count, table, sent.key, size)
+        if buckets.are_laid_out and sent.is_broadcast:
+            merged = merge_few_rows(buckets.read(), sent)
+        else:
+            merged = merge_rows(buckets.read(), sent.rows, sent.key, tasks=buckets.count)
+        merged, seen = observed(merged.drop("change_kind"), rows=F.count("*"))
+        buckets.replace(merged)
+        table.clean_up()
+        return seen.get["rows"]

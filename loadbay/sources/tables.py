@@ -7,11 +7,13 @@ lists the subfolders now in force.
 """
 
 import json
+import time
 import uuid
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import asdict, dataclass, field
+from datetime import timedelta
 from functools import reduce
 from urllib.parse import unquote
 
@@ -27,6 +29,9 @@ from loadbay.workspace import observed, write_parquet
 Audit = Callable[[], None]
 """Runs when the new rows are written but not yet visible, and raises to call the change off."""
 
+RETENTION = timedelta(hours=1)
+"""How long superseded files are kept by default, for readers that are still at work on them."""
+
 
 class Table(ABC):
     """What the loads and copies need from a source or a destination."""
@@ -53,6 +58,12 @@ class Table(ABC):
     def append(self, rows: DataFrame, *, audit: Audit | None = None) -> int:
         """Add rows by column name, creating the table if missing. Returns the rows written."""
 
+    def schema(self) -> StructType:
+        return self.read().schema
+
+    def clean_up(self, retention: timedelta = RETENTION) -> None:
+        """Free the space of superseded rows, where that is not up to another system."""
+
     def clear(self, schema: StructType) -> None:
         """Create the table, or replace it, with the given schema and no rows."""
         self.replace(no_rows(self.spark, schema))
@@ -76,10 +87,13 @@ def write_counted(rows: DataFrame, folder: Location, audit: Audit | None = None)
 class _Part:
     folder: str
     schema_json: str
+    rows: int | None = None
 
 
 @dataclass(frozen=True)
-class _Version:
+class Version:
+    """The schema and the parts that a table has after ``number`` changes."""
+
     number: int = 0
     schema: StructType | None = None
     parts: dict[str, _Part] = field(default_factory=dict)
@@ -89,9 +103,9 @@ class ParquetTable(Table):
     """A table in a folder, made of named parts that are plain Parquet folders.
 
     Writing a part under a name that is in use replaces that part, so a job that names parts after
-    its batches can be repeated without doubling rows. Published files are never changed or
-    deleted, so a DataFrame keeps showing the version that it was read from. Allow one writer at
-    a time; a second one fails with ``WriteConflict`` when it comes to publish.
+    its batches can be repeated without doubling rows. Published files are never changed, so a
+    DataFrame keeps showing the version that it was read from until that is cleaned up. Allow one
+    writer at a time; a second one fails with ``WriteConflict`` when it comes to publish.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -100,6 +114,8 @@ class ParquetTable(Table):
         self.address = self.folder.uri
         self._data = self.folder / "data"
         self._versions = self.folder / "versions"
+        self._written: set[str] = set()
+        self._superseded_at: dict[str, float] = {}
         if set(self.folder.child_names()) - {self._data.name, self._versions.name}:
             raise SetupError(f"{self} holds other files; adopt them into a table to use them")
 
@@ -120,24 +136,29 @@ class ParquetTable(Table):
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The table's rows, or those of some parts. Older parts are widened as they are read."""
-        current = self._current()
-        if current.schema is None:
-            raise SetupError(f"there is no table at {self}")
-        folders_by_schema = defaultdict(list)
-        for name, part in current.parts.items():
-            if parts is None or name in parts:
-                folders_by_schema[part.schema_json].append(self._absolute(part.folder))
+        current = self._existing()
+        chosen = [part for name, part in current.parts.items() if parts is None or name in parts]
         scans = []
-        for schema_json, folders in folders_by_schema.items():
-            schema = StructType.fromJson(json.loads(schema_json))
+        for schema, folders in self._folders_by_schema(chosen):
             scan = self.spark.read.schema(schema).parquet(*folders)
             scans.append(scan if schema == current.schema else fitted(scan, current.schema))
         return reduce(DataFrame.union, scans) if scans else no_rows(self.spark, current.schema)
 
+    def schema(self) -> StructType:
+        return self._existing().schema
+
+    def row_count(self, parts: Collection[str] | None = None) -> int:
+        """The rows of the table or of some parts. Parts counted when written are not opened."""
+        in_force = self._existing().parts.items()
+        chosen = {name: part.rows for name, part in in_force if parts is None or name in parts}
+        uncounted = {name for name, rows in chosen.items() if rows is None}
+        known = sum(filter(None, chosen.values()))
+        return known + self.read(uncounted).count() if uncounted else known
+
     def adopt(self, parquet_path: str, schema: StructType) -> "ParquetTable":
         """Start the table from existing Parquet data, which is neither copied nor changed."""
         part = _Part(Location(self.spark, parquet_path).uri, schema.json())
-        self._publish(_Version(1, schema, {"adopted": part}))
+        self._publish(Version(1, schema, {"adopted": part}))
         return self
 
     def replace(
@@ -151,7 +172,7 @@ class ParquetTable(Table):
         """Replace the table. A ``staging`` folder must be on the table's own file system."""
         number = self.version() + 1
         written, count = self._write(rows, audit, staging)
-        self._publish(_Version(number, rows.schema, {part: written}))
+        self._publish(Version(number, rows.schema, {part: written}))
         return count
 
     def append(
@@ -171,7 +192,7 @@ class ParquetTable(Table):
             require_same_columns(rows.schema, schema)
         written, count = self._write(rows, audit)
         parts = current.parts | {part or uuid.uuid4().hex: written}
-        self._publish(_Version(current.number + 1, schema, parts))
+        self._publish(Version(current.number + 1, schema, parts))
         return count
 
     def replace_parts(
@@ -193,17 +214,37 @@ class ParquetTable(Table):
         for child in folder.child_names():
             if child.startswith("table_part="):
                 name = unquote(child.removeprefix("table_part="))
-                parts[name] = _Part(f"data/{folder.name}/{child}", _stored_form(rows.schema))
-        self._publish(_Version(current.number + 1, schema, parts))
+                parts[name] = self._new_part(f"data/{folder.name}/{child}", rows.schema)
+        self._publish(Version(current.number + 1, schema, parts))
 
     def clear(self, schema: StructType) -> None:
-        self._publish(_Version(self.version() + 1, schema))
+        self._publish(Version(self.version() + 1, schema))
+
+    def clean_up(self, retention: timedelta = RETENTION) -> None:
+        """Remove the parts that this object wrote and that were superseded ``retention`` ago.
+
+        Nothing that it did not write itself is removed: no adopted data, and no part from an
+        earlier run. ``superseded_folders`` lists those of the latter that can go.
+        """
+        in_use = {part.folder for part in self._current().parts.values()}
+        for folder, since in list(self._superseded_at.items()):
+            if folder not in in_use and time.monotonic() - since >= retention.total_seconds():
+                (self.folder / folder).remove()
+                self._written.remove(folder)
+                del self._superseded_at[folder]
 
     def superseded_folders(self) -> list[str]:
         """The data folders that the table no longer uses, for a retention policy to expire."""
-        own = (part.folder.split("/") for part in self._current().parts.values())
-        in_use = {path[1] for path in own if path[0] == "data"}
-        return [f"{self._data}/{name}" for name in self._data.child_names() if name not in in_use]
+        in_use = {part.folder for part in self._current().parts.values()}
+        in_parts = {folder.rpartition("/")[0] for folder in in_use}
+        folders = []
+        for whole in (f"data/{name}" for name in self._data.child_names()):
+            if whole in in_parts:
+                names = (self.folder / whole).child_names()
+                folders += [f"{whole}/{name}" for name in names if name.startswith("table_part=")]
+            else:
+                folders.append(whole)
+        return [self._absolute(folder) for folder in folders if folder not in in_use]
 
     def _write(
         self, rows: DataFrame, audit: Audit | None, staging: str | None = None
@@ -212,7 +253,17 @@ class ParquetTable(Table):
             count = write_counted(rows, folder, audit)
             if staging:
                 folder.move_into(self._data)
-        return _Part(f"data/{folder.name}", _stored_form(rows.schema)), count
+        return self._new_part(f"data/{folder.name}", rows.schema, count), count
+
+    def _new_part(self, folder: str, schema: StructType, rows: int | None = None) -> _Part:
+        self._written.add(folder)
+        return _Part(folder, _stored_form(schema), rows)
+
+    def _folders_by_schema(self, parts: Iterable[_Part]) -> list[tuple[StructType, list[str]]]:
+        grouped = defaultdict(list)
+        for part in parts:
+            grouped[part.schema_json].append(self._absolute(part.folder))
+        return [(StructType.fromJson(json.loads(text)), own) for text, own in grouped.items()]
 
     def _absolute(self, folder: str) -> str:
         return f"{self.folder}/{folder}" if folder.startswith("data/") else folder
@@ -220,18 +271,26 @@ class ParquetTable(Table):
     def _version_file(self, number: int) -> Location:
         return self._versions / f"{number:012d}.json"
 
-    def _current(self) -> _Version:
+    def _existing(self) -> Version:
+        current = self._current()
+        if current.schema is None:
+            raise SetupError(f"there is no table at {self}")
+        return current
+
+    def _current(self) -> Version:
         number = self.version()
         if number == 0:
-            return _Version()
+            return Version()
         document = json.loads(self._version_file(number).read_text())
         parts = {name: _Part(**part) for name, part in document["parts"].items()}
-        return _Version(number, StructType.fromJson(json.loads(document["schema_json"])), parts)
+        return Version(number, StructType.fromJson(json.loads(document["schema_json"])), parts)
 
-    def _publish(self, version: _Version) -> None:
+    def _publish(self, version: Version) -> None:
         parts = {name: asdict(part) for name, part in version.parts.items()}
         document = {"schema_json": _stored_form(version.schema), "parts": parts}
         self._version_file(version.number).create_text(json.dumps(document))
+        for folder in self._written - {part.folder for part in version.parts.values()}:
+            self._superseded_at.setdefault(folder, time.monotonic())
 
 
 def _stored_form(schema: StructType) -> str:

@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from loadbay import employees
-from loadbay.operators.limits import shared_key
 from loadbay.operators.records import LINE_KEY, Layout, read_records
-from loadbay.operators.upsert import greatest_row
+from loadbay.operators.upsert import batch_for, joint_winners
 from loadbay.plans.replication import Target
 from loadbay.sources.tables import ParquetTable
 from loadbay.streaming.batches import Schedule
@@ -34,8 +33,7 @@ def upsert_latest(
     A second query appends the rows that a store refuses to its quarantine, and all rows to
     ``archive`` if one is given.
     """
-    specs = [target.store.spec for target in targets]
-    key = shared_key(specs)
+    latest = joint_winners(rows, [target.store.spec for target in targets], order)
     for target in targets:
         target.store.create_if_missing()
         target.quarantine.create_if_missing(target.store.spec.refused(rows).schema)
@@ -56,14 +54,8 @@ def upsert_latest(
         # Every action on the batch would load and update the state again.
         with cached(batch) if len(targets) > 1 else nullcontext(batch) as touched:
             for at, target in enumerate(targets):
-                won = touched.dropna(subset=[f"winner_{at}"]).select(*key, f"winner_{at}.*")
-                target.store.upsert(won.select(*target.store.spec.columns))
+                target.store.upsert(batch_for(touched, at, target.store.spec))
 
-    winners = [
-        greatest_row([*order, *spec.values], among=spec.refusal().isNull()).alias(f"winner_{at}")
-        for at, spec in enumerate(specs)
-    ]
-    latest = rows.dropna(subset=list(key)).groupBy(*key).agg(*winners)
     return [schedule.start("keep", rows, keep), schedule.start("send", latest, send, "update")]
 
 

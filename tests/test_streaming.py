@@ -15,7 +15,7 @@ from loadbay.queries import sql_parts as sql
 from loadbay.queries import streams
 from loadbay.queries.sandbox import Sandbox
 from loadbay.sources.dataset import Dataset
-from loadbay.sources.stores import BufferedStore
+from loadbay.sources.tables import ParquetTable
 from loadbay.streaming import loads, monitors, syncs
 from loadbay.streaming.batches import Schedule, await_all
 from tests.support import Stop, assert_matches_sql, assert_rows, sql_rows
@@ -32,7 +32,7 @@ def box(spark, odd_dir):
 def run_roughly(spark, odd_dir, tmp_path):
     """Streams a table piece by piece. The first batch crashes just after the given call."""
 
-    def run(table, start, crash_after):
+    def run(table, start, crash_after, check=lambda arrived: None):
         rows, folder = pq.read_table(f"{odd_dir}/{table}.parquet"), tmp_path / f"{table}.parquet"
         order = random.Random(3).sample(range(len(rows)), len(rows))
         folder.mkdir()
@@ -42,6 +42,7 @@ def run_roughly(spark, odd_dir, tmp_path):
                 pq.write_table(rows.take(order[piece::PIECES]), Path(folder, f"{piece}.parquet"))
             stream = Dataset(spark, tmp_path).stream(table, files_per_batch=1)
             await_all(start(stream, Schedule(str(tmp_path / "checkpoint"))))
+            check(f"read_parquet('{folder}/*.parquet')")
 
         call = getattr(*crash_after)
 
@@ -51,6 +52,7 @@ def run_roughly(spark, odd_dir, tmp_path):
 
         with mock.patch.object(*crash_after, crash), pytest.raises(StreamingQueryException):
             deliver(0)
+        deliver()
         deliver(1)
         deliver(2)
 
@@ -93,27 +95,36 @@ def test_repeats_are_recognised_after_a_restart(box, run_roughly):
 
 
 def test_a_late_row_does_not_overwrite_a_fresher_one(box, run_roughly):
-    store = BufferedStore(box.keyed_store(), box.new_table("pending"), max_batches=3)
+    store = box.keyed_store()
     target = box.target("keyed", store)
 
     def start(rows, schedule):
         return syncs.upsert_latest(rows, [target], schedule)
 
-    run_roughly("warehouse_employees", start, (store, "upsert"))
+    def is_current(arrived):
+        so_far = streams.FRESHEST_KEYED_STORE_SQL.replace("warehouse_employees", arrived)
+        assert_matches_sql(ParquetTable(box.spark, str(store)).read(), box.folder, so_far)
+
+    run_roughly("warehouse_employees", start, (store, "upsert"), is_current)
     assert_matches_sql(store.read(), box.folder, streams.FRESHEST_KEYED_STORE_SQL)
     without_id = f"SELECT *, 'id_null' AS reason FROM {sql.WAREHOUSE} WHERE id IS NULL"
     assert_matches_sql(target.quarantine.read(), box.folder, without_id)
 
 
-def test_a_stop_between_the_two_stores_is_caught_up(box, run_roughly):
+@pytest.mark.parametrize("second_store", [Sandbox.relational_store, Sandbox.database_store])
+def test_a_stop_between_the_two_stores_is_caught_up(box, run_roughly, second_store):
     warehouse = box.new_table("employees")
-    keyed, relational = box.keyed_store(), box.database_store()
+    keyed, relational = box.keyed_store(), second_store(box)
     targets = [box.target("keyed", keyed), box.target("relational", relational)]
 
     def start(lines, schedule):
         return syncs.replicate(lines, warehouse, targets, schedule)
 
-    run_roughly("roster_lines", start, (keyed, "upsert"))
+    def are_current(arrived):
+        so_far = streams.STORES_FROM_LINES_SQL.replace("roster_lines", arrived)
+        assert_matches_sql(served_rows(targets), box.folder, so_far)
+
+    run_roughly("roster_lines", start, (keyed, "upsert"), are_current)
     assert_matches_sql(served_rows(targets), box.folder, streams.STORES_FROM_LINES_SQL)
     assert_matches_sql(warehouse.read(), box.folder, f"FROM {sql.RECORDS}")
     refused = sql_rows(box.folder, f"FROM {sql.RECORDS} WHERE NOT {sql.RELATIONAL_ACCEPTS}")
