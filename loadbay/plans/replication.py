@@ -3,7 +3,7 @@
 Each task can be repeated without harm. A run stamps its rows with a load time of its own, by which
 a repeated append sees that they are there already; the insert fills only an empty copy; and a sync
 is idempotent. A run that was stopped at any point is therefore finished by starting it again under
-the same run id.
+the same run id. Runs share the copy, so it is checked, and refilled if need be, before a sync.
 """
 
 import json
@@ -12,22 +12,24 @@ import uuid
 import zlib
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
-from functools import partial, reduce
+from functools import cache, partial, reduce
 from time import sleep, time_ns
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadbay.errors import SetupError
 from loadbay.operators.transforms import LineTransform
 from loadbay.plans.copies import clone_empty
 from loadbay.plans.loads import LENIENT_EMPLOYEES, typed_records
-from loadbay.plans.syncs import sync
+from loadbay.plans.syncs import SharedSource
 from loadbay.sources.folders import Location
 from loadbay.sources.schemas import read_descriptor
 from loadbay.sources.stores import Store
 from loadbay.sources.tables import ParquetTable, Table
-from loadbay.sources.text import Paths, file_number, packing_small_files, read_lines
+from loadbay.sources.text import Paths, digits_of_name, file_path, packing_small_files, read_lines
+from loadbay.workspace import local_rows
 
 log = logging.getLogger(__name__)
 
@@ -45,7 +47,12 @@ class Target:
 
 @dataclass(frozen=True)
 class Replication:
-    """What a replication reads and writes. The number in a file's name becomes its ``load_id``."""
+    """What a replication reads and writes.
+
+    ``load_id`` gives a file's id from its path; of two files, the one with the greater id wins. A
+    run of several files is refused if one has no id, or if two share one and
+    ``files_share_loads`` does not say that this is meant.
+    """
 
     file_pattern: Paths
     schema_file: str
@@ -53,6 +60,8 @@ class Replication:
     copy: Table
     targets: Sequence[Target]
     transform: LineTransform = LENIENT_EMPLOYEES
+    load_id: Callable[[Column], Column] = digits_of_name
+    files_share_loads: bool = False
 
 
 class Journal:
@@ -86,13 +95,14 @@ def replicate(
     A task that still fails after its retries stops the run.
     """
     run_id = run_id or uuid.uuid4().hex
+    report = {}
+    source = cache(lambda: _checked_copy(job, report["copy"]["rows_written"]))
     tasks = {
         "append": partial(_append, job, journal, run_id),
         "clone": partial(_clone, job),
         "copy": partial(_copy, job),
-        **{f"sync_{target.name}": partial(_sync, job, target) for target in job.targets},
+        **{f"sync_{target.name}": partial(_sync, source, target) for target in job.targets},
     }
-    report = {}
     for name, task in tasks.items():
         figures = journal.figures_of(run_id, name)
         if figures is None:
@@ -133,13 +143,29 @@ def _append(job: Replication, journal: Journal, run_id: str) -> Figures:
         if written := warehouse.read().where(F.col("loaded_at") == loaded_at).count():
             return {"rows_written": written}
 
-    lines = read_lines(spark, job.file_pattern).withColumn("load_id", file_number())
+    lines = _with_load_ids(read_lines(spark, job.file_pattern), job)
     records, audit = typed_records(lines, read_descriptor(spark, job.schema_file), job.transform)
     times = {"loaded_at": loaded_at, "exported_at": F.lit(None).cast("timestamp")}
     with packing_small_files(spark):
         return {"rows_written": warehouse.append(records.withColumns(times), audit=audit)}
 
 
+def _with_load_ids(lines: DataFrame, job: Replication) -> DataFrame:
+    """The ids are checked on the scan's own listing, before a file is opened."""
+    files = [{"uri": uri} for uri in lines.inputFiles()]
+    if len(files) > 1:
+        path = file_path(F.col("uri"))
+        listing = local_rows(lines.sparkSession, files, "uri string")
+        paths, ids = listing.select(path, job.load_id(path).cast("long")).toArrow()
+        owners = {}
+        for name, load_id in zip(paths.to_pylist(), ids.to_pylist(), strict=True):
+            if load_id is None:
+                raise SetupError(f"{name} has no load id")
+            if owners.setdefault(load_id, name) != name and not job.files_share_loads:
+                raise SetupError(f"{name} and {owners[load_id]} share the load id {load_id}")
+    return lines.withColumn("load_id", F.coalesce(job.load_id(file_path()).cast("long"), F.lit(0)))
+
+
 def _next_load_micros(warehouse: Table, run_id: str) -> int:
     """Now, or just after the newest load if some clock ran ahead: new rows must win the upserts.
 
@@ -163,5 +189,16 @@ def _copy(job: Replication) -> Figures:
     return {"rows_written": job.copy.append(job.warehouse.read())}
 
 
-def _sync(job: Replication, target: Target) -> Figures:
-    return asdict(sync(job.copy.read(), target.store, target.quarantine))
+def _checked_copy(job: Replication, rows_copied: int) -> SharedSource:
+    """The copy, prepared for all stores. Another run may have emptied it in the meantime."""
+    specs = [target.store.spec for target in job.targets]
+    source = SharedSource(job.copy.read(), specs)
+    if source.rows_read >= rows_copied:
+        return source
+    log.warning("%s has %d of %d rows; refilling it", job.copy, source.rows_read, rows_copied)
+    job.copy.replace(job.warehouse.read())
+    return SharedSource(job.copy.read(), specs)
+
+
+def _sync(source: Callable[[], SharedSource], target: Target) -> Figures:
+    return asdict(source().sync(target.store, target.quarantine))

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,7 +10,6 @@ from pyspark.sql import functions as F
 from loadbay import employees
 from loadbay.operators.limits import StoreSpec
 from loadbay.plans.replication import Target
-from loadbay.session import runs_in_one_process
 from loadbay.sources.dataset import Dataset
 from loadbay.sources.jdbc import URL_SETTING, Database, JdbcStore
 from loadbay.sources.stores import Store, TableStore
@@ -19,6 +19,8 @@ from loadbay.workspace import scratch_path
 CUT_OFF = datetime(2024, 2, 15, tzinfo=UTC)
 """Where the queries that work in two runs, or undo recent loads, divide the data."""
 
+_session_database = cache(Database.embedded)
+
 
 def before_cut_off(column: str) -> Column:
     return F.col(column) < F.lit(CUT_OFF)
@@ -45,17 +47,14 @@ class Sandbox(Dataset):
     def target(self, name: str, store: Store) -> Target:
         return Target(name, store, self.new_table(f"refused_by_{name}"))
 
-    def has_database(self) -> bool:
-        return self._names_database() or runs_in_one_process(self.spark)
-
     def database_store(self) -> JdbcStore:
         """The relational store as a new table in a database.
 
-        That is the database at ``spark.loadbay.jdbc.url`` or, in local mode, an embedded one.
+        That is the database at ``spark.loadbay.jdbc.url`` or, in local mode, the session's own.
         The table is left there, since the query's result is read from it.
         """
-        connect = Database.from_settings if self._names_database() else Database.embedded
-        database = connect(self.spark)
+        is_named = self.spark.conf.get(URL_SETTING, None)
+        database = (Database.from_settings if is_named else _session_database)(self.spark)
         table = f"employees_{datetime.now(UTC):%Y%m%d_%H%M%S_%f}"
         # Limits bind incoming rows only, so the table must be wide enough for what it starts with.
         stored, spec = self.read("relational_store"), employees.RELATIONAL_STORE
@@ -64,6 +63,3 @@ class Sandbox(Dataset):
         roomy = StoreSpec(stored.schema, spec.key, max(longest or 0, spec.max_text_length))
         JdbcStore(database, table, roomy).upsert(stored)
         return JdbcStore(database, table, spec)
-
-    def _names_database(self) -> bool:
-        return bool(self.spark.conf.get(URL_SETTING, None))

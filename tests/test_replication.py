@@ -4,8 +4,10 @@ from dataclasses import replace
 from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from loadbay import employees
+from loadbay.errors import SetupError
 from loadbay.plans.replication import Journal, Replication, Target, replicate
 from loadbay.sources.external import CatalogTable
 from loadbay.sources.jdbc import JdbcStore
@@ -18,6 +20,7 @@ from tests.support import (
     assert_rows,
     frame,
     loaded,
+    plan_of,
     rows_of,
     stopping_at,
     write_files,
@@ -115,3 +118,40 @@ def test_a_failing_task_is_retried_once_and_a_restart_skips_finished_tasks(job,
     replicate(job, journal, "nightly")
     assert (job.warehouse.version(), job.copy.version()) == versions
     assert_replicated(job)
+
+
+def test_a_march_file_beats_a_february_file(job, journal, tmp_path):
+    files = {"staff_2024-02-29.csv": ["1,a,30,c,d,900"], "staff_2024-03-01.csv": ["1,a,30,c,d,200"]}
+    replicate(replace(job, file_pattern=write_files(tmp_path / "dated", files)), journal)
+    for target in job.targets:
+        assert_rows(target.store.read().where("id = 1").select("salary"), [(200,)])
+
+
+@pytest.mark.parametrize("other, fault", [("staff.csv", "no load id"), ("b_07.csv", "share")])
+def test_missing_and_clashing_load_ids_are_refused(job, journal, tmp_path, other, fault):
+    files = write_files(tmp_path / "unclear", dict.fromkeys(["a_7.csv", other], ["1,a,30,c,d,1"]))
+    with pytest.raises(SetupError, match=fault):
+        replicate(replace(job, file_pattern=files), journal, retries=0)
+    assert job.warehouse.read().count() == 1
+
+
+def test_a_resumed_run_refills_a_copy_that_another_run_has_emptied(job, journal):
+    with stopping_at(job.targets[0].store, "upsert"), pytest.raises(Stop):
+        replicate(job, journal, "first", retries=0)
+    with stopping_at(job.copy, "append"), pytest.raises(Stop):
+        replicate(job, journal, "second", retries=0)
+    replicate(job, journal, "first")
+    assert_replicated(job, runs=2)
+
+
+def test_the_copy_is_scanned_twice_and_aggregated_once_for_both_stores(job, journal):
+    write, plans = DataFrameWriter.parquet, []
+
+    def recording(writer, *args, **options):
+        if any(path.count(str(job.copy).removeprefix("file:")) for path in writer._df.inputFiles()):
+            plans.append(plan_of(writer._df))
+        write(writer, *args, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", recording):
+        replicate(job, journal)
+    assert sorted(plan.count("hashpartitioning") for plan in plans) == [0, 1]

@@ -2,6 +2,8 @@
 
 import random
 from dataclasses import replace
+from functools import partial
+from unittest import mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -12,15 +14,18 @@ from loadbay.errors import BadRecords, SetupError
 from loadbay.plans import syncs
 from loadbay.plans.syncs import SyncReport
 from loadbay.sources.jdbc import Database, JdbcStore, MySqlDialect
-from loadbay.sources.stores import BufferedStore, TableStore
+from loadbay.sources.stores import TableStore
 from tests.support import (
     WAREHOUSE,
     Stop,
     assert_rows,
+    at,
     failing,
     frame,
     largest_task_share,
     loaded,
+    plan_of,
+    rows_of,
     settings,
     stopping_at,
 )
@@ -35,12 +40,11 @@ BEYOND_LIMITS = {
 }
 
 
-@pytest.fixture(params=["table", "buffered", "database"])
+@pytest.fixture(params=["table", "tiny_buckets", "database"])
 def store(request, new_table):
     if request.param == "database":
         return JdbcStore(request.getfixturevalue("database"), "staff", SPEC)
-    table_store = TableStore(new_table(), SPEC)
-    return table_store if request.param == "table" else BufferedStore(table_store, new_table(), 3)
+    return TableStore(new_table(), SPEC, 1000 if request.param == "table" else 1)
 
 
 def send(spark, store, rows, quarantine=None):
@@ -100,6 +104,72 @@ def test_an_incremental_sync_sends_only_new_loads_that_win(spark, store, new_tab
     assert quarantine.read().count() == 1
 
 
+def test_a_patch_sends_checks_and_changes_only_its_own_columns(spark, store):
+    send(spark, store, [loaded(1, "kept"), loaded(2)])
+    rows = frame(spark, [loaded(1, "x" * 101, salary=None), loaded(3, salary=7)], WAREHOUSE)
+    for _ in range(2):
+        report = syncs.patch(rows, ["id"], ["salary"], store)
+        assert (report.rows_read, report.refused, report.rows_sent) == (2, 0, 2)
+        new = (3, None, None, None, None, 7)
+        assert_rows(store.read(), served([loaded(1, "kept", salary=None), loaded(2), new]))
+
+
+def test_one_row_rewrites_one_bucket_in_one_change_without_a_shuffle(spark, new_table):
+    store = TableStore(table := new_table(), SPEC, rows_per_bucket=50)
+    send(spark, store, [loaded(0)])
+    send(spark, store, map(loaded, range(1000)))
+    parts, version = table.parts(), table.version()
+    change = frame(spark, [loaded(7, "changed")], WAREHOUSE).select(*SPEC.columns)
+    with mock.patch.object(table, "replace_parts", wraps=table.replace_parts) as write:
+        assert store.apply(change).rows_written < 100
+    assert "hashpartitioning" not in plan_of(write.call_args.args[0])
+    assert table.version() == version + 1 and len(parts.items() - table.parts().items()) == 1
+    assert_rows(store.read(), served(loaded(n, "changed" if n == 7 else "a") for n in range(1000)))
+
+
+@pytest.mark.parametrize(
+    "job, expected",
+    [
+        (syncs.mirror, [loaded(1, "new"), loaded(2)]),
+        (partial(syncs.roll_back, cut_off=at(days=5)), [loaded(1, "old"), loaded(3)]),
+    ],
+    ids=["mirror", "roll_back"],
+)
+def test_jobs_that_delete_fail_whole_and_can_be_repeated(spark, new_table, job, expected):
+    store = TableStore(new_table(), SPEC)
+    send(spark, store, map(loaded, (1, 2, 3)))
+    before = rows_of(store.read())
+    rows = frame(spark, [loaded(1, "old"), loaded(1, "new", load=9), loaded(2, load=9)], WAREHOUSE)
+    with pytest.raises(PySparkException):
+        job(failing(rows), store)
+    with stopping_at(store.table, "_publish"), pytest.raises(Stop):
+        job(rows, store)
+    assert_rows(store.read(), before)
+    for _ in range(2):
+        job(rows, store)
+        assert_rows(store.read(), served(expected))
+
+
+def test_a_database_writes_only_the_rows_that_differ(spark, database):
+    store = JdbcStore(database, "staff", SPEC)
+
+    def written(*names):
+        rows = frame(spark, [loaded(id, name) for id, name in enumerate(names)], WAREHOUSE)
+        return store.apply(rows.select(*SPEC.columns)).rows_written
+
+    assert written("a", "a", "a", None, None) == 5
+    assert written("a", "a", "a", None, None) == 0
+    assert written("a ", "A", None, "", None) == 4
+
+
+def test_a_database_quarantines_text_beyond_its_default_width(spark, database, new_table):
+    store = JdbcStore(database, "staff", employees.KEYED_STORE)
+    rows = [loaded(1, "x" * 4000), loaded(2, "x" * 4001)]
+    assert send(spark, store, rows, new_table()) == SyncReport(2, 1, 1)
+    with pytest.raises(SetupError, match="at most"):
+        JdbcStore(database, "staff", replace(SPEC, max_text_length=40_000))
+
+
 def test_an_existing_database_table_keeps_its_own_columns_and_constraints(spark, database):
     database.execute(
         "CREATE TABLE staff (id INT PRIMARY KEY, name VARCHAR(100), age INT CHECK (age < 99), "
@@ -129,7 +199,10 @@ def test_a_database_table_is_read_in_even_ranges_despite_an_outlying_id(spark, d
     rows = [loaded(id) for id in (*range(-5, 34), 2**31 - 1)]
     send(spark, store, rows)
     assert_rows(store.read(), served(rows))
-    assert largest_task_share(store.read()) == 0.25
+    spy = mock.patch.object(Database, "integers", autospec=True, side_effect=Database.integers)
+    with spy as ask:
+        assert largest_task_share(store.read()) == 0.25
+    assert ask.call_count == 1
 
 
 def test_a_database_key_may_have_several_columns(spark, database):
