@@ -5,24 +5,21 @@ common each clue is in each column. A file's evidence is summed into one small m
 columns, and the order with the most evidence wins.
 """
 
-from itertools import permutations
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay import employees
-from loadbay.errors import SetupError
 from loadbay.functions.text import count_of
 from loadbay.operators.headers import is_naming_line
 from loadbay.operators.lookup import Lookup
 from loadbay.operators.records import LENIENT, Layout
 
-RAREST_SHARE = 1 / 20_000
-"""Rarer clues are not learnt, which bounds the model whatever the size of the warehouse."""
+VALUE_BUCKETS = 2**15
+"""Values are hashed into so many buckets, which bounds the model without leaving any value out."""
 
-MAX_WIDTH = 8
+_CELLS_PER_PORTION = 2**22
 
 
 def infer_roles(
@@ -33,8 +30,6 @@ def infer_roles(
     Only lines with the layout's number of fields count, and header lines never do. Files with
     fewer than ``min_lines`` such lines are left out.
     """
-    if layout.width > MAX_WIDTH:
-        raise SetupError(f"trying every order is practical for up to {MAX_WIDTH} columns")
     line = F.col("line_text")
     is_header = is_naming_line(line, layout, layout.names[:1])
     clues = (
@@ -64,14 +59,14 @@ def infer_roles(
 def _clues(text: Column) -> Column:
     """Hashes of the value and of its form: its length, its words and a number's last digit."""
     last_digit = F.when(text.between("0", ":"), text.endswith("0").cast("int")).otherwise(-1)
-    form = F.xxhash64(F.least(F.length(text), F.lit(30)), count_of(text, " "), last_digit)
-    return F.array(F.xxhash64(text), form)
+    length, spaces = (F.least(count, F.lit(30)) for count in (F.length(text), count_of(text, " ")))
+    return F.array(F.pmod(F.xxhash64(text), VALUE_BUCKETS), F.xxhash64(length, spaces, last_digit))
 
 
 def _learn(warehouse: DataFrame, layout: Layout) -> Lookup:
     """For each clue, how much likelier than an unknown one it is in each column, as a logarithm."""
-    rarest_count = warehouse.count() * RAREST_SHARE
-    weight = F.log1p(F.col("count") / max(rarest_count, 0.5))
+    # Smoothing by a bucket's mean count keeps values that merely collide from being evidence.
+    weight = F.log1p(F.col("count") / (warehouse.count() / VALUE_BUCKETS + 0.5))
     texts = warehouse.select(*(F.col(name).cast("string") for name in layout.names))
     weights = (
         texts.unpivot([], layout.names, "column", "text")
@@ -79,7 +74,6 @@ def _learn(warehouse: DataFrame, layout: Layout) -> Lookup:
         .select("column", F.explode(_clues(F.col("text"))).alias("clue"))
         .groupBy("column", "clue")
         .count()
-        .where(F.col("count") >= rarest_count)
         .groupBy("clue")
         .agg(*(F.max(F.when(F.col("column") == name, weight)).alias(name) for name in layout.names))
     )
@@ -87,12 +81,25 @@ def _learn(warehouse: DataFrame, layout: Layout) -> Lookup:
 
 
 def _best_order(matrix: Column, width: int) -> Column:
-    orders = np.array(list(permutations(range(width))), dtype=np.int32)
-    cells_of_order = orders + width * np.arange(width)
+    """Fields take their columns in turn, keeping only the best way to each set of used columns."""
 
     def choose(matrices: pa.Array) -> pa.Array:
-        flat = matrices.flatten().to_numpy().reshape(-1, width * width)
-        best = [orders[cells[cells_of_order].sum(axis=1).argmax()] for cells in flat]
-        return pa.array(best, pa.list_(pa.int32()))
-
-    return F.arrow_udf(choose, "array<int>")(matrix)
+        evidence = matrices.flatten().to_numpy().reshape(-1, width, width)
+        files = np.arange(len(evidence))
+        totals, last_column = {0: np.zeros(len(files))}, np.zeros((2**width, len(files)), np.int8)
+        for used in range(1, 2**width):
+            columns = np.flatnonzero(used >> np.arange(width) & 1)
+            ways = [totals[used ^ 1 << at] + evidence[:, len(columns) - 1, at] for at in columns]
+            totals[used], last_column[used] = np.max(ways, axis=0), columns[np.argmax(ways, axis=0)]
+        order, used = [], np.full(len(files), 2**width - 1)
+        for _ in range(width):
+            order.insert(0, last_column[used, files].astype(np.int32))
+            used ^= 1 << order[0]
+        return pa.array(list(np.transpose(order)), pa.list_(pa.int32()))
+
+    def in_portions(matrices: pa.Array) -> pa.Array:
+        step = max(_CELLS_PER_PORTION >> width, 1)
+        starts = range(0, len(matrices), step)
+        return pa.concat_arrays([choose(matrices.slice(start, step)) for start in starts])
+
+    return F.arrow_udf(in_portions, "array<int>")(matrix)

@@ -4,7 +4,8 @@ Four kinds of damage are mended, most of them with a piece of what the warehouse
 
 ``glued``
     The line ending is lost, so the next record or a note follows the salary. If that starts with
-    digits, the department's typical salary tells where the salary ends.
+    digits, the salaries that the id has had tell where the salary ends, or else the department's
+    typical salary does.
 ``undelimited``
     The commas became spaces or vanished. Digits mark the id, age and salary; known cities and
     departments tell where one ends and the other starts.
@@ -14,11 +15,12 @@ Four kinds of damage are mended, most of them with a piece of what the warehouse
 ``grouped``
     An unquoted thousands separator splits the salary into several fields.
 
-Every match is a join on equal keys with one row per key, so a placeholder id that thousands of
-people share costs no more than any other.
+Every match is a join on equal keys with one row per key. For a placeholder id that thousands of
+people share, the warehouse is first reduced to one row per name, and a name meets only the cut
+names that open like it.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadbay import employees
@@ -27,29 +29,34 @@ from loadbay.functions.integers import lenient_integer
 from loadbay.functions.rows import all_that_hold, evaluated_once
 from loadbay.operators.lookup import Lookup
 from loadbay.operators.records import LENIENT, LINE_KEY
-from loadbay.operators.upsert import greatest_row
+from loadbay.operators.upsert import greatest_row, latest_per_key
 from loadbay.workspace import materialize, side_by_side
 
+_NUMBER, _NUMBER_IF_ANY = r"\h*+[+-]?\d++\h*+", r"\h*+[+-]?\d*+\h*+"
+_FIVE_FIELDS = rf"\A{_NUMBER},[^,]*+,{_NUMBER_IF_ANY},[^,]*+,[^,]*+,\h*+"
 # Six fields whose salary runs on into five more fields, or into words.
-_GLUED = r"\A\d++,[^,]*+,\d++,[^,]*+,[^,]*+,[1-9]\d*+(?:(?:,[^,]*+){5}|[^,]*?\pL{2})"
+_GLUED = _FIVE_FIELDS + r"[1-9]\d*+(?:(?:,[^,]*+){5}|[^,]*?\pL{2})"
 # Id, name, age, city with department, and salary, without any delimiter between them.
 _UNDELIMITED = r"\A(\d++) ?(\pL[^\d,;|\t]*+)(\d{1,3}+) ?(\pL[^\d,;|\t]*+)(\d++)\z"
 # The first two to five fields of a record.
-_CUT = r'\A\d++,[^,"]*+(?:,\d*+(?:,[^,"]*+){0,2})?\z'
+_CUT = rf'\A{_NUMBER},[^,"]*+(?:,{_NUMBER_IF_ANY}(?:,[^,"]*+){{0,2}})?\z'
 # Five fields, then a number in groups of three digits.
-_GROUPED = r"\A\d++,[^,]*+,\d++,[^,]*+,[^,]*+,([1-9]\d{0,2}+(?:,\d{3})++)\z"
+_GROUPED = _FIVE_FIELDS + r"([1-9]\d{0,2}+(?:,\d{3})++)\z"
 _WORD_START = r"(?<= )|(?<=[^ \p{Lu}])(?=\p{Lu})"
 
-_MAX_SALARY_DIGITS = 12
+_DIGITS_IN_64_BITS = 19
+_OPENING_LETTERS = 4
 
 
 def repair_lines(lines: DataFrame, warehouse: DataFrame) -> DataFrame:
     """One row per proposed record: ``file_id``, ``line_no``, ``record_no``, ``damage``, its values.
 
-    ``borrowed_columns`` names the values that come from the warehouse instead of the line. A value
-    that neither can tell is null. Nothing is written back.
+    ``borrowed_columns`` names the values that come from the warehouse instead of the line, and a
+    salary that was shortened on its word. A value that neither can tell is null. Nothing is
+    written back.
     """
     line, damage = F.col("line_text"), F.col("damage")
+    lines = lines.withColumn("line_text", evaluated_once(LENIENT.trim(line)))
     diagnosis = (
         F.when(line.rlike(_GLUED), "glued")
         .when(line.rlike(_UNDELIMITED), "undelimited")
@@ -69,7 +76,7 @@ def repair_lines(lines: DataFrame, warehouse: DataFrame) -> DataFrame:
         ],
     )
     return (
-        _unglue(damaged.where(damage == "glued"), departments, overall)
+        _unglue(damaged.where(damage == "glued"), warehouse, departments, overall)
         .union(_redelimit(damaged.where(damage == "undelimited"), departments, cities))
         .union(_complete(damaged.where(damage == "cut"), warehouse))
         .union(_ungroup(damaged.where(damage == "grouped")))
@@ -99,48 +106,54 @@ def _lenient_values(fields: Column) -> dict[str, Column]:
     return dict(zip(LAYOUT.names, LAYOUT.values(fields, LENIENT), strict=True))
 
 
-def _unglue(lines: DataFrame, departments: Lookup, overall_salary: int | None) -> DataFrame:
+def _unglue(
+    lines: DataFrame, warehouse: DataFrame, departments: Lookup, overall_salary: int | None
+) -> DataFrame:
     """Each record shares a field with the next: its salary and that one's id."""
     step, fields, at = LAYOUT.width - 1, F.col("fields"), F.col("at")
     starts = F.sequence(F.lit(0), F.size(fields) - LAYOUT.width, F.lit(step))
-    records = (
-        lines.withColumn("fields", LAYOUT.split(F.col("line_text")))
+    records = materialize(
+        lines.withColumn("fields", F.transform(LAYOUT.split(F.col("line_text")), LENIENT.trim))
         .select("*", F.posexplode(starts).alias("record_index", "at"))
-        .where(F.get(fields, at).rlike(r"\A\d++\z"))
-        .select(
-            *LINE_KEY,
-            "damage",
-            "record_index",
-            F.slice(fields, at + 1, LAYOUT.width).alias("fields"),
-            F.get(fields, at - 1).alias("department"),
-        )
+        .where(_opens_record(at))
+        .withColumn("is_last", ~_opens_record(at + step))
+        .withColumn("fields", F.slice(fields, at + 1, LAYOUT.width))
+        .select(*LINE_KEY, "damage", "record_index", "is_last", "fields")
+    )
+    digits = F.regexp_extract(fields[5], r"\A\d*", 0)
+    lengths = F.sequence(F.lit(0), F.least(F.length(digits), F.lit(_DIGITS_IN_64_BITS)))
+    # Only the first record's id is known before a salary has been cut off it.
+    first_id = F.when(F.col("record_index") == 0, lenient_integer(fields[0]))
+    salary = lenient_integer(F.left(digits, "length"))
+    choices = records.withColumn("length", F.explode(lengths)).withColumns(
+        {"id": first_id, "department": fields[4], "salary": salary}
+    )
+    tried = Lookup(choices.select("id", "salary").dropna().distinct(), "id", "salary")
+    earned = tried.keep_matching(warehouse.select("id", "salary")).distinct()
+    known = Lookup(earned.withColumn("was_earned", F.lit(True)), "id", "salary")
+
+    typical = F.coalesce("typical_salary", F.lit(overall_salary))
+    nearness = -F.abs(F.log((F.col("salary") + 1.0) / typical))
+    merit = F.struct("was_earned", F.col("salary").isNotNull(), nearness, "length", "salary")
+    in_line = Window.partitionBy(*LINE_KEY).orderBy("record_index")
+    chosen = (
+        known.attach(departments.attach(choices))
+        .groupBy(*records.columns)
+        .agg(F.max(merit).alias("best"))
+        .withColumn("skipped", F.lag("best.length", 1, 0).over(in_line))
     )
-
-    def with_salary_digits(rows: DataFrame, name: str, shared_field: Column) -> DataFrame:
-        typical = F.coalesce("typical_salary", F.lit(overall_salary))
-        digits = _likely_salary(F.regexp_extract(shared_field, r"\A\d*", 0), typical)
-        return departments.attach(rows).select(*rows.columns, digits.alias(name))
-
-    records = with_salary_digits(records, "previous_salary", fields[0])
-    records = with_salary_digits(records.withColumn("department", fields[4]), "salary", fields[5])
-    skipped = F.when(F.col("record_index") > 0, F.length("previous_salary")).otherwise(0)
     values = _lenient_values(fields) | {
-        "id": lenient_integer(F.substr(fields[0], skipped + 1)),
-        "salary": lenient_integer(F.col("salary")),
+        "id": lenient_integer(F.substr(fields[0], F.col("skipped") + 1)),
+        "salary": F.col("best.salary"),
     }
-    return _proposals(records, values, record_no=F.col("record_index") + 1)
-
+    drops_digits = F.col("is_last") & (F.col("best.length") < F.length(digits))
+    borrowed = all_that_hold({"salary": drops_digits})
+    return _proposals(chosen, values, F.col("record_index") + 1, borrowed)
 
-def _likely_salary(digits: Column, typical: Column) -> Column:
-    """The leading digits whose number is nearest, by ratio, to the typical salary."""
 
-    def candidate(length: Column) -> Column:
-        head = F.left(digits, length)
-        distance = F.abs(F.log((lenient_integer(head) + 1) / typical))
-        return F.struct(distance, -length, head.alias("head"))
-
-    lengths = F.sequence(F.lit(1), F.lit(_MAX_SALARY_DIGITS))
-    return F.array_min(F.transform(lengths, candidate))["head"]
+def _opens_record(at: Column) -> Column:
+    has_all_fields = at + LAYOUT.width <= F.size("fields")
+    return has_all_fields & F.get("fields", at).rlike(rf"\A{_NUMBER}\z")
 
 
 def _redelimit(lines: DataFrame, departments: Lookup, cities: Lookup) -> DataFrame:
@@ -179,16 +192,8 @@ def _complete(lines: DataFrame, warehouse: DataFrame) -> DataFrame:
         .select(*LINE_KEY, "damage", "fields", "person.*")
     )
     sought = Lookup(stubs.select("id", "name_start").dropna().distinct(), "id", "name_start")
-    lengths = sought.rows.groupBy("id").agg(F.collect_set(F.length("name_start")).alias("lengths"))
-    candidates = (
-        Lookup(lengths, "id")
-        .attach(warehouse.select(*employees.COLUMNS, *employees.LOAD_ORDER), "inner")
-        .withColumn("name", LENIENT.trim(F.col("name")))
-        .withColumn("length", F.explode("lengths"))
-        .withColumn("name_start", F.left("name", "length"))
-        .drop("lengths", "length")
-    )
     latest = greatest_row([*employees.LOAD_ORDER, *employees.VALUES]).alias("known")
+    candidates = name_starts(warehouse, sought.rows)
     people = sought.keep_matching(candidates).groupBy("id", "name_start").agg(latest)
 
     values, is_borrowed = {"id": F.col("id")}, {}
@@ -201,6 +206,26 @@ def _complete(lines: DataFrame, warehouse: DataFrame) -> DataFrame:
     return _proposals(found, values, borrowed=all_that_hold(is_borrowed))
 
 
+def name_starts(warehouse: DataFrame, sought: DataFrame) -> DataFrame:
+    """The latest row of each id and name, once for each ``name_start`` of it that may be sought."""
+    ids = Lookup(sought.select("id").distinct(), "id")
+    rows = ids.keep_matching(warehouse.select(*employees.COLUMNS, *employees.LOAD_ORDER))
+    trimmed = rows.withColumn("name", LENIENT.trim(F.col("name")))
+    people = latest_per_key(trimmed, ["id", "name"], employees.LOAD_ORDER, employees.VALUES[1:])
+
+    # A cut name shorter than an opening is its own opening, so each name has a few to try.
+    opening = F.left("name_start", F.lit(_OPENING_LETTERS)).alias("opening")
+    sizes = F.collect_set(F.length("name_start")).alias("sizes")
+    lengths = sought.groupBy("id", opening).agg(sizes)
+    openings = F.array(*(F.left("name", F.lit(size)) for size in range(_OPENING_LETTERS + 1)))
+    return (
+        Lookup(lengths, "id", "opening")
+        .attach(people.withColumn("opening", F.explode(F.array_distinct(openings))), "inner")
+        .withColumn("name_start", F.explode(F.transform("sizes", lambda n: F.left("name", n))))
+        .drop("opening", "sizes")
+    )
+
+
 def _ungroup(lines: DataFrame) -> DataFrame:
     salary = lenient_integer(F.replace(F.regexp_extract("line_text", _GROUPED, 1), F.lit(",")))
     split = lines.withColumn("fields", LAYOUT.split(F.col("line_text")))

@@ -19,14 +19,17 @@ MAX_DESCRIPTORS = 10_000
 Descriptors = Mapping[int, StructType]
 
 
-def usable_descriptors(schema_files: DataFrame) -> dict[int, StructType]:
+def usable_descriptors(
+    schema_files: DataFrame, max_descriptors: int = MAX_DESCRIPTORS
+) -> dict[int, StructType]:
     """Parse a table of ``(schema_id, schema_json)``, leaving out descriptors that are unusable.
 
-    Descriptors define tables, so they are fetched like any other table metadata.
+    Descriptors define tables, so they are fetched like any other table metadata. More than
+    ``max_descriptors`` are refused, in case a table of data was passed by mistake.
     """
-    files = schema_files.select("schema_id", "schema_json").head(MAX_DESCRIPTORS + 1)
-    if len(files) > MAX_DESCRIPTORS:
-        raise SetupError(f"one load takes at most {MAX_DESCRIPTORS} descriptors; split it up")
+    files = schema_files.select("schema_id", "schema_json").head(max_descriptors + 1)
+    if len(files) > max_descriptors:
+        raise SetupError(f"there are over {max_descriptors} descriptors; raise max_descriptors")
     descriptors = {}
     for schema_id, text in sorted(files):
         try:

@@ -51,9 +51,18 @@ def recover_quoted(lines: DataFrame, layout: Layout) -> DataFrame:
 def rejoin_split(lines: DataFrame) -> DataFrame:
     """Put together the records whose quoted field runs over several lines.
 
+    ``closed`` is false for a record that runs to the end of its file. Each record is one value, so
+    where a huge file may leave a quote open, use ``split_record_pieces``.
+    """
+    return _joined(split_record_pieces(lines), "file_id", "record_no").drop("record_no")
+
+
+def split_record_pieces(lines: DataFrame) -> DataFrame:
+    """The records of ``rejoin_split``, numbered in their file, in pieces of one block of lines.
+
     A line with an odd number of quotes opens such a record and the file's next one closes it, so
-    a running count of odd lines tells each line where it belongs. ``closed`` is false for a record
-    that runs to the end of its file.
+    a running count of odd lines tells each line where it belongs. A record's pieces, joined by line
+    feeds in line order, are all of it. ``closed`` marks the piece that closes it.
     """
     marked = lines.withColumn("odd", count_of(F.col("line_text"), '"') % 2)
     counted = with_running_in_file(marked, "odd_so_far", F.col("odd").cast("long"), F.sum)
@@ -67,9 +76,8 @@ def rejoin_split(lines: DataFrame) -> DataFrame:
         F.col("line_text").alias("record_text"),
         (~is_open).alias("closed"),
     )
-    # Lines are joined inside their block, where they already are; only those pieces are shuffled.
-    pieces = _joined(inside, "file_id", "block", "record_no")
-    return _joined(pieces, "file_id", "record_no").drop("record_no")
+    # Lines are joined inside their block, where they already are.
+    return _joined(inside, "file_id", "block", "record_no").drop("block")
 
 
 def _joined(pieces: DataFrame, *group: str) -> DataFrame:

@@ -5,24 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from loadbay.functions.dates import HOUR, time_slot
+from loadbay.operators.running import with_ranges
 
 
 def collapse_to_versions(
-    sightings: DataFrame, key: Sequence[str], time: str, values: Sequence[str], slot: int = HOUR
+    sightings: DataFrame, key: Sequence[str], time: str, values: Sequence[str]
 ) -> DataFrame:
     """One row per stretch of equal values of a key, with ``valid_from`` and ``valid_to``.
 
     ``sightings`` holds one row per key and time. So that no task has to sort all rows of a hot
-    key, versions are first found inside time slots of ``slot`` seconds. Only the first and last
-    version of a slot can depend on other slots, and only those are then ordered per key.
+    key, versions are first found inside slots of about equally many rows, however close their
+    times are. Only the first and last version of a slot can depend on other slots, and only those
+    are then ordered per key.
     """
-    rows = sightings.select(
-        *key,
-        F.struct(*values).alias("state"),
-        F.col(time).alias("valid_from"),
-        time_slot(F.col(time), slot).alias("slot"),
-    )
+    rows = sightings.select(*key, F.struct(*values).alias("state"), F.col(time).alias("valid_from"))
+    rows = with_ranges(rows, *key, "valid_from").withColumnRenamed("range_no", "slot")
     in_slot = Window.partitionBy(*key, "slot").orderBy("valid_from")
     local = (
         rows.withColumn("starts", _differs_from_previous(in_slot))

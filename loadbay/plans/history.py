@@ -8,35 +8,36 @@ from loadbay import employees
 from loadbay.operators.lookup import Lookup
 from loadbay.operators.upsert import latest_per_key
 from loadbay.operators.versions import collapse_to_versions
-from loadbay.sources.tables import ParquetTable, Table
+from loadbay.sources.buckets import Buckets
+from loadbay.sources.tables import ParquetTable
+from loadbay.workspace import scratch_tables
 
 log = logging.getLogger(__name__)
 
 
-def merge_history(
-    batch: DataFrame, history: Table, sightings: ParquetTable, batch_name: str
-) -> DataFrame:
+def merge_history(batch: DataFrame, history: ParquetTable, sightings: ParquetTable) -> DataFrame:
     """Merge warehouse rows into a table of versions with ``valid_from`` and ``valid_to``.
 
     Versions follow ``exported_at``, so a late row may split one in two. Whether the old values
-    come back after it depends on the rows that merely confirmed them, so ``sightings`` keeps each
-    batch's rows, under the batch's name. Only the ids in the batch are worked out again.
-    Batches may come in any order, and merging one again changes nothing.
+    come back after it depends on the rows that merely confirmed them, so ``sightings`` keeps one
+    row per id and export. Both tables lie in id buckets. Only the batch's ids are worked out
+    again, and only their buckets are read and written. Batches may come in any order, and merging
+    one again changes nothing, so a merge that was stopped is simply repeated.
     """
-    usable = batch.dropna(subset=["id", "exported_at"])
-    sightings.append(usable.select(*employees.COLUMNS, *employees.EXPORT_ORDER), part=batch_name)
-    if history.exists():
-        ids = Lookup(sightings.read([batch_name]).select("id").distinct(), "id")
-        renewed = _versions(ids.keep_matching(sightings.read()))
-        versions = ids.drop_matching(history.read()).unionByName(renewed)
-    else:
-        versions = _versions(sightings.read())
-    count = history.replace(versions)
-    log.info("%s now holds %d versions", history, count)
-    return history.read()
-
-
-def _versions(sightings: DataFrame) -> DataFrame:
     order, values = employees.LOAD_ORDER, employees.VALUES
-    one_per_export = latest_per_key(sightings, ["id", "exported_at"], order, values)
-    return collapse_to_versions(one_per_export, ["id"], "exported_at", values)
+    usable = batch.dropna(subset=["id", "exported_at"]).select("id", "exported_at", *order, *values)
+    sightings.create_if_missing(usable.schema)
+    with scratch_tables(batch.sparkSession) as keep:
+        ids = Lookup(usable.select("id").distinct(), "id", keep=keep)
+        seen_in = Buckets.touched_by(ids.rows, ids.row_count, sightings, ids.key)
+        all_seen = ids.keep_matching(seen_in.read()).unionByName(usable)
+        seen = keep(latest_per_key(all_seen, ["id", "exported_at"], order, values))
+        versions = collapse_to_versions(seen, ["id"], "exported_at", values)
+
+        history.create_if_missing(versions.schema)
+        versions_in = Buckets.touched_by(ids.rows, ids.row_count, history, ids.key)
+        for buckets, renewed in (seen_in, seen), (versions_in, versions):
+            buckets.replace(ids.drop_matching(buckets.read()).unionByName(renewed), gather=True)
+            buckets.table.clean_up()
+    log.info("renewed the versions of %d ids in %s", ids.row_count, history)
+    return history.read()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from loadbay import employees
 from loadbay.learning.column_roles import infer_roles
-from loadbay.learning.repair import repair_lines
+from loadbay.learning.repair import name_starts, repair_lines
 from loadbay.learning.salaries import impute_salaries
 from loadbay.learning.triage import triage_dropped
 from loadbay.queries import learning
@@ -220,6 +220,28 @@ def test_a_cut_line_borrows_only_from_the_person_with_its_id_and_name(spark):
     )
 
 
+def test_repairs_take_padded_ids_empty_ages_and_a_person_s_own_salary(spark):
+    # The damaged lines are made up for the test.
+    cases = {
+        " +9 ,An": [(9, 1_250_000, "name,age,city,department,salary")],
+        "1,a,,c,d,1002,b,,c,d,100": [(1, 100, ""), (2, 100, "")],
+        "9,Ann,30,c,d,1250000 plus bonus": [(9, 1_250_000, "")],
+        f"8,Bo,30,c,d,{10**15}25 lines follow": [(8, 10**15, "salary")],
+    }
+    known = [loaded(9, "Ann", salary=1_250_000), loaded(8, salary=10**15), *map(loaded, range(5))]
+    lines = line_table(spark, {n: [text] for n, text in enumerate(cases)})
+    repaired = repair_lines(lines, frame(spark, known, WAREHOUSE))
+    expected = [(n, *record) for n, records in enumerate(cases.values()) for record in records]
+    assert_rows(repaired.select("file_id", "id", "salary", "borrowed_columns"), expected)
+
+
+def test_a_placeholder_id_does_not_multiply_the_warehouse(spark):
+    names = [f"{n:04d} of the agency staff" for n in range(100)]
+    warehouse = [loaded(0, name, load=load) for name in names for load in range(10)]
+    sought = frame(spark, [(0, names[n][: 4 + n]) for n in range(20)], "id long, name_start string")
+    assert name_starts(frame(spark, warehouse, WAREHOUSE), sought).count() == 20
+
+
 def test_repairs_name_each_proposed_record_once(spark, any_dir):
     keys = [row[:3] for row in rows_of(learning.repair_damaged_lines(spark, any_dir))]
     lines = set(sql_rows(any_dir, "SELECT file_id, line_no FROM roster_lines"))

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from loadbay.operators.clipping import sigma_clip
 from loadbay.operators.components import connected_components
 from loadbay.operators.lookup import Lookup
-from loadbay.operators.running import with_running
+from loadbay.operators.quoting import rejoin_split, split_record_pieces
+from loadbay.operators.running import with_ranges, with_running
 from loadbay.plans.history import merge_history
 from loadbay.queries.warehouse import clip_salary_outliers
 from tests.support import (
@@ -23,8 +24,10 @@ from tests.support import (
     at,
     frame,
     largest_task_share,
+    line_table,
     loaded,
     plan_of,
+    rows_of,
     settings,
     sql_rows,
 )
@@ -83,10 +86,37 @@ def test_history_is_the_same_for_batches_in_any_order_and_for_repeated_ones(spar
     ends = [*(row[-1] for row in starts[1:]), None]
     history, sightings = new_table(), new_table()
     for batch in (2, 0, 1, 0):
-        merge_history(frame(spark, rows[batch::3], WAREHOUSE), history, sightings, f"day{batch}")
+        merge_history(frame(spark, rows[batch::3], WAREHOUSE), history, sightings)
     assert_rows(history.read(), [(*r[:6], r[-1], end) for r, end in zip(starts, ends, strict=True)])
 
 
+def test_a_history_batch_rewrites_only_the_buckets_of_its_ids(spark, new_table):
+    tables = new_table(), new_table()
+    merge_history(frame(spark, [loaded(id, exported=at()) for id in range(99)], WAREHOUSE), *tables)
+    before = [table.parts().items() for table in tables]
+    merge_history(frame(spark, [loaded(5, "b", exported=at(days=1))], WAREHOUSE), *tables)
+    assert [len(old - table.parts().items()) for old, table in zip(before, tables)] == [1, 1]
+    assert tables[0].read().count() == 100
+
+
+def test_ranges_split_a_hot_key_whose_rows_fall_within_a_second(spark):
+    rows = [(7 if n % 2 else n, at(microseconds=n)) for n in range(4000)]
+    ranged = with_ranges(frame(spark, rows, "id bigint, time timestamp"), "id", "time")
+    assert max(Counter(rows_of(ranged.select("range_no"))).values()) < 0.2 * len(rows)
+
+
+def test_an_unclosed_quote_in_a_huge_file_comes_whole_in_small_pieces(spark):
+    # The damaged file is made up for the test. Its lines lie a thousand apart.
+    texts = ['1,"never closed', *map(str, range(1999))]
+    lines = line_table(spark, {1: texts}, step=1000)
+    with settings(spark, NO_MERGED_TASKS):
+        pieces = split_record_pieces(lines).select("first_line_no", "record_text")
+        assert largest_task_share(pieces) < 0.35
+    in_order = [text for _, text in sorted(rows_of(pieces))]
+    assert max(text.count("\n") for text in in_order) < 50
+    assert "\n".join(in_order) == "\n".join(texts) == rejoin_split(lines).first().record_text
+
+
 def test_components_are_found_across_tasks_in_chains_and_stars(spark):
     rng = random.Random(5)
     chain, star = rng.sample(range(1000), 120), list(range(2000, 2060))
