@@ -27,25 +27,25 @@ def load_with_quarantine(
 ) -> DataFrame:
     """Load the lines that pass the strict reading and keep all others, each with its reason.
 
-    The records are published only if both tables together account for every line.
+    Both tables are written first, and published only if together they account for every line.
     Returns the quarantine.
     """
     is_good = F.col("reason").isNull()
     counted, read = observed(lines, lines=F.count("*"))
-    rejected = judge_strictly(counted, layout).where(~is_good)
-    set_aside = quarantine.replace(rejected.select(*LINE_KEY, "reason", "line_text"))
-
+    bad = judge_strictly(counted, layout).where(~is_good).select(*LINE_KEY, "reason", "line_text")
     good = judge_strictly(lines, layout).where(is_good).select(*LINE_KEY, *layout.names)
+    bad, rejected = observed(bad, rows=F.count("*"))
     good, loaded = observed(good, rows=F.count("*"))
 
-    def audit() -> None:
-        if loaded.get["rows"] + set_aside != read.get["lines"]:
+    def check_balance() -> None:
+        if loaded.get["rows"] + rejected.get["rows"] != read.get["lines"]:
             raise UnbalancedLoad(
                 f"read {read.get['lines']} lines, but loaded {loaded.get['rows']} "
-                f"and set aside {set_aside}"
+                f"and set aside {rejected.get['rows']}"
             )
 
-    count = target.replace(good, audit=audit)
+    set_aside = quarantine.replace(bad, audit=lambda: target.replace(good, audit=check_balance))
+    count = loaded.get["rows"]
     log.info("loaded %d rows and set aside %d lines", count, set_aside)
     return quarantine.read()
 

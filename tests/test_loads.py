@@ -1,19 +1,22 @@
 """Loads of real files and of line tables. All damaged input here is made up for the tests."""
 
 import logging
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadbay import employees
-from loadbay.errors import BadRecords
+from loadbay.errors import BadRecords, UnbalancedLoad
+from loadbay.operators.records import judge_strictly
 from loadbay.operators.transforms import json_transform, map_lines
 from loadbay.plans import line_loads, loads, uploads
 from loadbay.plans.redrive import redrive_quarantine
+from loadbay.queries.lines import any_dialect_to_json
 from loadbay.sources.line_tables import read_line_table
 from loadbay.sources.schemas import describe
-from loadbay.sources.text import file_number, read_lines, scan_matching
+from loadbay.sources.text import digits_of_name, file_path, read_csv, read_lines, scan_matching
 from tests.support import (
     HEADER,
     LISTING,
@@ -22,6 +25,7 @@ from tests.support import (
     at,
     frame,
     line_table,
+    plan_of,
     settings,
     stopping_at,
     write_files,
@@ -105,17 +109,52 @@ def test_an_error_in_user_code_affects_only_its_own_line(spark):
 
 
 def test_patterns_match_whole_relative_paths(spark, inbox):
-    wanted = ["a/x.csv", "b c/1+1%.csv", "a/[x].txt"]
+    wanted = ["a/x.csv", "b c/1+1%.csv", "a/[x].txt", "a/_x.csv", "a/.y.csv", "_f/z é.csv"]
+    wanted += ["a/_k=v.csv"]
     others = ["x.csv", "a/old/x.csv", "a/x.CSV", "a/x.csv.bak", "a/folder.csv/x", "a/x.txt"]
+    others += ["a/_x.txt"]
     root = write_files(inbox, {path: [path] for path in wanted + others})
     found = scan_matching(spark, root, ["*/*.csv", "a/[x].txt", "nowhere/*"])
     assert_rows(found, zip(wanted, wanted, strict=True))
 
 
-def test_a_file_is_numbered_by_the_last_digits_in_its_name(spark, inbox):
-    numbers = {"part3_upload17.csv": 17, "upload 5 copy.csv": 5, "no number.csv": 0, "é%12": 12}
+def test_a_file_is_numbered_by_all_digits_in_its_name(spark, inbox):
+    numbers = {"s_2024-03-01.csv": 20240301, "upload 5 copy.csv": 5, "none.csv": None, "é%12": 12}
     files = write_files(inbox, {name: [name] for name in numbers})
-    assert_rows(read_lines(spark, files).select("value", file_number()), numbers.items())
+    numbered = read_lines(spark, files).select("value", digits_of_name(file_path()))
+    assert_rows(numbered, numbers.items())
+
+
+def test_a_csv_line_of_any_width_gives_one_row(spark, inbox, new_table):
+    files = write_files(inbox, {"wide.csv": [HEADER, *[ANN_LINE] * 30, ANN_LINE + "," * 30_000]})
+    assert_rows(loads.load_csv(files, new_table()), [ANN] * 31)
+    assert_rows(read_csv(spark, files, employees.SCHEMA_32_BIT), [ANN] * 31)
+
+
+def test_the_csv_load_reads_the_digits_of_any_script(inbox, new_table):
+    files = write_files(inbox, {"a.csv": [HEADER, "\u0661" + ANN_LINE[1:]]})
+    assert_rows(loads.load_csv(files, new_table()), [ANN])
+
+
+def test_the_transform_for_any_dialect_splits_a_line_once(spark, inbox):
+    lines = read_lines(spark, write_files(inbox, {"a.csv": [ANN_LINE.replace(",", ";")]}))
+    records = json_transform(any_dialect_to_json)(lines, employees.SCHEMA)
+    assert plan_of(records).count("split(") <= 4
+    assert_rows(records, [ANN])
+
+
+def test_an_unbalanced_load_changes_neither_table(spark, new_table):
+    def losing_lines(lines, layout):
+        return judge_strictly(lines, layout).where("line_no > 1")
+
+    tables = new_table(spark.range(1)), new_table(spark.range(1))
+    with (
+        mock.patch.object(line_loads, "judge_strictly", losing_lines),
+        pytest.raises(UnbalancedLoad),
+    ):
+        line_loads.load_with_quarantine(line_table(spark, {1: [ANN_LINE, ANN_LINE, "?"]}), *tables)
+    for table in tables:
+        assert_rows(table.read(), [(0,)])
 
 
 def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, inbox):
