@@ -1,8 +1,9 @@
 """Load landed files into warehouse tables and replicate them to serving stores.
 
-A TABLE is a folder, catalog:NAME for a table of the Spark catalog, or
-connector:FORMAT?OPTION=VALUE&... for any Spark data source. The database is the one that the
-settings spark.loadbay.jdbc.url, spark.loadbay.jdbc.user and so on describe.
+A TABLE is a folder, view:NAME=FOLDER for a folder that plain SQL can query under a name,
+catalog:NAME for a table of the Spark catalog, or connector:FORMAT?OPTION=VALUE&... for any Spark
+data source. A STORE is a TABLE or database:NAME. The database is the one that the settings
+spark.loadbay.jdbc.url, spark.loadbay.jdbc.user and so on describe.
 """
 
 import argparse
@@ -14,23 +15,32 @@ from collections.abc import Callable, Sequence
 from importlib import import_module
 from urllib.parse import parse_qsl
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loadbay import employees, queries
-from loadbay.errors import LoadbayError
+from loadbay.errors import LoadbayError, SetupError
+from loadbay.operators.limits import StoreSpec
 from loadbay.operators.records import Layout
 from loadbay.operators.transforms import json_transform, lenient_transform
 from loadbay.plans import copies, line_loads, loads, replication, syncs
+from loadbay.plans.erasure import erase_ids
+from loadbay.plans.exports import export_csv
 from loadbay.plans.redrive import redrive_quarantine
 from loadbay.plans.replication import Journal, Replication, Target
+from loadbay.plans.staffing import snapshot_by_day
+from loadbay.plans.store_edits import import_edits
 from loadbay.session import build_session
 from loadbay.sources.dataset import FILES_PER_BATCH, TABLE_SCHEMAS
 from loadbay.sources.external import CatalogTable, ConnectorTable
 from loadbay.sources.jdbc import Database, JdbcStore
 from loadbay.sources.line_tables import read_line_table
+from loadbay.sources.published import PublishedTable
 from loadbay.sources.schemas import read_descriptor
-from loadbay.sources.stores import TableStore
+from loadbay.sources.stores import Store, TableStore
 from loadbay.sources.tables import ParquetTable, Table
+from loadbay.sources.text import digits_of_name
 from loadbay.streaming import syncs as streaming_syncs
 from loadbay.streaming.batches import Schedule, await_all
 
@@ -47,9 +57,20 @@ def open_table(spark: SparkSession, address: str) -> Table:
     if kind == "connector":
         source_format, _, options = rest.partition("?")
         return ConnectorTable(spark, source_format, dict(parse_qsl(options)))
+    if kind == "view":
+        name, _, folder = rest.partition("=")
+        return PublishedTable(spark, folder, name)
     return ParquetTable(spark, address)
 
 
+def open_store(spark: SparkSession, address: str, spec: StoreSpec) -> Store:
+    """The store that a command-line argument names."""
+    kind, _, name = address.partition(":")
+    if kind == "database":
+        return JdbcStore(Database.from_settings(spark), name, spec)
+    return TableStore(open_table(spark, address), spec)
+
+
 def named_queries() -> dict[str, Query]:
     """The functions of ``loadbay.queries`` that take ``(spark, data_dir)``, by name."""
     modules = pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")
@@ -139,14 +160,60 @@ def sync_database(spark: SparkSession, args: Namespace) -> None:
     syncs.sync_to_database(source, database, args.database_table, quarantine, order=args.order)
 
 
+def patch(spark: SparkSession, args: Namespace) -> None:
+    """Upsert some columns of each key's latest row into a store of any key, types and limits."""
+    rows = open_table(spark, args.source).read()
+    sent = rows.select(*dict.fromkeys([*args.key, *args.columns])).schema
+    schema = StructType.fromDDL(args.types) if args.types else sent
+    store = open_store(spark, args.store, StoreSpec(schema, tuple(args.key), args.max_text_length))
+    quarantine = open_table(spark, args.quarantine) if args.quarantine else None
+    syncs.patch(rows, args.key, args.columns, store, quarantine, args.order)
+
+
+def import_store_edits(spark: SparkSession, args: Namespace) -> None:
+    """Append the stores' hand edits to a warehouse table, and set conflicting ones aside."""
+    tables = open_table(spark, args.target), open_table(spark, args.quarantine)
+    import_edits(_stores(spark, args), *tables)
+
+
+def export(spark: SparkSession, args: Namespace) -> None:
+    """Unload a warehouse table to CSV files by load day, with a schema file and a manifest."""
+    export_csv(open_table(spark, args.source), args.columns, args.folder)
+
+
+def snapshot(spark: SparkSession, args: Namespace) -> None:
+    """Replace a table by each department's headcount, payroll and moves per load day."""
+    snapshot_by_day(open_table(spark, args.source).read(), open_table(spark, args.target))
+
+
+def erase(spark: SparkSession, args: Namespace) -> None:
+    """Remove the ids that a table lists from some table folders, and show what was erased."""
+    tables = {address: _folder_table(spark, address) for address in args.folders}
+    erase_ids(open_table(spark, args.source).read(), tables).show(len(tables), truncate=False)
+
+
+def unused(spark: SparkSession, args: Namespace) -> None:
+    """Print the data folders that some table folders no longer use, which may be deleted."""
+    for address in args.folders:
+        for folder in _folder_table(spark, address).superseded_folders():
+            print(folder)
+
+
 def replicate(spark: SparkSession, args: Namespace) -> None:
     """Append staff files to the warehouse, copy it and upsert the copy into the stores."""
+
+    def load_id(path: Column) -> Column:
+        if args.load_id:
+            path = F.replace(F.regexp_extract(path, args.load_id, 0), F.lit("/"))
+        return digits_of_name(path)
+
     job = Replication(
         file_pattern=args.files,
         schema_file=args.schema,
         warehouse=open_table(spark, args.warehouse or f"{args.home}/warehouse"),
         copy=open_table(spark, args.copy or f"{args.home}/copy"),
         targets=_targets(spark, args, args.home),
+        load_id=load_id,
     )
     journal = Journal(spark, f"{args.home}/journal")
     replication.replicate(job, journal, args.run_id, retry_delay_seconds=args.retry_delay)
@@ -182,14 +249,25 @@ def _layout(spark: SparkSession, args: Namespace) -> Layout:
     return Layout(schema, args.delimiter)
 
 
-def _targets(spark: SparkSession, args: Namespace, home: str) -> list[Target]:
-    stores = {"keyed": TableStore(open_table(spark, args.keyed_store), employees.KEYED_STORE)}
+def _folder_table(spark: SparkSession, address: str) -> ParquetTable:
+    table = open_table(spark, address)
+    if not isinstance(table, ParquetTable):
+        raise SetupError(f"{table} is not a table in a folder")
+    return table
+
+
+def _stores(spark: SparkSession, args: Namespace) -> dict[str, Store]:
+    stores = {"keyed": open_store(spark, args.keyed_store, employees.KEYED_STORE)}
     if args.database_table:
         database = Database.from_settings(spark)
         stores["relational"] = JdbcStore(database, args.database_table, employees.RELATIONAL_STORE)
+    return stores
+
+
+def _targets(spark: SparkSession, args: Namespace, home: str) -> list[Target]:
     return [
         Target(name, store, ParquetTable(spark, f"{home}/refused_by_{name}"))
-        for name, store in stores.items()
+        for name, store in _stores(spark, args).items()
     ]
 
 
@@ -206,7 +284,16 @@ _ARGUMENTS = {
     "columns": {"nargs": "+", "default": employees.COLUMNS, "help": "the columns to send"},
     "order": {"nargs": "*", "default": employees.LOAD_ORDER, "help": "what makes a row later"},
     "database_table": {"help": "the name of the relational store's table"},
-    "keyed_store": {"help": "the TABLE of the keyed store"},
+    "keyed_store": {"help": "the keyed STORE"},
+    "store": {"help": "the STORE to upsert into"},
+    "types": {"help": "the store's columns, such as 'id int, name string' (default: those sent)"},
+    "max_text_length": {"type": int, "help": "the longest text that the store takes"},
+    "folder": {"help": "the folder to export to"},
+    "folders": {"nargs": "+", "help": "table folders, in the order in which rows flow"},
+    "load_id": {
+        "metavar": "PATTERN",
+        "help": "matches the part of a path whose digits are its load id (default: the file name)",
+    },
     "home": {"help": "a folder for the warehouse tables, the quarantines and the progress"},
     "warehouse": {"help": "the TABLE to append to (default: a folder in home)"},
     "copy": {"help": "the TABLE to copy the warehouse to (default: a folder in home)"},
@@ -232,8 +319,15 @@ _COMMANDS = {
     refill: "source target",
     sync_table: "source target --key --columns --order --quarantine",
     sync_database: "source database_table --order --quarantine",
+    patch: "source store --key --columns --types --max-text-length --order --quarantine",
+    import_store_edits: "keyed_store target quarantine --database-table",
+    export: "source folder --columns",
+    snapshot: "source target",
+    erase: "source folders",
+    unused: "folders",
     replicate: (
-        "files schema home keyed_store --database-table --warehouse --copy --run-id --retry-delay"
+        "files schema home keyed_store --database-table --warehouse --copy --load-id --run-id "
+        "--retry-delay"
     ),
     replicate_stream: "line_table home keyed_store --database-table --interval",
     show: "source",

@@ -1,14 +1,24 @@
-"""Copy, rewrite and verify the dataset's warehouse tables."""
+"""Copy, rewrite, publish and verify the dataset's warehouse tables."""
+
+import uuid
+from contextlib import suppress
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loadbay import employees
 from loadbay.audits.warehouse import copy_differences
+from loadbay.errors import BadRecords
 from loadbay.plans import copies
+from loadbay.plans.erasure import erase_ids
+from loadbay.plans.exports import export_csv
 from loadbay.plans.history import merge_history
+from loadbay.plans.staffing import snapshot_by_day
 from loadbay.queries import sql_parts as sql
 from loadbay.queries.sandbox import CUT_OFF, Sandbox, before_cut_off
 from loadbay.sources.dataset import Dataset
+from loadbay.sources.published import PublishedTable
+from loadbay.workspace import materialize, scratch_path
 
 
 def copy_table_and_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,8 +121,8 @@ def merge_employee_history(spark: SparkSession, data_dir: str) -> DataFrame:
     box = Sandbox(spark, data_dir)
     rows = box.read("warehouse_employees")
     history, sightings = box.new_table("history"), box.new_table("sightings")
-    merge_history(rows.where(before_cut_off("loaded_at")), history, sightings, "earlier")
-    return merge_history(rows.where(~before_cut_off("loaded_at")), history, sightings, "later")
+    merge_history(rows.where(before_cut_off("loaded_at")), history, sightings)
+    return merge_history(rows.where(~before_cut_off("loaded_at")), history, sightings)
 
 
 _SIGHTINGS_SQL = sql.greatest_per(
@@ -129,3 +139,128 @@ FROM (
     SELECT *, json_array({sql.VALUES})::VARCHAR AS state FROM {_SIGHTINGS_SQL}
     QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY id ORDER BY exported_at)
 )"""
+
+
+def publish_table_for_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create a named table, append, fail to replace it, replace it; query it after each stage."""
+    data, name = Dataset(spark, data_dir), f"staff_{uuid.uuid4().hex}"
+    table = PublishedTable(spark, scratch_path(spark, "staff"), name)
+    rows, figures = data.read("warehouse_employees"), []
+
+    def take_figures() -> None:
+        by_department = f"""
+            SELECT :stage AS stage_no, department, count(*) AS row_count,
+                   coalesce(sum(CAST(salary AS DECIMAL(28, 0))), 0) AS salary_sum,
+                   :names AS column_names
+            FROM {name} GROUP BY department"""
+        names = ",".join(spark.sql(f"SELECT * FROM {name}").columns)
+        arguments = {"stage": len(figures) + 1, "names": names}
+        figures.append(materialize(spark.sql(by_department, arguments)))
+
+    def refuse() -> None:
+        raise BadRecords(1, "one that stands for a failed audit")
+
+    table.replace(data.read("warehouse_copy").select(*employees.COLUMNS))
+    try:
+        take_figures()
+        table.append(rows.select(*employees.COLUMNS))
+        take_figures()
+        with suppress(BadRecords):
+            table.replace(rows, audit=refuse)
+        take_figures()
+        table.replace(rows)
+        take_figures()
+    finally:
+        spark.sql(f"DROP VIEW {name}")
+    return reduce(DataFrame.union, figures)
+
+
+FIGURES_BY_STAGE_SQL = f"""
+SELECT stage_no, department, count(*) AS row_count,
+       coalesce(sum(salary), 0)::DECIMAL(38, 0) AS salary_sum,
+       replace(if(stage_no = 4, '{sql.WAREHOUSE_COLUMNS}', '{sql.COLUMNS}'), ' ', '')
+           AS column_names
+FROM (
+    SELECT unnest([1, 2, 3]) AS stage_no, department, salary FROM warehouse_copy
+    UNION ALL SELECT unnest([2, 3, 4]), department, salary FROM warehouse_employees
+)
+GROUP BY stage_no, department"""
+
+
+def export_table_to_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unload the warehouse's employees to CSV files by load day, and read the records back."""
+    source = Sandbox(spark, data_dir).table("warehouse_employees")
+    return export_csv(source, employees.COLUMNS, scratch_path(spark, "export"))
+
+
+def _csv_text_sql(name: str) -> str:
+    quoted = f"""'"' || replace({name}, '"', '""') || '"'"""
+    return rf"""if(regexp_matches({name}, '^$|[,"\r\n]'), {quoted}, {name})"""
+
+
+EXPORTED_RECORDS_SQL = f"""
+SELECT loaded_at::DATE AS load_day, concat(
+    id, ',', {_csv_text_sql("name")}, ',', age, ',', {_csv_text_sql("city")}, ',',
+    {_csv_text_sql("department")}, ',', salary) AS record_text
+FROM {sql.WAREHOUSE}"""
+
+
+def snapshot_staffing_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report each department's headcount, payroll, joiners and transfers as of every load day."""
+    box = Sandbox(spark, data_dir)
+    return snapshot_by_day(box.read("warehouse_employees"), box.new_table("staffing"))
+
+
+_STATES_SQL = sql.greatest_per(
+    "id, load_day",
+    f"loaded_at, load_id, {sql.VALUES}",
+    f"""{sql.WAREHOUSE}
+    JOIN (SELECT DISTINCT loaded_at::DATE AS load_day FROM {sql.WAREHOUSE} WHERE id IS NOT NULL)
+    ON loaded_at::DATE <= load_day""",
+    "id IS NOT NULL",
+)
+
+STAFFING_SQL = f"""
+WITH states AS (
+    SELECT load_day, department, salary, lag(department) OVER days AS before,
+           lag(id) OVER days IS NULL AS is_new,
+           NOT is_new AND before IS DISTINCT FROM department AS has_moved
+    FROM {_STATES_SQL} WINDOW days AS (PARTITION BY id ORDER BY load_day)
+)
+SELECT load_day, department, count(is_new) AS headcount,
+       coalesce(sum(salary), 0)::DECIMAL(38, 0) AS salary_sum, count(*) FILTER (is_new) AS joined,
+       count(*) FILTER (has_moved) AS moved_in, count(*) - count(is_new) AS moved_out
+FROM (
+    FROM states UNION ALL BY NAME SELECT load_day, before AS department FROM states WHERE has_moved
+)
+GROUP BY load_day, department"""
+
+
+def erase_listed_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the people without a badge from the lines, both warehouse tables and both stores."""
+    box = Sandbox(spark, data_dir)
+    tables = {
+        "lines": box.table("roster_lines"),
+        "warehouse": box.table("warehouse_employees"),
+        "copy": box.table("warehouse_copy"),
+        "keyed": box.table("keyed_store"),
+        "relational": box.table("relational_store"),
+    }
+    return erase_ids(box.read("keyed_store").where("badge IS NULL"), tables)
+
+
+ERASURE_TOTALS_SQL = f"""
+WITH held AS (
+    SELECT 'lines' AS place, {sql.lenient_integer("f[1]")} AS id
+    FROM (SELECT {sql.trimmed("[split_part(line_text, ',', 1)]")} AS f FROM roster_lines)
+    UNION ALL SELECT 'warehouse', id FROM warehouse_employees
+    UNION ALL SELECT 'copy', id FROM warehouse_copy
+    UNION ALL SELECT 'keyed', id FROM keyed_store
+    UNION ALL SELECT 'relational', id FROM relational_store
+)
+SELECT table_name, count(listed) AS erased_rows, count(DISTINCT listed) AS erased_ids,
+       count(place) - erased_rows AS kept_rows, count(DISTINCT id) - erased_ids AS kept_ids
+FROM unnest(['lines', 'warehouse', 'copy', 'keyed', 'relational']) tables(table_name)
+LEFT JOIN held ON place = table_name
+LEFT JOIN (SELECT id AS listed FROM keyed_store WHERE badge IS NULL) ON id = listed
+GROUP BY table_name"""

@@ -85,6 +85,31 @@ def test_batch_and_streaming_replication(spark, inbox, schema_file, database, tm
     assert JdbcStore(database, "staff", employees.RELATIONAL_STORE).read().count() == 3
 
 
+def test_the_upkeep_of_a_published_warehouse_and_a_keyed_database(
+    spark, schema_file, database, tmp_path, capsys
+):
+    days = {"2024-02-29/staff.csv": LINES, "2024-03-01/staff.csv": ["1,Ann,30,Oslo,Sales,50"]}
+    files = write_files(tmp_path / "days", days) + "/*"
+    warehouse, store = f"view:all_staff={tmp_path}/staff", "database:keyed"
+    with settings(spark, {URL_SETTING: database.url}):
+        options = "--warehouse", warehouse, "--load-id", "2024-..-.."
+        run("replicate", files, schema_file, tmp_path / "home", store, *options)
+        database.execute('UPDATE keyed SET "salary" = 7 WHERE "id" = 2')
+        run("import-store-edits", store, warehouse, tmp_path / "review")
+        narrow = "--columns", "salary", "--types", "id int, salary int"
+        run("patch", warehouse, "database:pay", *narrow)
+    assert database.first_integer('SELECT SUM("salary") FROM pay') == 57
+    run("export", warehouse, tmp_path / "export")
+    run("snapshot", warehouse, tmp_path / "report")
+
+    open_table(spark, f"{tmp_path}/leavers").replace(spark.range(1, 2))
+    run("erase", tmp_path / "leavers", warehouse)
+    assert_rows(spark.sql("SELECT id FROM all_staff"), [(2,), (2,)])
+    capsys.readouterr()
+    run("unused", warehouse)
+    assert len(capsys.readouterr().out.splitlines()) == 2
+
+
 def test_a_named_query_is_saved_and_shown(spark, staff_dir, tmp_path, capsys):
     run("query", "profile_columns", staff_dir, "--output", tmp_path / "profile")
     run("show", tmp_path / "profile")

@@ -1,16 +1,19 @@
 """Every kind of table changes whole or not at all."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from loadbay import employees
 from loadbay.errors import SchemaMismatch, SetupError, WriteConflict
 from loadbay.plans import copies
 from loadbay.sources.external import CatalogTable, ConnectorTable
+from loadbay.sources.published import PublishedTable
 from loadbay.sources.tables import ParquetTable
-from tests.support import WAREHOUSE, Stop, assert_rows, failing, frame, loaded
+from tests.support import WAREHOUSE, Stop, assert_rows, at, failing, frame, loaded, stopping_at
 
 PAIRS = "id bigint, name string"
 OLD = [(1, "a"), (1, "a"), (None, None)]
@@ -136,3 +139,49 @@ def test_backfill_rewrites_only_the_days_that_differ(spark, new_table):
     version = copy.version()
     copies.backfill_by_day(source, copy)
     assert copy.version() == version
+
+
+def test_plain_sql_sees_a_published_table_whole_through_failures(spark, tmp_path):
+    table = PublishedTable(spark, str(tmp_path / "staff, all"), "published_staff")
+    table.clear(frame(spark, [], PAIRS).schema)
+    assert_rows(spark.sql("FROM published_staff"), [])
+    for row in OLD:
+        table.append(frame(spark, [row], PAIRS))
+    with pytest.raises(PySparkException):
+        table.replace(failing(spark.range(5)))
+    with stopping_at(spark, "sql"), pytest.raises(Stop):
+        table.replace(spark.range(5))
+    assert_rows(spark.newSession().sql("FROM published_staff"), OLD)
+    assert_rows(table.read(), OLD)
+    table.append(frame(spark, [("x7", 4)], "id string, grade bigint"), widen=True)
+    assert_rows(spark.sql("FROM published_staff"), table.read().collect())
+
+
+def bytes_in(table):
+    return sum(file.stat().st_size for file in Path(str(table)[5:]).rglob("*.parquet"))
+
+
+def test_expiry_frees_the_space_of_what_this_run_wrote_and_nothing_else(spark, new_table, tmp_path):
+    rows = [loaded(n % 5, f"name {n}", load=n % 9) for n in range(5000)]
+    frame(spark, rows[:1], WAREHOUSE).write.parquet(f"{tmp_path}/given")
+    earlier_run = new_table().adopt(f"{tmp_path}/given", frame(spark, [], WAREHOUSE).schema)
+    earlier_run.append(frame(spark, rows[1:2], WAREHOUSE))
+    not_ours = earlier_run.read()
+    table = ParquetTable(spark, str(earlier_run))
+    table.append(frame(spark, rows[2:], WAREHOUSE))
+    whole, size = table.read(), bytes_in(table)
+
+    copies.expire_loads(table, at(days=20), [employees.KEYED_STORE])
+    assert_rows(whole, rows)
+    table.clean_up(timedelta(0))
+    assert bytes_in(table) < size / 2 and table.read().count() == 5
+    assert_rows(not_ours, rows[:2])
+    assert len(table.superseded_folders()) == 1
+
+
+def test_the_first_backfill_writes_each_day_once(spark, new_table):
+    rows = [loaded(1, load=1), loaded(2, load=2), loaded(3, load=3)]
+    copy = new_table(frame(spark, [rows[0], loaded(2, "stale", load=2)], WAREHOUSE))
+    copies.backfill_by_day(frame(spark, rows, WAREHOUSE), copy)
+    assert_rows(copy.read(), rows)
+    assert len(list(Path(str(copy)[5:]).glob("data/*/table_part=*"))) == 3
