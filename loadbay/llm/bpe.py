@@ -248,7 +248,7 @@ def _last_pair(token: bytes, ranks: Mapping[bytes, int]) -> tuple[int, int] | No
     """Rank files list no merges. But wherever a token arises, its bytes merge as they do alone."""
     parts = [bytes([byte]) for byte in token]
     while len(parts) > 2:
-        pair_ranks = [ranks.get(left + right, math.inf) for left, right in itertools.pairwise(parts)]
+        pair_ranks = [ranks.get(b"".join(pair), math.inf) for pair in itertools.pairwise(parts)]
         if min(pair_ranks) == math.inf:
             return None
         at = pair_ranks.index(min(pair_ranks))

@@ -180,7 +180,8 @@ def _tiles(members: DataFrame, tile_side: int, keep: Callable) -> DataFrame:
         return F.xxhash64("line_up", "rows", "columns", row, column)
 
     crossed = F.sequence(F.lit(0), F.when(on_right, F.col("rows")).otherwise(F.col("columns")) - 1)
-    return distinct.select("node", "component", "on_right", F.transform(crossed, tile).alias("tile"))
+    tiles = F.transform(crossed, tile).alias("tile")
+    return distinct.select("node", "component", "on_right", tiles)
 
 
 def _links_in_tiles(similar: Similar, batches: Batches) -> Batches:

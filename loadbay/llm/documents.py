@@ -45,7 +45,7 @@ def restored(rows: DataFrame, /, **results: Column) -> DataFrame:
 
 
 def with_text(rows: DataFrame, new_text: Column) -> DataFrame:
-    """The rows' own columns, with ``text`` and any ``n_chars`` renewed where there is a new text."""
+    """The rows' own columns, with ``text`` and any ``n_chars`` renewed unless the text is null."""
     changes = {"text": F.coalesce("new_text", "row.text")}
     if "n_chars" in own_columns(rows):
         length = F.length("new_text").try_cast(rows.schema["row"].dataType["n_chars"].dataType)

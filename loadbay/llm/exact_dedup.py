@@ -83,7 +83,7 @@ def fingerprints(
 
 
 def _chunks(texts: DataFrame, chunk_bytes: int) -> DataFrame:
-    """Replace ``text`` by a row for each ``chunk`` of its normal form, with the chunk's ``start``."""
+    """Replace ``text`` by a row for each ``chunk`` of its normal form, with its ``start``."""
     last = F.greatest(F.octet_length("text") - 1, F.lit(0))
     return (
         texts.withColumn("text", normalised(F.col("text")))

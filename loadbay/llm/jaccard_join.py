@@ -114,7 +114,7 @@ def _filter_and_verify(threshold: Fraction, orders: int, left: Sets, right: Sets
 
 
 def _size_and_probes(width: int, threshold: Fraction, text: bytes) -> tuple[list, list]:
-    """Probes are the shingles in a part of the hash range half again as large as a prefix's share."""
+    """Probes are the shingles in a share of the hash range 1.5 times that of a prefix."""
     shingles = shingle_set(word_hashes(text), width)
     bound = np.uint64(min(math.floor((1 - threshold) * 3 * 2**63), 2**64 - 1))
     return [len(shingles)], [shingles[shingles <= bound].view(np.int64)]

@@ -102,7 +102,8 @@ def _rounded(
     plan, left = Plan(), histogram.tolist()
     remainders, whole = np.modf(repeats)
     by_remainder = np.argsort(-remainders, kind="stable")[: np.count_nonzero(remainders)]
-    wishes = [(at, int(whole[at])) for at in np.flatnonzero(whole)] + [(at, 1) for at in by_remainder]
+    wishes = [(at, int(whole[at])) for at in np.flatnonzero(whole)]
+    wishes += [(at, 1) for at in by_remainder]
     for at, wish in wishes:
         pattern = tuple(filter(None, patterns[:, at].tolist()))
         granted = min(wish, *(left[length] // pattern.count(length) for length in pattern))

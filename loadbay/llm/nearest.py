@@ -66,7 +66,8 @@ def top_k(
         )
         by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         rank = F.row_number().over(by_score).alias("rank")
-        return materialize(best.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k))
+        ranked = best.select("query_id", rank, "vec_id", "score")
+        return materialize(ranked.where(F.col("rank") <= k))
 
 
 def route(

@@ -91,7 +91,8 @@ def preference_pairs(
 
     def sample(label: int) -> np.ndarray:
         ids = verdicts.where(F.col("quality") == label).select(F.col("doc_id").cast("long"))
-        return ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled).toArrow()[0].to_numpy()
+        chosen = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
+        return chosen.toArrow()[0].to_numpy()
 
     good, bad = sample(1), sample(0)
     count, random = min(pairs, len(good) * len(bad)), np.random.default_rng(0)
@@ -99,7 +100,9 @@ def preference_pairs(
     return verdicts.sparkSession.createDataFrame(pa.table(drawn), "winner bigint, loser bigint")
 
 
-def fit_to_preferences(docs: DataFrame, pairs: DataFrame, max_pairs: int = MAX_PAIRS) -> QualityModel:
+def fit_to_preferences(
+    docs: DataFrame, pairs: DataFrame, max_pairs: int = MAX_PAIRS
+) -> QualityModel:
     """Fit to pairs of ids ``(winner, loser)``, or to ``max_pairs`` of them chosen by hash.
 
     A pair with an unknown id is ignored. Of several texts with one id, a fixed one is used.
@@ -144,7 +147,7 @@ def with_quantile_cut(
     reject_share: float | None,
     verdicts: DataFrame | None = None,
 ) -> QualityModel:
-    """Cut so that as many of all documents fail as ``reject_share`` allows. Near ties pass together.
+    """Cut so that as many of all documents fail as ``reject_share`` allows. Ties pass together.
 
     Without a share, ``verdicts`` (one ``quality`` per ``doc_id``) choose it.
     """
@@ -170,4 +173,5 @@ def with_quantile_cut(
         cheapest = cuts[cost == cost.min()]
         middle = (cheapest[0] + cheapest[-1]) / 2 if good_below[-1] and bad_below[-1] else -math.inf
         reject_share = shares[np.searchsorted(centres, middle)]
-    return QualityModel(model.weights, float(cuts[np.searchsorted(shares, reject_share, "right") - 1]))
+    quantile = cuts[np.searchsorted(shares, reject_share, "right") - 1]
+    return QualityModel(model.weights, float(quantile))

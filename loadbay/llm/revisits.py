@@ -44,7 +44,8 @@ def canonical_url(url: Column) -> Column:
     scheme, host, path, query = (F.regexp_extract(url, _URL_PARTS, part) for part in (1, 2, 3, 4))
     origin = F.lower(F.concat(scheme, F.lit("://"), host))
     origin = F.regexp_replace(origin, r"\A(?:(http://.*):80|(https://.*):443)\z", "$1$2")
-    wanted = F.filter(F.split(query, "&"), lambda each: (each != "") & ~each.rlike(_TRACKING_PARAMETER))
+    parameters = F.array_remove(F.split(query, "&"), "")
+    wanted = F.filter(parameters, lambda each: ~each.rlike(_TRACKING_PARAMETER))
     query = F.nullif(F.array_join(F.sort_array(wanted), "&"), F.lit(""))
     whole = F.concat_ws("?", F.concat(origin, F.regexp_replace(path, r"\A\z", "/")), query)
     return F.when(scheme != "", whole).otherwise(url)

@@ -92,7 +92,8 @@ def _with_spans(docs: DataFrame, repeats: Repeats) -> DataFrame:
         colliding = distinct.join(postings, "node", "left_semi").select("node", "first.*")
         wanted = F.collect_list(F.array("start", "stop", "node")).alias("wanted")
         lone = keep(lone_runs(texts, word_hashes, width, math.ceil(0.4 * width)))
-        marked = texts.join(lone, KEY, "left").join(colliding.groupBy(*KEY).agg(wanted), KEY, "left")
+        by_document = colliding.groupBy(*KEY).agg(wanted)
+        marked = texts.join(lone, KEY, "left").join(by_document, KEY, "left")
         fields = "words binary, start bigint, node bigint"
         excerpts = keep(expand(marked, KEY, partial(_excerpts, width), fields))
         is_paragraph = F.col("node") != _NO_PARAGRAPH
@@ -156,7 +157,8 @@ def _colliding_bands(distinct: DataFrame, keep: Callable) -> DataFrame:
 def _excerpts(width: int, text: bytes, lone: list[int] | None, wanted: list | None) -> tuple:
     words = word_hashes(text)
     starts, stops = open_ranges(lone, len(words) - width + 1)
-    due = [*zip(starts.tolist(), stops + width - 1, itertools.repeat(_NO_PARAGRAPH)), *(wanted or [])]
+    stretches = zip(starts.tolist(), stops + width - 1, itertools.repeat(_NO_PARAGRAPH))
+    due = [*stretches, *(wanted or [])]
     return (
         [words[start:stop].tobytes() for start, stop, _ in due],
         [start for start, _, _ in due],
@@ -169,7 +171,7 @@ def _clusters(postings: DataFrame, excerpts: DataFrame, repeats: Repeats, keep:
         tokens = shingle_set(np.frombuffer(words, np.uint64), repeats.shingle_words)
         return ([tokens.view(np.int64)],)
 
-    sets = keep(expand(excerpts.select("node", "words"), ["node"], shingles, "tokens array<bigint>"))
+    sets = keep(expand(excerpts.select("node", "words"), ["node"], shingles, "tokens array<long>"))
     threshold = Fraction(repeats.threshold).limit_denominator(10**6)
     return linked_components(postings, sets, partial(jaccard_at_least, threshold))
 

@@ -15,7 +15,6 @@ from collections.abc import Callable, Iterator
 from functools import partial, reduce
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -131,8 +130,8 @@ def _distinct_runs(width: int, gram: int, stretch: bytes, offset: int, copies: i
         for index, (start, stop) in enumerate(zip(runs.start.tolist(), runs.stop.tolist()))
     ]
     distinct = list(first_with.values())
-    counts = np.bincount(firsts)[distinct]
-    return runs.signature[distinct], list(first_with), offset + runs.start[distinct], copies * counts
+    counts = copies * np.bincount(firsts)[distinct]
+    return runs.signature[distinct], list(first_with), offset + runs.start[distinct], counts
 
 
 def _sort_buckets(width: int, batches: Batches) -> Batches:

@@ -13,7 +13,7 @@ _CLASSES = {
 }
 _CLASS_NAMES = [*_CLASSES, "symbol"]
 _CLASS_OF_BYTE = bytes(
-    next((index for index, members in enumerate(_CLASSES.values()) if byte in members), len(_CLASSES))
+    next((at for at, members in enumerate(_CLASSES.values()) if byte in members), len(_CLASSES))
     for byte in range(256)
 )
 _LONGEST_WORD = 12

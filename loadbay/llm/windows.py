@@ -53,7 +53,7 @@ def shingle_set(words: np.ndarray, width: int) -> np.ndarray:
 
 
 def signature_runs(tokens: np.ndarray, width: int, gram: int) -> Runs:
-    """Cover all windows by runs. Those of one run differ: they hold its gram at different places."""
+    """Cover all windows by runs. Those of a run differ: they hold its gram at different places."""
     block = 2 ** (_PLACE_BITS - 1)
     place_mask = np.uint64(2 ** max(_PLACE_BITS, width.bit_length() + 1) - 1)
     signatures, starts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]

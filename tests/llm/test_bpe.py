@@ -14,7 +14,9 @@ from tests.support import assert_rows, frame, plan_of, rows_of
 
 
 def library_encoder(ranks):
-    encoding = tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return lambda text: encoding.encode_ordinary(text or "")
 
 
@@ -42,7 +44,7 @@ def test_the_query_matches_the_tiktoken_library(spark, corpus_dir, expected_ids)
     def digests(text):
         ids = expected_ids(text)
         joined = " ".join(map(str, ids))
-        return len(ids), *(hashlib.sha256(each.encode()).hexdigest() for each in (joined, text or ""))
+        return len(ids), *(hashlib.sha256(each.encode()).hexdigest() for each in (joined, text))
 
     docs = rows_of(queries.read_table(spark, corpus_dir, "documents").select("doc_id", "text"))
     expected = [(doc_id, *digests(text)) for doc_id, text in docs]

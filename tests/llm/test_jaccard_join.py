@@ -58,7 +58,8 @@ def test_chains_borderline_groups_boilerplate_and_odd_rows(spark, small_batches)
 def test_leaders_and_tiles_lose_no_link_of_any_bucket(spark, small_batches):
     draw = random.Random(1)
     sets = [frozenset(draw.sample(range(16), 8)) for _ in range(90)]
-    postings = [(bucket, node, 8, 0, draw.random() < 0.4) for node in range(90) for bucket in (0, 1)]
+    seats = itertools.product(range(90), (0, 1))
+    postings = [(bucket, node, 8, 0, draw.random() < 0.4) for node, bucket in seats]
     links = [
         (a, b)
         for (one, a, *_, x), (other, b, *_, y) in itertools.combinations(postings, 2)

@@ -45,7 +45,8 @@ def test_bounds_spare_far_groups_and_lose_no_answer(spark):
 
 def test_a_hot_vector_ties_and_odd_rows(spark):
     rows = clusters(60) + [(number, [3, 900, 0, 0, 0, 0, 0, 0]) for number in range(100, 160)]
-    rows += [(200, [0] * 8), (201, []), (202, [-5, 7]), (203, [2**30, 2**30 - 1]), (204, [2**30 + 1])]
+    rows += [(200, [0] * 8), (201, []), (202, [-5, 7])]
+    rows += [(203, [2**30, 2**30 - 1]), (204, [2**30 + 1])]
     left_out = [(300, None), (301, [1, None]), (None, [9]), (302, [2**40]), rows[0], (202, [-6, 9])]
     table = vectors(spark, rows + left_out)
     result = top_k(table, table, 3, queries_per_tile=16, vectors_per_tile=25)

@@ -32,7 +32,8 @@ def expected_pieces(rows, capacity):
 def sequence_lengths(packed, capacity):
     """Each sequence's tokens, after checking that its pieces lie end to end within the capacity."""
     ends = defaultdict(int)
-    for sequence, offset, length in sorted(rows_of(packed.select("sequence_id", "offset", "length"))):
+    places = rows_of(packed.select("sequence_id", "offset", "length"))
+    for sequence, offset, length in sorted(places):
         assert offset == ends[sequence] and offset + length <= capacity
         ends[sequence] += length
     assert sorted(ends) == list(range(len(ends)))

@@ -18,7 +18,8 @@ def spoilt(seed, words_spoilt):
 
 
 def test_held_out_documents_are_classified_well(spark, corpus_dir):
-    labels = dict(rows_of(queries.read_table(spark, corpus_dir, "labels").select("doc_id", "quality")))
+    verdicts = queries.read_table(spark, corpus_dir, "labels")
+    labels = dict(rows_of(verdicts.select("doc_id", "quality")))
     scores = rows_of(queries.quality_scores(spark, corpus_dir))
     for doc_id, held_out, score, predicted in scores:
         assert held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0)
@@ -32,7 +33,8 @@ def test_held_out_labels_do_not_change_the_model(spark, corpus_dir):
     docs, labels = (queries.read_table(spark, corpus_dir, name) for name in ("documents", "labels"))
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     flipped = labels.withColumn("quality", F.abs(F.col("quality") - held_out.cast("int")))
-    assert queries.quality_model(docs, labels) == queries.quality_model(docs.repartition(3), flipped)
+    model = queries.quality_model(docs, labels)
+    assert queries.quality_model(docs.repartition(3), flipped) == model
 
 
 def test_the_fit_recovers_the_strengths_behind_noisy_preferences():

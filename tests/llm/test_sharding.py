@@ -34,7 +34,8 @@ def numbered(spark, count):
 def test_the_query_balances_rows_without_python_tasks(spark, corpus_dir):
     placed = queries.ring_shards(spark, corpus_dir)
     docs = rows_of(queries.read_table(spark, corpus_dir, "documents").select("doc_id", "text"))
-    expected = [(n, len(text.encode()) + 1, zlib.crc32(text.encode()), "rows", None) for n, text in docs]
+    encoded = [(doc_id, text.encode()) for doc_id, text in docs]
+    expected = [(doc_id, len(data) + 1, zlib.crc32(data), "rows", None) for doc_id, data in encoded]
     assert_rows(placed.drop("shard", "slot"), expected)
     counts = loads(placed, 16)
     assert max(counts) - min(counts) <= 1
@@ -71,4 +72,5 @@ def test_fewer_rows_than_shards(spark, rows):
 def test_written_shards_are_in_slot_order(spark, tmp_path):
     write_shards(assign_shards(numbered(spark, 300), 3), str(tmp_path / "shards"))
     files = sorted((tmp_path / "shards/shard=2").glob("*.parquet"))
-    assert [slot for f in files for slot in pq.read_table(f)["slot"].to_pylist()] == list(range(100))
+    slots = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]
+    assert slots == list(range(100))

@@ -43,7 +43,8 @@ def brute_force(rows, width=50):
 
 def test_the_query_matches_brute_force(spark, corpus_dir):
     rows = rows_of(queries.read_table(spark, corpus_dir, "documents").select("doc_id", "text"))
-    result = {doc_id: rest for doc_id, *rest in rows_of(queries.repeated_passages(spark, corpus_dir))}
+    cleaned = rows_of(queries.repeated_passages(spark, corpus_dir))
+    result = {doc_id: rest for doc_id, *rest in cleaned}
     assert len(result) == len(rows)
     for (doc_id, text), places in brute_force(rows).items():
         n_removed, n_spans, kept = result[doc_id]
