@@ -3,7 +3,7 @@
 A word is one match of the split pattern. Its bytes start as one row each, holding a token, its
 place and the next token. A recursive query joins the rows to the merge table and contracts each
 word's leftmost pair of lowest rank, until no pair has a rank. Decoding joins ids to their bytes
-and aggregates them in order. Nothing is shuffled, and only the vocabulary is broadcast.
+and aggregates them in order. Nothing is shuffled, and only the vocabulary is sent along.
 """
 
 import base64
@@ -130,13 +130,11 @@ class BytePairCodec:
 
         Each row is encoded on its own, whatever its id. Bytes that are not UTF-8 count as U+FFFD.
         """
-        shared = docs.sparkSession.sparkContext.broadcast(self)
 
         def run(batches: Batches) -> Batches:
-            codec = shared.value
-            with codec._connect() as database:
+            with self._connect() as database:
                 for batch in filter(len, batches):
-                    encoded = WordwiseEncoding(batch["text"], partial(codec._encode, database))
+                    encoded = WordwiseEncoding(batch["text"], partial(self._encode, database))
                     for portion, ids in encoded:
                         yield pa.record_batch({"row": batch["row"][portion], "ids": ids})
 
@@ -150,10 +148,9 @@ class BytePairCodec:
 
         An id that is null or not in the vocabulary gives U+FFFD.
         """
-        shared = encoded.sparkSession.sparkContext.broadcast(self)
 
         def run(batches: Batches) -> Batches:
-            with shared.value._connect() as database:
+            with self._connect() as database:
                 for batch in batches:
                     ids = batch["row"].field("ids")
                     counts = pc.list_value_length(ids).fill_null(0).to_numpy()
