@@ -45,8 +45,9 @@ def top_k(
 
     Both inputs hold ``vec_id`` and ``vector``, an array of integers. A query never finds its own
     id, and ties go to the smaller id. Short vectors are padded with zeros. A row takes no part if
-    its id, its vector or a component is null, or if its scores might not fit 64 bits. Of rows
-    that share an id, the greatest vector stands. The tile sizes do not change the result.
+    its id, its vector or a component is null. Of rows that share an id, the greatest vector
+    stands. A score beyond 64 bits keeps its rank and is shown as the limit. The tile sizes do not
+    change the result.
     """
     if k < 1:
         raise SetupError("k must be at least 1")
@@ -62,9 +63,10 @@ def top_k(
         )
         best = tiles.applyInArrow(
             lambda left, right: _solve(left, right, k),
-            "query_id bigint, vec_id bigint, score bigint",
+            "query_id bigint, vec_id bigint, score bigint, excess double",
         )
-        by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        order = F.desc("score"), F.desc("excess"), "vec_id"
+        by_score = Window.partitionBy("query_id").orderBy(*order)
         rank = F.row_number().over(by_score).alias("rank")
         ranked = best.select("query_id", rank, "vec_id", "score")
         return materialize(ranked.where(F.col("rank") <= k))
@@ -137,7 +139,7 @@ class _Sphere:
 def _usable(rows: DataFrame, keep) -> tuple[DataFrame, dict]:
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2)))
     typed = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<bigint>"))
-    usable = typed.where(F.col("vec_id").isNotNull() & (norm < 2.0**31))
+    usable = typed.where(F.col("vec_id").isNotNull() & norm.isNotNull())
     unique, seen = observed(
         usable.groupBy("vec_id").agg(F.max("vector").alias("vector")),
         rows=F.count("*"),
@@ -204,18 +206,23 @@ def _solve(queries: pa.Table, data: pa.Table, k: int) -> pa.Table:
         asked = _matrix(queries["vector"].combine_chunks())
         offered = _matrix(data["vector"].combine_chunks(), asked.shape[1])[:, : asked.shape[1]]
         # Floating-point products are much faster, and exact while no partial sum passes 2**53.
-        if math.prod(np.linalg.norm(side, axis=1).max() for side in (asked, offered)) < 2**52:
-            asked, offered = asked.astype(float), offered.astype(float)
+        bound = math.prod(np.linalg.norm(side, axis=1).max() for side in (asked, offered))
+        exact = np.int64 if bound < 2**62 else object
+        working = float if bound < 2**52 else exact
+        asked, offered = asked.astype(working), offered.astype(working)
         for part in portions(np.full(len(asked), len(ids)), _SCORES_PER_PRODUCT):
-            scores = (asked[part] @ offered.T).astype(np.int64)
+            scores = (asked[part] @ offered.T).astype(exact)
             rows, columns = _best(scores, query_ids[part, None] == ids, min(k, len(ids)))
             found.append([query_ids[part][rows], ids[columns], scores[rows, columns]])
-    return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
+    best = np.hstack(found)
+    held = best.clip(-(2**63), 2**63 - 1).astype(np.int64)
+    excess = (best[2] - held[2]).astype(float)
+    return pa.table([*held, excess], ["query_id", "vec_id", "score", "excess"])
 
 
 def _best(scores: np.ndarray, barred: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
     """The places of each row's ``k`` highest scores that are not barred; ties go to the left."""
-    scores[barred] = np.iinfo(np.int64).min
+    scores[barred] = scores.min() - 1
     last = np.partition(scores, -k, axis=1)[:, [-k]]
     above, tied = scores > last, scores == last
     open_places = k - above.sum(axis=1, keepdims=True)

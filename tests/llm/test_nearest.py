@@ -18,7 +18,7 @@ def brute_force(asked, data, k):
     for query_id, query in asked:
         scores = [(-sum(map(math.prod, zip(query, own))), n) for n, own in data if n != query_id]
         for rank, (score, vec_id) in enumerate(sorted(scores)[:k], start=1):
-            yield query_id, rank, vec_id, -score
+            yield query_id, rank, vec_id, min(-score, 2**63 - 1)
 
 
 def clusters(count):
@@ -47,7 +47,8 @@ def test_a_hot_vector_ties_and_odd_rows(spark):
     rows = clusters(60) + [(number, [3, 900, 0, 0, 0, 0, 0, 0]) for number in range(100, 160)]
     rows += [(200, [0] * 8), (201, []), (202, [-5, 7])]
     rows += [(203, [2**30, 2**30 - 1]), (204, [2**30 + 1])]
-    left_out = [(300, None), (301, [1, None]), (None, [9]), (302, [2**40]), rows[0], (202, [-6, 9])]
+    rows += [(205, [2**40]), (206, [2**41]), (207, [2**42])]
+    left_out = [(300, None), (301, [1, None]), (None, [9]), rows[0], (202, [-6, 9])]
     table = vectors(spark, rows + left_out)
     result = top_k(table, table, 3, queries_per_tile=16, vectors_per_tile=25)
     assert_rows(result, brute_force(rows, rows, 3))
