@@ -181,10 +181,14 @@ def radix_singletons(
 
 def _kept_parts() -> Column:
     """The bytes between the spans. They are typed as strings, which Spark can join in one go."""
-    text = text_bytes("row.text")
-    starts = F.array_prepend(F.col("spans.stop"), 0)
-    stops = F.array_append(F.col("spans.start"), F.octet_length(text))
-    return F.zip_with(starts, stops, lambda a, b: F.substring(text, a + 1, b - a).cast("string"))
+
+    def parts(text: Column) -> Column:
+        starts = F.array_prepend(F.col("spans.stop"), 0)
+        stops = F.array_append(F.col("spans.start"), F.octet_length(text))
+        return F.zip_with(starts, stops, lambda a, b: F.substring(text, a + 1, b - a))
+
+    # Passing the text through a lambda keeps Spark from copying all of it for each span.
+    return F.transform(F.array(text_bytes("row.text")), parts)[0].cast("array<string>")
 
 
 def _without_split_characters(part: Column) -> Column:
