@@ -134,6 +134,10 @@ class ParquetTable(Table):
         """The Parquet folder of each part in force, by name."""
         return {name: self._absolute(part.folder) for name, part in self._current().parts.items()}
 
+    def parts_since(self, version: int) -> list[str]:
+        """The names of the parts in force that were written after some version."""
+        return [name for name, _ in self._current().parts.items() - self._at(version).parts.items()]
+
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The table's rows, or those of some parts. Older parts are widened as they are read."""
         current = self._existing()
@@ -278,17 +282,20 @@ class ParquetTable(Table):
         return current
 
     def _current(self) -> Version:
-        number = self.version()
+        return self._at(self.version())
+
+    def _at(self, number: int) -> Version:
         if number == 0:
             return Version()
         document = json.loads(self._version_file(number).read_text())
-        parts = {name: _Part(**part) for name, part in document["parts"].items()}
+        usual = {"schema_json": document["schema_json"]}
+        parts = {name: _Part(**usual | part) for name, part in document["parts"].items()}
         return Version(number, StructType.fromJson(json.loads(document["schema_json"])), parts)
 
     def _publish(self, version: Version) -> None:
-        parts = {name: asdict(part) for name, part in version.parts.items()}
-        document = {"schema_json": _stored_form(version.schema), "parts": parts}
-        self._version_file(version.number).create_text(json.dumps(document))
+        usual = {"schema_json": _stored_form(version.schema)}
+        parts = {name: dict(asdict(p).items() - usual.items()) for name, p in version.parts.items()}
+        self._version_file(version.number).create_text(json.dumps(usual | {"parts": parts}))
         for folder in self._written - {part.folder for part in version.parts.values()}:
             self._superseded_at.setdefault(folder, time.monotonic())
 

@@ -93,13 +93,16 @@ def test_an_incremental_sync_sends_only_new_loads_that_win(spark, store, new_tab
     first = [loaded(1, "kept", load=5), loaded(2, "old", load=5), loaded(3, load=1)]
     later = [loaded(1, "late", load=2), loaded(2, "new", load=6), loaded(None, load=6)]
 
-    def sync(rows):
-        return syncs.sync_new_loads(frame(spark, rows, WAREHOUSE), store, quarantine, ledger)
-
-    assert sync(first) == SyncReport(3, 0, 3)
+    warehouse = new_table(frame(spark, first, WAREHOUSE))
+    sync = partial(syncs.sync_new_loads, warehouse, store, quarantine, ledger)
+    assert sync() == SyncReport(3, 0, 3)
+    warehouse.append(frame(spark, later, WAREHOUSE))
     with stopping_at(ledger, "append"), pytest.raises(Stop):
-        sync(first + later)
-    assert [sync(first + later), sync(first + later)] == [SyncReport(3, 1, 1), SyncReport(0, 0, 0)]
+        sync()
+    assert sync() == SyncReport(3, 1, 1)
+    with mock.patch.object(warehouse, "read", wraps=warehouse.read) as read:
+        assert sync() == SyncReport(0, 0, 0)
+    assert read.call_args_list[0] == mock.call([])
     assert_rows(store.read(), served([first[0], later[1], first[2]]))
     assert quarantine.read().count() == 1
 
