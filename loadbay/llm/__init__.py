@@ -5,9 +5,12 @@ counts as empty, an empty table gives an empty result, and other columns pass th
 except that a result column replaces an input column of the same name.
 """
 
+import sys
+
 from pyspark import cloudpickle
 
-import loadbay
+from loadbay import errors
 
 # Task code travels with the job, so executors need no copy of the library.
-cloudpickle.register_pickle_by_value(loadbay)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(errors)
