@@ -7,19 +7,18 @@ has a seat for every piece: the n-th piece of a length takes the n-th seat for t
 import itertools
 import math
 from collections.abc import Callable
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from loadbay.errors import SetupError
 from loadbay.llm.batches import PORTION_BYTES, Batches, byte_sizes, cut_bytes, portions, ranges
 from loadbay.llm.documents import own_row, restored, text_bytes
 from loadbay.llm.length_patterns import Plan, plan_packing
 from loadbay.llm.vocabulary import WordwiseEncoding, read_vocabulary
+from loadbay.llm.word_tokenizer import WordTokenizer
 from loadbay.operators.running import with_random_rank
 from loadbay.workspace import materialize
 
@@ -28,8 +27,6 @@ SEQUENCE_TOKENS = 2048
 LENGTH_CLASSES = 2048
 """For longer sequences, lengths are rounded up to so many classes, which bounds the plan."""
 
-_BYTES_PER_CALL = 2**15
-
 
 def cut_into_pieces(
     docs: DataFrame,
@@ -44,8 +41,8 @@ def cut_into_pieces(
     ``length`` and ``ids``, as little-endian unsigned 32-bit integers. A null or empty text is one
     piece of ``end_id`` alone. Each row gives its own pieces, whatever its id.
 
-    ``wordwise`` tokenizes each distinct word of a batch once. Turn it off for a tokenizer whose
-    tokens can span the space before a word, or that treats the start of a text specially.
+    ``wordwise`` tokenizes each distinct word of a batch once. Turn it off for a tokenizer that
+    does not split where ``WordwiseEncoding`` does, or that treats the start of a text specially.
     """
     definition = read_vocabulary(tokenizer_file, DEFAULT_TOKENIZER)
     shared = docs.sparkSession.sparkContext.broadcast(definition)
@@ -53,7 +50,7 @@ def cut_into_pieces(
     def run(batches: Batches) -> Batches:
         encode = None
         for batch in filter(len, batches):
-            encode = encode or partial(_token_ids, _whole_text_tokenizer(shared.value))
+            encode = encode or WordTokenizer(shared.value)
             texts = batch["text"]
             if wordwise:
                 encoded = WordwiseEncoding(texts, encode)
@@ -64,7 +61,7 @@ def cut_into_pieces(
                 yield _pieces(batch["doc_id"][portion], ids, capacity, end_id)
 
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
-    return texts.mapInArrow(run, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+    return texts.mapInArrow(run, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -108,22 +105,6 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _whole_text_tokenizer(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-def _token_ids(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
-    lists = [pa.array([], pa.list_(pa.uint32()))]
-    for portion in portions(byte_sizes(texts), _BYTES_PER_CALL):
-        strings = [text.decode(errors="replace") for text in texts[portion].to_pylist()]
-        encodings = tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        lists.append(pa.array([encoding.ids for encoding in encodings], lists[0].type))
-    return pa.concat_arrays(lists)
-
-
 def _pieces(doc_ids: pa.Array, ids: pa.ListArray, capacity: int, end_id: int) -> pa.RecordBatch:
     bounds = ids.offsets.to_numpy().astype(np.int64)
     tokens = np.insert(ids.values.to_numpy(), bounds[1:], end_id).astype("<u4")

@@ -1,6 +1,7 @@
 """What tokenizers share: finding their files, and encoding each distinct word only once."""
 
 import os
+import string
 from collections.abc import Callable
 from pathlib import Path
 
@@ -13,9 +14,11 @@ from loadbay.llm.batches import PORTION_BYTES, byte_sizes, cut_bytes, flat_bytes
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-_SPACE = 0x20
-# The bytes that a white-space character can start with in UTF-8.
-_MAY_OPEN_WHITE_SPACE = np.isin(np.arange(256), [*range(0x09, 0x0E), 0x20, 0xC2, 0xE1, 0xE2, 0xE3])
+# Tables by byte value. The last is for the bytes that can open a white-space character in UTF-8.
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_IS_MARK = np.isin(np.arange(256), list(b'!"#$%&()*+,-.:;=?@'))
+_IS_SPACE = np.isin(np.arange(256), list(string.whitespace.encode()))
+_MAY_OPEN_SPACE = _IS_SPACE | np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
 
 
 def read_vocabulary(path: str | None, default_name: str) -> str:
@@ -28,9 +31,9 @@ def read_vocabulary(path: str | None, default_name: str) -> str:
 class WordwiseEncoding:
     """The token ids of a batch of texts, held as ids per distinct word.
 
-    A word starts at each space that is followed by something other than white space. The
-    tokenizer must end a token there and must not look across. ``encode`` turns an array of words
-    into an array of id lists.
+    A word starts with the last character of some white space, or with a punctuation mark that
+    follows a letter. The tokenizer must end a token there and must not look across. ``encode``
+    turns an array of words into an array of id lists.
     """
 
     def __init__(self, texts: pa.Array, encode: Callable[[pa.Array], pa.ListArray]):
@@ -43,8 +46,8 @@ class WordwiseEncoding:
     def __iter__(self):
         """Each portion of the batch as a slice, with the id lists of its texts."""
         done = 0
-        for portion, count, first_words in zip(self._portions, self._word_counts, self._first_words):
-            yield portion, regrouped(self._ids.take(self._codes[done : done + count]), first_words)
+        for portion, count, bounds in zip(self._portions, self._word_counts, self._first_words):
+            yield portion, regrouped(self._ids.take(self._codes[done : done + count]), bounds)
             done += count
 
 
@@ -57,9 +60,10 @@ def _words(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
     """The words of all texts, and the bounds between the texts in words."""
     data, text_bounds = flat_bytes(texts)
     is_bound = np.zeros(len(data) + 1, bool)
-    is_bound[:-2] = (data[:-1] == _SPACE) & ~_MAY_OPEN_WHITE_SPACE[data[1:]]
+    is_bound[:-2] = _IS_SPACE[data[:-1]] & ~_MAY_OPEN_SPACE[data[1:]]
     # White space that ends a text does not start a word of the next one.
     is_bound[text_bounds - 1] = False
+    is_bound[1:-1] |= _IS_LETTER[data[:-1]] & _IS_MARK[data[1:]]
     is_bound[text_bounds] = True
     bounds = np.flatnonzero(is_bound)
     return cut_bytes(data, bounds), np.searchsorted(bounds, text_bounds)
