@@ -11,14 +11,16 @@ from loadbay.workspace import materialize
 LINES_PER_BLOCK = 50_000
 
 
-def with_ranges(rows: DataFrame, *order: str) -> DataFrame:
+def with_ranges(
+    rows: DataFrame, *order: str, keep: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
     """Add ``range_no``, which cuts the rows into ranges of about equal size along ``order``.
 
     The cuts follow the rows, so a hot key gets as many ranges as its share calls for, and most
     other keys lie in one. They come from a sample, so the result is written down to fix them.
     """
     ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order)
-    return materialize(ranged.withColumn("range_no", F.spark_partition_id()))
+    return keep(ranged.withColumn("range_no", F.spark_partition_id()))
 
 
 def with_running(
