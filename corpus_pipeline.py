@@ -4,6 +4,8 @@ Each stage takes the session, the documents that the stage before it kept, and t
 All but the last return the columns of ``documents``.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loadbay.llm import queries
@@ -50,9 +52,15 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``, writing each result to the shared folder for the next."""
-    docs = queries.read_table(spark, sf_dir, "documents")
-    *cleaning, (_, last) = STAGES
-    with scratch_tables(spark) as keep:
-        for _, stage in cleaning:
-            docs = keep(stage(spark, docs, sf_dir))
-        return materialize(last(spark, docs, sf_dir))
+    return _result_of(STAGES, spark, sf_dir, materialize)
+
+
+def _result_of(stages: list, spark: SparkSession, sf_dir: str, keep: Callable) -> DataFrame:
+    """A stage's input is removed once its result is written, so two corpora are held at most."""
+    *earlier, (_, stage) = stages
+    with scratch_tables(spark) as keep_briefly:
+        if earlier:
+            docs = _result_of(earlier, spark, sf_dir, keep_briefly)
+        else:
+            docs = queries.read_table(spark, sf_dir, "documents")
+        return keep(stage(spark, docs, sf_dir))
