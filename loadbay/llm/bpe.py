@@ -129,6 +129,8 @@ class BytePairCodec:
         """Replace ``text`` by ``ids``, the tokens of all of it; none if it is null or empty.
 
         Each row is encoded on its own, whatever its id. Bytes that are not UTF-8 count as U+FFFD.
+        Texts and words may have any length. An empty table gives no rows, and an input column
+        ``ids`` is replaced.
         """
 
         def run(batches: Batches) -> Batches:

@@ -42,8 +42,9 @@ def mark_exact_copies(
 
     Texts are equal if they are identical once normalised; null equals empty. Of equal texts the
     row with the smallest id is kept, and only once if that row is repeated. Repeats count in
-    ``group_size``. A row without an id is a group of its own. The result does not depend on
-    ``chunk_bytes`` or ``polynomials``.
+    ``group_size``. A row without an id is a group of its own. Texts of any length are compared
+    whole. An empty table gives no rows, and input columns with these three names are replaced.
+    The result does not depend on ``chunk_bytes`` or ``polynomials``.
     """
     rows = _judged(docs, chunk_bytes, polynomials)
     return restored(

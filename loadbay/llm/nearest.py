@@ -9,6 +9,7 @@ is solved by matrix products, and the tiles' best rows are merged.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -46,8 +47,8 @@ def top_k(
     Both inputs hold ``vec_id`` and ``vector``, an array of integers. A query never finds its own
     id, and ties go to the smaller id. Short vectors are padded with zeros. A row takes no part if
     its id, its vector or a component is null. Of rows that share an id, the greatest vector
-    stands. A score beyond 64 bits keeps its rank and is shown as the limit. The tile sizes do not
-    change the result.
+    stands. A score beyond 64 bits keeps its rank and is shown as the limit. An empty table gives no
+    rows, and other columns are ignored. The tile sizes do not change the result.
     """
     if k < 1:
         raise SetupError("k must be at least 1")
@@ -73,7 +74,11 @@ def top_k(
 
 
 def route(
-    queries: DataFrame, data: DataFrame, k: int, queries_per_group: int, keep=materialize
+    queries: DataFrame,
+    data: DataFrame,
+    k: int,
+    queries_per_group: int,
+    keep: Callable = materialize,
 ) -> tuple[DataFrame, DataFrame] | None:
     """The queries with their ``group``, and the data once for each group that may need it."""
     queries, query_figures = _usable(queries, keep)
@@ -136,7 +141,7 @@ class _Sphere:
         return rows.withColumn("place", locate("vector")).select("vec_id", "vector", "place.*")
 
 
-def _usable(rows: DataFrame, keep) -> tuple[DataFrame, dict]:
+def _usable(rows: DataFrame, keep: Callable) -> tuple[DataFrame, dict]:
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2)))
     typed = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<bigint>"))
     usable = typed.where(F.col("vec_id").isNotNull() & norm.isNotNull())

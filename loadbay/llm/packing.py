@@ -39,7 +39,8 @@ def cut_into_pieces(
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before the piece),
     ``length`` and ``ids``, as little-endian unsigned 32-bit integers. A null or empty text is one
-    piece of ``end_id`` alone. Each row gives its own pieces, whatever its id.
+    piece of ``end_id`` alone. Each row gives its own pieces, whatever its id. An empty table gives
+    no rows, and other columns are ignored.
 
     ``wordwise`` tokenizes each distinct word of a batch once. Turn it off for a tokenizer that
     does not split where ``WordwiseEncoding`` does, or that treats the start of a text specially.
@@ -68,7 +69,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     """Add ``sequence_id`` and ``offset``, both gapless from 0, to pieces of ``cut_into_pieces``.
 
     Only ``doc_id``, ``piece`` and ``length`` are needed. Repeated pieces each get a place. A length
-    that is null or not between 1 and ``capacity`` is refused with a ``SetupError``.
+    that is null or not between 1 and ``capacity`` is refused with a ``SetupError``. Input columns
+    with the two new names are replaced.
     """
     unit = math.ceil(capacity / LENGTH_CLASSES)
     classes = capacity // unit

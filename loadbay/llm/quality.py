@@ -54,6 +54,8 @@ class QualityModel:
 
         The score is the chance of being preferred to a fixed rival, so chosen that the cut scores
         ``PASS_SCORE``. It depends on the text alone: equal texts tie, and null scores as empty.
+        Texts of any length are read whole. An empty table gives no rows, and input columns with
+        these two names are replaced.
         """
         rival = self.cut - math.log(PASS_SCORE / (1 - PASS_SCORE))
         rows = docs.select(own_row(), self.strength("text").alias("strength"))
@@ -152,7 +154,7 @@ def with_quantile_cut(
     Without a share, ``verdicts`` (one ``quality`` per ``doc_id``) choose it.
     """
     tuned = reject_share is None
-    if verdicts is None if tuned else not 0 <= reject_share <= 1:
+    if (tuned and verdicts is None) or not 0 <= (reject_share or 0) <= 1:
         raise SetupError("give a share between 0 and 1 to reject, or verdicts to choose it by")
     strength = F.greatest(F.least("strength", F.lit(_MAX_STRENGTH)), F.lit(-_MAX_STRENGTH))
     rows = docs.select("doc_id", model.strength("text").alias("strength"))

@@ -50,7 +50,8 @@ def assign_shards(
 
     A null key is a key like any other. Rows of one key start at one node and overflow like any
     others, each to a slot of its own. ``tie_break`` columns order them, and let several tasks
-    share them; between rows that tie on these too, the order is open.
+    share them; between rows that tie on these too, the order is open. An empty table gives no
+    rows, and input columns with the two new names are replaced.
     """
     if shards < 1 or virtual_nodes < 1 or slack < 0:
         raise SetupError("shards and virtual nodes must be positive, and slack not negative")
