@@ -11,7 +11,6 @@ that collide are verified as wholes, and again only the first occurrence stays.
 """
 
 import itertools
-import math
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -25,11 +24,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.errors import SetupError
-from loadbay.llm.batches import expand
+from loadbay.llm.batches import expand, run_starts
 from loadbay.llm.buckets import jaccard_at_least, linked_components
+from loadbay.llm.collisions import Gathered, Judge, unspared_spans
 from loadbay.llm.documents import KEY, named_texts, restored, text_bytes, with_findings, with_text
 from loadbay.llm.windows import (
-    covered_spans,
     lone_runs,
     maximal_spans,
     open_ranges,
@@ -81,32 +80,31 @@ def remove_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> D
 
 
 def _with_spans(docs: DataFrame, repeats: Repeats) -> DataFrame:
-    texts, width = named_texts(docs), repeats.min_words
-    with scratch_tables(docs.sparkSession) as keep:
-        fields = "start bigint, stop bigint, digest binary, bands array<bigint>"
-        paragraphs = keep(expand(texts, KEY, _paragraph_signer(repeats), fields))
-        distinct = keep(_distinct(paragraphs))
-        postings = keep(_colliding_bands(distinct, keep))
-
-        # One pass over the texts fetches the words of everything that collided.
-        colliding = distinct.join(postings, "node", "left_semi").select("node", "first.*")
-        wanted = F.collect_list(F.array("start", "stop", "node")).alias("wanted")
-        lone = keep(lone_runs(texts, word_hashes, width, math.ceil(0.4 * width)))
-        by_document = colliding.groupBy(*KEY).agg(wanted)
-        marked = texts.join(lone, KEY, "left").join(by_document, KEY, "left")
-        fields = "words binary, start bigint, node bigint"
-        excerpts = keep(expand(marked, KEY, partial(_excerpts, width), fields))
-        is_paragraph = F.col("node") != _NO_PARAGRAPH
-
-        clusters = _clusters(postings, excerpts.where(is_paragraph), repeats, keep)
-        clustered = distinct.join(clusters, "node", "left").groupBy(F.coalesce("component", "node"))
-        staying = clustered.agg(F.min("first").alias("first")).select("first.*")
-        later = paragraphs.join(staying, [*KEY, "start"], "left_anti").select(*KEY, "start", "stop")
-        pasted = _later_stretches(excerpts.where(~is_paragraph), width)
+    spark, texts, width = docs.sparkSession, named_texts(docs), repeats.min_words
+    judge = Judge(width, np.dtype(np.uint32), partial(_first_occurrences, width))
+    with scratch_tables(spark) as keep:
+        with scratch_tables(spark) as keep_briefly:
+            fields = "start bigint, stop bigint, digest binary, bands array<bigint>"
+            paragraphs = keep_briefly(expand(texts, KEY, _paragraph_signer(repeats), fields))
+            distinct = keep_briefly(_distinct(paragraphs))
+            postings = keep_briefly(_colliding_bands(distinct, keep_briefly))
+            lone = keep_briefly(lone_runs(texts, _words, width, judge.grams[0]))
+            colliding = distinct.join(postings, "node", "left_semi")
+            excerpts = keep(_excerpts(texts, colliding, lone, width))
+
+            is_paragraph = F.col("node") != _NO_PARAGRAPH
+            clusters = _clusters(postings, excerpts.where(is_paragraph), repeats, keep_briefly)
+            later = keep(_later_paragraphs(paragraphs, distinct, clusters))
+        pasted = unspared_spans(judge, excerpts.where(~is_paragraph), keep)
         spans = materialize(maximal_spans(later.unionByName(pasted)))
     return with_findings(docs, spans).withColumn("spans", F.coalesce("spans", F.array()))
 
 
+def _words(text: bytes) -> np.ndarray:
+    """To confuse two stretches, all words in which they differ must collide, so 32 bits will do."""
+    return word_hashes(text).astype(np.uint32)
+
+
 def _paragraph_signer(repeats: Repeats) -> Callable:
     bands, rows = repeats.banding()
     seeds = scrambled(scrambled(np.arange(1, bands * rows + 1, dtype=np.uint64)))
@@ -154,43 +152,53 @@ def _colliding_bands(distinct: DataFrame, keep: Callable) -> DataFrame:
     return postings.join(keep(shared), "bucket", "left_semi").withColumn("indexed", F.lit(True))
 
 
-def _excerpts(width: int, text: bytes, lone: list[int] | None, wanted: list | None) -> tuple:
-    words = word_hashes(text)
-    starts, stops = open_ranges(lone, len(words) - width + 1)
-    stretches = zip(starts.tolist(), stops + width - 1, itertools.repeat(_NO_PARAGRAPH))
-    due = [*stretches, *(wanted or [])]
-    return (
-        [words[start:stop].tobytes() for start, stop, _ in due],
-        [start for start, _, _ in due],
-        [node for _, _, node in due],
-    )
+def _excerpts(texts: DataFrame, paragraphs: DataFrame, lone: DataFrame, width: int) -> DataFrame:
+    """In one pass, the words of some paragraphs and of all stretches that are not ``lone``."""
+
+    def cut(text: bytes, lone: list[int] | None, wanted: list | None) -> tuple[list, ...]:
+        starts, stops = open_ranges(lone, len(text.split()) - width + 1)
+        stretches = zip(starts.tolist(), stops + width - 1, itertools.repeat(_NO_PARAGRAPH))
+        due = [*stretches, *(wanted or [])]
+        words = _words(text) if due else None
+        return (
+            [words[start:stop].tobytes() for start, stop, _ in due],
+            [start for start, _, _ in due],
+            [node for _, _, node in due],
+        )
+
+    places = F.collect_list(F.array("start", "stop", "node")).alias("wanted")
+    wanted = paragraphs.select("node", "first.*").groupBy(*KEY).agg(places)
+    marked = texts.join(lone, KEY, "left").join(wanted, KEY, "left")
+    return expand(marked, KEY, cut, "bytes binary, start bigint, node bigint")
 
 
-def _clusters(postings: DataFrame, excerpts: DataFrame, repeats: Repeats, keep: Callable):
+def _clusters(
+    postings: DataFrame, excerpts: DataFrame, repeats: Repeats, keep: Callable
+) -> DataFrame:
     def shingles(words: bytes) -> tuple[list]:
-        tokens = shingle_set(np.frombuffer(words, np.uint64), repeats.shingle_words)
+        tokens = shingle_set(np.frombuffer(words, np.uint32), repeats.shingle_words)
         return ([tokens.view(np.int64)],)
 
-    sets = keep(expand(excerpts.select("node", "words"), ["node"], shingles, "tokens array<long>"))
+    sets = keep(expand(excerpts.select("node", "bytes"), ["node"], shingles, "tokens array<long>"))
     threshold = Fraction(repeats.threshold).limit_denominator(10**6)
     return linked_components(postings, sets, partial(jaccard_at_least, threshold))
 
 
-def _later_stretches(excerpts: DataFrame, width: int) -> DataFrame:
-    """The words of all stretches in the excerpts but the first of each, told apart by 128 bits."""
+def _later_paragraphs(paragraphs: DataFrame, distinct: DataFrame, clusters: DataFrame) -> DataFrame:
+    clustered = distinct.join(clusters, "node", "left").groupBy(F.coalesce("component", "node"))
+    staying = clustered.agg(F.min("first").alias("first")).select("first.*")
+    return paragraphs.join(staying, [*KEY, "start"], "left_anti").select(*KEY, "start", "stop")
 
-    def digests(words: bytes, start: int) -> tuple[np.ndarray, ...]:
-        tokens = np.frombuffer(words, np.uint64)
-        high, low = (window_hashes(each, width).view(np.int64) for each in (tokens, ~tokens))
-        return high, low, start + np.arange(len(high))
 
-    once = excerpts.select(*KEY, "words", "start").distinct()
-    stretches = expand(once, KEY, digests, "high bigint, low bigint, start bigint")
-    firsts = stretches.groupBy("high", "low").agg(F.min(F.struct(*KEY, "start")).alias("first"))
-    spared = firsts.select("first.*").withColumns({"stop": F.col("start") + 1, "weight": F.lit(-1)})
-    stop = F.col("start") + F.expr("octet_length(words) div 8") - width + 1
-    entered = once.select(*KEY, "start", stop.alias("stop"), F.lit(1).alias("weight"))
-    return covered_spans(entered.unionByName(spared), width)
+def _first_occurrences(width: int, stretches: Gathered) -> np.ndarray:
+    """Within a bucket, stretches are told apart by a hash of all their words."""
+    content = window_hashes(stretches.tokens, width)[stretches.place]
+    signature, doc_id, variant = map(stretches.of_run, ["signature", *KEY])
+    order = np.lexsort((stretches.start, variant, doc_id, content, signature))
+    is_first = np.zeros(len(order), bool)
+    for key in content, signature:
+        is_first[order[run_starts(key[order])]] = True
+    return is_first
 
 
 def _cut_text() -> Column:

@@ -7,36 +7,26 @@ soon as it is alone in its group, and the groups that last are exactly the repea
 A shuffle of all suffixes would be many times the size of the corpus. So the leading digit, which
 deals suffixes out to tasks, is their window's signature (see ``windows``). Neighbours then travel
 together as one run, and a run that is alone in its bucket drops out before its bytes are fetched.
-A bucket that is too large for a task is split by the signature of a longer gram. Within a task,
-each further digit is the next eight bytes. Hashes only route: bytes decide what is equal.
+A bucket that is too large for a task is split further (see ``collisions``). Within a task, each
+further digit is the next eight bytes. Hashes only route: bytes decide what is equal.
 """
 
-from collections.abc import Callable, Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.errors import SetupError
-from loadbay.llm.batches import Batches, expand, flat_bytes, ranges, run_starts, whole_groups
+from loadbay.llm.batches import expand
+from loadbay.llm.collisions import RUNS_PER_BUCKET, Gathered, Judge, unspared_spans
 from loadbay.llm.documents import KEY, named_texts, restored, text_bytes, with_findings, with_text
-from loadbay.llm.windows import (
-    covered_spans,
-    lone_runs,
-    maximal_spans,
-    open_ranges,
-    signature_runs,
-)
-from loadbay.operators.lookup import Lookup
+from loadbay.llm.windows import lone_runs, maximal_spans, open_ranges
 from loadbay.workspace import materialize, scratch_tables
 
 WINDOW_BYTES = 200
-RUNS_PER_BUCKET = 1000
-"""A bucket with more distinct runs is split again. The result does not depend on this."""
 
 _DIGIT_BYTES = 8
-_RUN_FIELDS = "signature bigint, bytes binary, start bigint, copies bigint"
 
 
 def find_repeated_spans(
@@ -65,29 +55,12 @@ def _with_spans(docs: DataFrame, width: int, runs_per_bucket: int) -> DataFrame:
     if width < 1:
         raise SetupError("a window needs at least one byte")
     texts = named_texts(docs)
-    # From a third of the window up to all of it, where a bucket holds one distinct window.
-    grams = sorted({width - (2 * width // 3 >> halvings) for halvings in (0, 1, 3)} | {width})
+    sorter = Judge(width, np.dtype(np.uint8), partial(_occur_once, width), runs_per_bucket)
     with scratch_tables(docs.sparkSession) as keep:
-        lone = keep(lone_runs(texts, _byte_tokens, width, grams[0]))
+        lone = keep(lone_runs(texts, _byte_tokens, width, sorter.grams[0]))
         cut = partial(_open_stretches, width)
-        fields = "bytes binary, start bigint, copies bigint"
-        stretches = keep(expand(texts.join(lone, KEY, "left"), KEY, cut, fields))
-
-        buckets = reduce(
-            DataFrame.unionByName, _bounded_buckets(stretches, width, grams, runs_per_bucket, keep)
-        )
-        dropped_out = (
-            buckets.repartition("signature")
-            .sortWithinPartitions("signature")
-            .mapInArrow(
-                partial(_sort_buckets, width),
-                "doc_id bigint, variant int, start bigint, stop bigint",
-            )
-        )
-        stop = F.col("start") + F.octet_length("bytes") - width + 1
-        entered = stretches.select(*KEY, "start", stop.alias("stop"), F.lit(1).alias("weight"))
-        balance = entered.unionByName(dropped_out.withColumn("weight", F.lit(-1)))
-        spans = materialize(maximal_spans(covered_spans(balance, width)))
+        stretches = expand(texts.join(lone, KEY, "left"), KEY, cut, "bytes binary, start bigint")
+        spans = materialize(maximal_spans(unspared_spans(sorter, keep(stretches), keep)))
     return with_findings(docs, spans).withColumn("spans", F.coalesce("spans", F.array()))
 
 
@@ -97,59 +70,12 @@ def _byte_tokens(text: bytes) -> np.ndarray:
 
 def _open_stretches(width: int, text: bytes, lone: list[int] | None) -> tuple:
     starts, stops = open_ranges(lone, len(text) - width + 1)
-    stretches = [text[start : stop + width - 1] for start, stop in zip(starts, stops)]
-    return stretches, starts, np.ones_like(starts)
-
-
-def _bounded_buckets(
-    stretches: DataFrame, width: int, grams: list[int], runs_per_bucket: int, keep: Callable
-) -> Iterator[DataFrame]:
-    """Distinct runs with their signature, number of ``copies`` and, if there is one copy, place."""
-    for gram in grams:
-        source = stretches.select(*KEY, "bytes", "start", "copies")
-        place = [F.min(name).alias(name) for name in (*KEY, "start")]
-        runs = keep(
-            expand(source, KEY, partial(_distinct_runs, width, gram), _RUN_FIELDS)
-            .groupBy("signature", "bytes")
-            .agg(F.sum("copies").alias("copies"), *place)
-        )
-        sizes = runs.groupBy("signature").count()
-        oversized = Lookup(sizes.where(F.col("count") > runs_per_bucket), "signature")
-        if not oversized.row_count or gram == width:
-            yield runs
-            return
-        yield oversized.drop_matching(runs)
-        stretches = oversized.keep_matching(runs)
-
-
-def _distinct_runs(width: int, gram: int, stretch: bytes, offset: int, copies: int) -> tuple:
-    runs = signature_runs(_byte_tokens(stretch), width, gram)
-    first_with: dict[bytes, int] = {}
-    firsts = [
-        first_with.setdefault(stretch[start : stop + width - 1], index)
-        for index, (start, stop) in enumerate(zip(runs.start.tolist(), runs.stop.tolist()))
-    ]
-    distinct = list(first_with.values())
-    counts = copies * np.bincount(firsts)[distinct]
-    return runs.signature[distinct], list(first_with), offset + runs.start[distinct], counts
-
-
-def _sort_buckets(width: int, batches: Batches) -> Batches:
-    """The ranges of windows that turn out to occur once."""
-    for runs in whole_groups(batches, "signature"):
-        data, bounds = flat_bytes(runs["bytes"].combine_chunks())
-        counts = np.diff(bounds) - width + 1
-        run = np.repeat(np.arange(len(runs)), counts)
-        suffixes = ranges(bounds[:-1], counts)
-        alone = radix_singletons(data, suffixes, runs["signature"].to_numpy()[run], width)
-        once = np.flatnonzero(alone & (runs["copies"].to_numpy() == 1)[run])
-
-        firsts = run_starts(once + run[once] - np.arange(len(once)))
-        owner = run[once[firsts]]
-        start = runs["start"].to_numpy()[owner] + suffixes[once[firsts]] - bounds[owner]
-        stop = start + np.diff(firsts, append=len(once))
-        found = runs.select(KEY).take(owner).append_column("start", [start])
-        yield from found.append_column("stop", [stop]).to_batches()
+    return [text[start : stop + width - 1] for start, stop in zip(starts, stops)], starts
+
+
+def _occur_once(width: int, suffixes: Gathered) -> np.ndarray:
+    alone = radix_singletons(suffixes.tokens, suffixes.place, suffixes.of_run("signature"), width)
+    return alone & (suffixes.of_run("copies") == 1)
 
 
 def radix_singletons(
