@@ -4,16 +4,19 @@ When a server answers 304, a crawler stores a revisit record without a body. Its
 of the latest earlier full response for the same URL, provided that their validators agree, and
 its headers update the stored ones as they would in a cache (RFC 9111, sections 3.2 and 4.3.4).
 
-The as-of join runs on a narrow index, in ranges that split a much-visited URL over many tasks.
-Bodies are shuffled once, and a response with many revisits is repeated for several tasks.
+Records are parsed once, into a table. The as-of join runs on its narrow columns, in ranges that
+split a much-visited URL over many tasks. Bodies are shuffled once, and a response with many
+revisits is repeated for several tasks.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.operators.lookup import HotKeys
 from loadbay.operators.running import with_ranges, with_running
-from loadbay.workspace import materialize
+from loadbay.workspace import materialize, scratch_tables
 
 # Fields that describe the stored bytes or a single connection, which a 304 must not update.
 _NOT_UPDATED = (
@@ -63,23 +66,19 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     the outcome without a URL or a date. A repeated revisit gives a row each time; a repeated
     response counts once. Other columns are ignored.
     """
-    is_revisit = (F.col("type") == "revisit") & F.col("profile").endswith("/server-not-modified")
-    is_full = (F.col("type") == "response") & (F.col("status") == 200) & F.col("truncated").isNull()
-    is_full &= F.col("url").isNotNull() & F.col("date").isNotNull()
-    content = F.xxhash64("headers", "body").alias("content")
-    named = records.withColumn("url", canonical_url(F.col("url")))
-    named = named.withColumn("capture", F.when(is_full, F.struct("date", "record_id", content)))
-
-    index = named.where(is_revisit | is_full).select(
+    table = materialize(_classified(records))
+    is_revisit, is_full = F.col("is_revisit"), F.col("capture").isNotNull()
+    index = table.where(is_revisit | is_full).select(
         "record_id", "url", "date", "capture", F.when(is_revisit, F.col("headers")).alias("fresh")
     )
-    revisits = materialize(_with_latest_capture(materialize(index)))
-    responses = named.where(is_full).select("capture", F.col("headers").alias("stored"), "body")
+    with scratch_tables(records.sparkSession) as keep:
+        revisits = materialize(_with_latest_capture(index, keep))
+    responses = table.where(is_full).select("capture", F.col("headers").alias("stored"), "body")
     hot, key = HotKeys(revisits, "capture"), ["capture", "salt"]
     paired = hot.scatter(revisits).join(hot.repeat(responses).dropDuplicates(key), key, "left")
 
     usable = F.col("outcome").isin("resolved", "unvalidated")
-    return paired.withColumn("outcome", _outcome()).select(
+    return _with_outcome(paired.withColumn("updated", _updated_names())).select(
         "record_id",
         "url",
         "date",
@@ -91,11 +90,28 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     )
 
 
-def _with_latest_capture(index: DataFrame) -> DataFrame:
+def _classified(records: DataFrame) -> DataFrame:
+    """Mark the revisits, and name each full response by a ``capture`` that sorts by date."""
+    is_revisit = (F.col("type") == "revisit") & F.col("profile").endswith("/server-not-modified")
+    is_full = (F.col("type") == "response") & (F.col("status") == 200) & F.col("truncated").isNull()
+    is_full &= F.col("url").isNotNull() & F.col("date").isNotNull()
+    capture = F.struct("date", "record_id", F.xxhash64("headers", "body").alias("content"))
+    return records.select(
+        "record_id",
+        canonical_url(F.col("url")).alias("url"),
+        "date",
+        "headers",
+        is_revisit.alias("is_revisit"),
+        F.when(is_full, capture).alias("capture"),
+        F.when(is_full, F.col("body")).alias("body"),
+    )
+
+
+def _with_latest_capture(index: DataFrame, keep: Callable) -> DataFrame:
     """The revisits, which have no capture and so sort before the responses of the same moment."""
     order = ["date", "capture", "record_id"]
     timeline = with_running(
-        with_ranges(index, "url", *order),
+        with_ranges(index, "url", *order, keep=keep),
         "latest",
         F.col("capture"),
         F.max,
@@ -111,27 +127,37 @@ def _values(headers: Column | str, name: str) -> Column:
     return F.filter(headers, lambda header: F.lower(header["name"]) == name)["value"]
 
 
-def _outcome() -> Column:
+def _with_outcome(paired: DataFrame) -> DataFrame:
     """Entity tags decide if both have one, else dates. A weak tag also matches its strong form."""
-    tag, stored_tag = (F.get(_values(side, "etag"), 0) for side in ("fresh", "stored"))
-    date, stored_date = (F.get(_values(side, "last-modified"), 0) for side in ("fresh", "stored"))
+    validators = {
+        f"{side}_{kind}": F.get(_values(side, name), 0)
+        for kind, name in (("tag", "etag"), ("date", "last-modified"))
+        for side in ("fresh", "stored")
+    }
+    tag, stored_tag, date, stored_date = map(F.col, validators)
     same_tag = (tag == stored_tag) | (tag == F.concat(F.lit("W/"), stored_tag))
-    return (
+    outcome = (
         F.when(F.col("capture").isNull(), "no_earlier_response")
         .when(tag.isNull() & date.isNull(), "unvalidated")
         .when(F.coalesce(same_tag, date == stored_date), "resolved")
         .otherwise("validator_mismatch")
     )
+    return paired.withColumns(validators).withColumn("outcome", outcome)
+
+
+def _updated_names() -> Column:
+    """The fields that the revisit sends and may update. ``Connection`` can name more to leave."""
+    fresh = F.coalesce("fresh", F.array())
+    named = F.lower(F.array_join(_values(fresh, "connection"), ","))
+    barred = F.concat(F.lit(list(_NOT_UPDATED)), F.split(F.replace(named, F.lit(" ")), ","))
+    return F.array_except(F.transform(fresh, lambda header: F.lower(header["name"])), barred)
 
 
 def _merged_headers() -> Column:
     """The stored fields that the revisit does not update, then its own permitted ones."""
     fresh, stored = (F.coalesce(side, F.array()) for side in ("fresh", "stored"))
-    hop_by_hop = F.split(F.lower(F.array_join(_values(fresh, "connection"), ",")), r"\s*,\s*")
-    sent = F.transform(fresh, lambda header: F.lower(header["name"]))
-    updated = F.array_except(sent, F.concat(F.lit(list(_NOT_UPDATED)), hop_by_hop))
 
     def is_updated(header: Column) -> Column:
-        return F.coalesce(F.array_contains(updated, F.lower(header["name"])), F.lit(False))
+        return F.coalesce(F.array_contains("updated", F.lower(header["name"])), F.lit(False))
 
     return F.concat(F.filter(stored, lambda each: ~is_updated(each)), F.filter(fresh, is_updated))

@@ -29,9 +29,10 @@ _TEXT_FIELDS = {
     "truncated": "WARC-Truncated",
 }
 _BLANK_LINE = "\r\n\r\n"
-_RECORD_HEAD = re.compile(rb"WARC/\d\.\d+\r\n(?:[^\r\n]+\r\n)+\r\n")
-_CONTENT_LENGTH = re.compile(rb"(?im)^Content-Length:[ \t]*(\d{1,18})[ \t]*\r$")
-_HTTP_HEAD = re.compile(rb"HTTP/\d.*?(?:\r?\n\r?\n|\Z)", re.DOTALL)
+_LIKELY_BOUNDARY = _BLANK_LINE + "WARC/"
+_RECORD_HEAD = re.compile(rb"WARC/\d\.\d+\r\n(?:[^\r]++\r\n)++\r\n")
+_CONTENT_LENGTH = re.compile(rb"\n(?i:Content-Length):[ \t]*(\d{1,18})[ \t]*\r")
+_HTTP_HEAD = re.compile(rb"HTTP/\d.*(?:\n(?!\r?\n).*)*+(?:\n\r?\n)?")
 _MAX_HEAD_BYTES = 2**16
 
 
@@ -42,19 +43,16 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     Bytes that belong to no record are skipped. A record that its file cuts off is ``truncated``.
     """
     # Spark never splits a gzip file, so its fragments reach one task in order.
-    fragments = spark.read.text(path, lineSep=_BLANK_LINE, pathGlobFilter="*.gz").select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("value").cast("binary").alias("content"),
-        F.lit(_BLANK_LINE.encode()).alias("ending"),
-    )
-    plain = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc")
-    framed = fragments.union(plain.select("path", "content", F.lit(b""))).mapInArrow(
+    file = F.xxhash64("_metadata.file_path").alias("file")
+    fragments = spark.read.text(path, lineSep=_LIKELY_BOUNDARY, pathGlobFilter="*.gz")
+    plain = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc").select(file, "content")
+    framed = plain.union(fragments.select(file, F.col("value").cast("binary"))).mapInArrow(
         _frame_records, "head binary, http binary, body binary, cut_off boolean"
     )
 
     def field(name: str) -> Column:
-        value = F.regexp_extract(F.col("head").cast("string"), rf"\n(?i){name}:([^\r]*)", 1)
-        return F.nullif(F.btrim(value, F.lit(" \t")), F.lit(""))
+        pattern = rf"\A(?:[^\n]*+\n)+?(?i){name}:[ \t]*+([^\r]*[^\r \t])"
+        return F.get(F.regexp_extract_all(F.col("head").cast("string"), F.lit(pattern)), 0)
 
     columns = {column: field(name) for column, name in _TEXT_FIELDS.items()}
     columns["url"] = F.btrim(columns["url"], F.lit("<>"))
@@ -69,12 +67,15 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def write_warc(records: DataFrame, folder: str) -> None:
-    """Write a new folder with one gzipped archive per task. Null fields are left out."""
+def write_warc(records: DataFrame, folder: str, effort: str = "BEST_SPEED") -> None:
+    """Write a new folder with one gzipped archive per task. Null fields are left out.
+
+    ``effort`` is one of Hadoop's zlib levels, up to ``BEST_COMPRESSION``.
+    """
 
     def line(name: Column, value: Column) -> Column:
-        one_line = F.regexp_replace(F.concat(name, F.lit(": "), value), r"[\r\n]", " ")
-        return F.concat(one_line, F.lit("\r\n"))
+        text = F.concat(name, F.lit(": "), value)
+        return F.concat(F.replace(F.replace(text, F.lit("\r")), F.lit("\n")), F.lit("\r\n"))
 
     headers = F.transform("headers", lambda header: line(header["name"], header["value"]))
     status_line = F.format_string("HTTP/1.1 %03d \r\n", "status")
@@ -91,7 +92,8 @@ def write_warc(records: DataFrame, folder: str) -> None:
     lines = [line(F.lit(name), value) for name, value in fields.items()]
     parts = F.lit("WARC/1.1\r\n"), *lines, F.lit("\r\n"), F.col("block").cast("string")
     texts = records.withColumn("block", block).select(F.concat_ws("", *parts))
-    texts.write.text(folder, compression="gzip", lineSep=_BLANK_LINE)
+    writer = texts.write.option("zlib.compress.level", effort)
+    writer.text(folder, compression="gzip", lineSep=_BLANK_LINE)
 
 
 def _headers(http: Column) -> Column:
@@ -118,7 +120,7 @@ def _frame_records(batches: Batches) -> Batches:
     )
     held, size = [], 0
     for _, of_file in itertools.groupby(fragments, operator.itemgetter(0)):
-        for head, block, cut_off in _records(content + ending for _, content, ending in of_file):
+        for head, block, cut_off in _records(content for _, content in of_file):
             http = _HTTP_HEAD.match(block)
             held.append((head, http and http[0], block[http.end() if http else 0 :], cut_off))
             size += len(head) + len(block)
@@ -132,7 +134,9 @@ def _frame_records(batches: Batches) -> Batches:
 def _records(fragments: Iterable[bytes]) -> Iterator[tuple[bytes, bytes, bool]]:
     """Each record's head and block, framed by its stated length and never by what it holds."""
     buffer, head, length = bytearray(), None, 0
-    for fragment in fragments:
+    boundaries = itertools.chain([b""], itertools.repeat(_LIKELY_BOUNDARY.encode()))
+    for boundary, fragment in zip(boundaries, fragments):
+        buffer += boundary
         buffer += fragment
         while len(buffer) >= length:
             if head:
