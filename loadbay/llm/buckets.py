@@ -140,7 +140,7 @@ def _unsettled(members: DataFrame, keep: Callable) -> tuple[DataFrame, int]:
     )
     mixed, seen = observed(buckets.where("strays > 0 AND indexed"), most=F.max("strays"))
     unsettled = members.join(keep(mixed.select("bucket", "main")), "bucket")
-    flagged = unsettled.withColumn("stray", F.col("component") != F.col("main")).drop("main")
+    flagged = unsettled.withColumn("stray", F.col("component") != F.col("main"))
     return flagged, seen.get["most"] or 0
 
 
@@ -148,12 +148,13 @@ def _tiles(members: DataFrame, tile_side: int, keep: Callable) -> DataFrame:
     """Each node's side in a grid of comparisons, with the list of its tiles there as ``tile``.
 
     A bucket has two grids: its indexed strays against everyone, and its other strays against the
-    indexed members of the main component. Buckets with the same members share their grids.
+    indexed members of the main component. Near copies meet in hundreds of buckets, so those with
+    the same main component and the same first stray pool their members in one pair of grids.
     """
 
     def seat(grid: int, on_right: bool, due: Column) -> Column:
-        place = F.xxhash64("bucket", F.lit(grid)).alias("grid"), F.lit(on_right).alias("on_right")
-        return F.when(due, F.struct(*place))
+        pool = F.xxhash64("main", "first_stray", F.lit(grid)).alias("grid")
+        return F.when(due, F.struct(pool, F.lit(on_right).alias("on_right")))
 
     def strips(side: Column) -> Column:
         weight = F.greatest(F.col("size") / _TOKENS_PER_TILE_SIDE, F.lit(1 / tile_side))
@@ -166,22 +167,23 @@ def _tiles(members: DataFrame, tile_side: int, keep: Callable) -> DataFrame:
         seat(1, False, stray & ~indexed),
         seat(1, True, ~stray & indexed),
     )
-    seats = members.select("node", "component", "size", F.inline(F.array_compact(choices)))
-    grids = seats.groupBy("grid").agg(
-        F.bit_xor(F.xxhash64("node", "on_right")).alias("line_up"),
-        strips(~on_right).alias("rows"),
-        strips(on_right).alias("columns"),
+    first_strays = members.where(stray).groupBy("bucket").agg(F.min("node").alias("first_stray"))
+    seats = keep(
+        members.join(keep(first_strays), "bucket")
+        .select("node", "component", "size", F.inline(F.array_compact(choices)))
+        .distinct()
     )
-    distinct = seats.join(keep(grids.dropna()), "grid").drop("grid", "size").distinct()
+    sides = strips(~on_right).alias("rows"), strips(on_right).alias("columns")
+    grids = seats.groupBy("grid").agg(*sides)
 
     def tile(across: Column) -> Column:
         row = F.when(on_right, across).otherwise(F.pmod(F.xxhash64("node"), "rows"))
         column = F.when(~on_right, across).otherwise(F.pmod(F.xxhash64("node"), "columns"))
-        return F.xxhash64("line_up", "rows", "columns", row, column)
+        return F.xxhash64("grid", row, column)
 
     crossed = F.sequence(F.lit(0), F.when(on_right, F.col("rows")).otherwise(F.col("columns")) - 1)
     tiles = F.transform(crossed, tile).alias("tile")
-    return distinct.select("node", "component", "on_right", tiles)
+    return seats.join(keep(grids.dropna()), "grid").select("node", "component", "on_right", tiles)
 
 
 def _links_in_tiles(similar: Similar, batches: Batches) -> Batches:

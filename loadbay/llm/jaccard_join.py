@@ -57,27 +57,17 @@ def similarity_classes(
         raise SetupError("the similarity threshold must be above 0 and at most 1")
     least = Fraction(threshold).limit_denominator(10**6)
     with scratch_tables(docs.sparkSession) as keep:
-        probe = partial(_size_and_probes, shingle_words, least)
-        probed = keep(expand(all_texts(docs), KEY, probe, "size bigint, probes array<bigint>"))
-        suspects = named_texts(docs).join(keep(_not_cleared(probed, least)), KEY, "left_semi")
-        shingle = partial(_digest_and_set, shingle_words)
-        copies = keep(expand(suspects, KEY, shingle, "digest binary, tokens array<bigint>"))
-
-        distinct = keep(
-            copies.groupBy("digest")
-            .agg(F.min("doc_id").alias("node"), F.any_value("tokens").alias("tokens"))
-            .withColumn("set_no", F.monotonically_increasing_id())
-        )
-        same_set = copies.select("digest", "doc_id").join(distinct, "digest")
-        ordered = keep(_rarest_first(distinct, keep))
+        screened = _screened(all_texts(docs), shingle_words, least, keep)
+        suspects = named_texts(docs).join(screened.where("suspect"), KEY, "left_semi")
+        ordered, same_set = _distinct_sets(suspects, shingle_words, keep)
         components = linked_components(
             keep(_prefix_postings(ordered, least)),
             ordered.select("node", "tokens"),
             partial(_filter_and_verify, least, orders),
-            keep(same_set.select(F.col("node").alias("a"), F.col("doc_id").alias("b"))),
+            same_set,
             tile_side,
         )
-        labelled = probed.join(components, F.col("doc_id") == F.col("node"), "left")
+        labelled = screened.join(components, F.col("doc_id") == F.col("node"), "left")
         component = F.coalesce("component", "doc_id").alias("component_id")
         return materialize(labelled.select("doc_id", F.col("size").alias("n_shingles"), component))
 
@@ -131,14 +121,32 @@ def _prefix_length(needed_share: Fraction) -> Column:
     return F.expr(f"bigint(size) * {spare.numerator} div {spare.denominator} + 1")
 
 
-def _not_cleared(probed: DataFrame, threshold: Fraction) -> DataFrame:
-    """The documents whose probes do not include a whole prefix of shingles that only they have."""
-    owner = [F.min(name).alias(name) for name in KEY]
-    holders = probed.select(*KEY, F.explode("probes").alias("token")).groupBy("token")
-    own = holders.agg(F.count("*").alias("holders"), *owner).where("holders = 1")
-    counted = probed.drop("probes").join(own.groupBy(*KEY).count(), KEY, "left")
-    is_open = F.coalesce("count", F.lit(0)) < _prefix_length(threshold)
-    return counted.where((F.col("size") > 0) & is_open).select(*KEY)
+def _screened(texts: DataFrame, width: int, threshold: Fraction, keep: Callable) -> DataFrame:
+    """Each set's ``size``. It is ``suspect`` unless probes that no other has fill a prefix."""
+    with scratch_tables(texts.sparkSession) as keep_briefly:
+        probe = partial(_size_and_probes, width, threshold)
+        probed = keep_briefly(expand(texts, KEY, probe, "size bigint, probes array<bigint>"))
+        owner = [F.min(name).alias(name) for name in KEY]
+        holders = probed.select(*KEY, F.explode("probes").alias("token")).groupBy("token")
+        own = holders.agg(F.count("*").alias("holders"), *owner).where("holders = 1")
+        counted = probed.drop("probes").join(own.groupBy(*KEY).count(), KEY, "left")
+        is_open = F.coalesce("count", F.lit(0)) < _prefix_length(threshold)
+        return keep(counted.select(*KEY, "size", ((F.col("size") > 0) & is_open).alias("suspect")))
+
+
+def _distinct_sets(texts: DataFrame, width: int, keep: Callable) -> tuple[DataFrame, DataFrame]:
+    """The distinct sets, rarest first, named by their first document, and links to the rest."""
+    with scratch_tables(texts.sparkSession) as keep_briefly:
+        shingle = partial(_digest_and_set, width)
+        copies = keep_briefly(expand(texts, KEY, shingle, "digest binary, tokens array<bigint>"))
+        distinct = keep_briefly(
+            copies.groupBy("digest")
+            .agg(F.min("doc_id").alias("node"), F.any_value("tokens").alias("tokens"))
+            .withColumn("set_no", F.monotonically_increasing_id())
+        )
+        members = copies.select("digest", "doc_id").join(distinct, "digest")
+        links = members.select(F.col("node").alias("a"), F.col("doc_id").alias("b"))
+        return keep(_rarest_first(distinct, keep_briefly)), keep(links)
 
 
 def _rarest_first(sets: DataFrame, keep: Callable) -> DataFrame:
