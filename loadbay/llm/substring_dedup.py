@@ -84,12 +84,9 @@ def _with_spans(docs: DataFrame, repeats: Repeats) -> DataFrame:
     judge = Judge(width, np.dtype(np.uint32), partial(_first_occurrences, width))
     with scratch_tables(spark) as keep:
         with scratch_tables(spark) as keep_briefly:
-            fields = "start bigint, stop bigint, digest binary, bands array<bigint>"
-            paragraphs = keep_briefly(expand(texts, KEY, _paragraph_signer(repeats), fields))
-            distinct = keep_briefly(_distinct(paragraphs))
-            postings = keep_briefly(_colliding_bands(distinct, keep_briefly))
+            paragraphs, distinct, postings = _banded(texts, repeats, keep_briefly)
             lone = keep_briefly(lone_runs(texts, _words, width, judge.grams[0]))
-            colliding = distinct.join(postings, "node", "left_semi")
+            colliding = keep_briefly(distinct.join(postings, "node", "left_semi"))
             excerpts = keep(_excerpts(texts, colliding, lone, width))
 
             is_paragraph = F.col("node") != _NO_PARAGRAPH
@@ -105,6 +102,19 @@ def _words(text: bytes) -> np.ndarray:
     return word_hashes(text).astype(np.uint32)
 
 
+def _banded(texts: DataFrame, repeats: Repeats, keep: Callable) -> tuple[DataFrame, ...]:
+    """The places of all paragraphs, the distinct ones, and their bands that collide."""
+    with scratch_tables(texts.sparkSession) as keep_briefly:
+        fields = "start bigint, stop bigint, digest binary, bands array<bigint>"
+        signed = keep_briefly(expand(texts, KEY, _paragraph_signer(repeats), fields))
+        distinct = keep_briefly(_distinct(signed))
+        return (
+            keep(signed.drop("digest", "bands")),
+            keep(distinct.select("node", "first")),
+            keep(_colliding_bands(distinct, keep_briefly)),
+        )
+
+
 def _paragraph_signer(repeats: Repeats) -> Callable:
     bands, rows = repeats.banding()
     seeds = scrambled(scrambled(np.arange(1, bands * rows + 1, dtype=np.uint64)))
