@@ -64,7 +64,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     ``outcome`` is ``resolved``, or ``unvalidated`` if the revisit names no validator. Headers and
     body are null after ``validator_mismatch``, and after ``no_earlier_response``, which is also
     the outcome without a URL or a date. A repeated revisit gives a row each time; a repeated
-    response counts once. Other columns are ignored.
+    response counts once. An empty table gives no rows, and other columns are ignored.
     """
     table = materialize(_classified(records))
     is_revisit, is_full = F.col("is_revisit"), F.col("capture").isNotNull()

@@ -69,6 +69,8 @@ def find_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> Dat
     Words lie between ASCII white space and are compared with A-Z lowered. The first occurrence is
     the one with the least id and, in its document, the least place. Repeats of a whole row are one
     document. A null, empty or short text has no spans, and neither has a row without an id.
+    Texts of any length are read whole. An empty table gives no rows, and input columns with the two
+    new names are replaced.
     """
     rows = _with_spans(docs, repeats)
     return restored(rows, spans=F.col("spans"), kept_text=F.coalesce(_cut_text(), "row.text"))

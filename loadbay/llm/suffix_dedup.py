@@ -37,6 +37,8 @@ def find_repeated_spans(
     A byte is removed if it lies in ``width`` bytes that also start anywhere else, in the same
     document or another. No occurrence is spared, so a repeated row loses what any copy would. A
     null, empty or shorter text has no spans, and neither has a row without an id.
+    Texts of any length are read whole. An empty table gives no rows, and input columns with the two
+    new names are replaced.
     """
     rows = _with_spans(docs, width, runs_per_bucket)
     kept = F.array_join(_kept_parts(), "").cast("binary")
