@@ -154,8 +154,8 @@ def _rarest_first(sets: DataFrame, keep: Callable) -> DataFrame:
     held = sets.select("set_no", F.explode("tokens").alias("token"))
     shared = keep(held.groupBy("token").count().where(F.col("count") > 1))
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "token")))["token"].alias("shared")
-    ranked = sets.join(held.join(shared, "token").groupBy("set_no").agg(by_rarity), "set_no")
-    return ranked.select(
+    ranked = keep(held.join(shared, "token").groupBy("set_no").agg(by_rarity))
+    return sets.join(ranked, "set_no").select(
         "node",
         F.concat(F.array_except("tokens", "shared"), "shared").alias("tokens"),
         F.size("tokens").alias("size"),
