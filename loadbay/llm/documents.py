@@ -26,9 +26,14 @@ def named_texts(docs: DataFrame) -> DataFrame:
     return all_texts(docs).where(F.col("doc_id").isNotNull())
 
 
-def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
+def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
     """Join at most one finding to each row, whose own columns move into the struct ``row``."""
-    return docs.select(own_row(), *_key()).join(findings, KEY, "left")
+    return docs.select(own_row(), *_key()).join(never_broadcast(findings), KEY, how)
+
+
+def never_broadcast(findings: DataFrame) -> DataFrame:
+    """Findings grow with the corpus, so a trial on a small one joins them as the full run will."""
+    return findings.hint("merge")
 
 
 def own_row() -> Column:

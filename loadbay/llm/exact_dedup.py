@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.llm.batches import expand
@@ -113,14 +113,26 @@ def _chunk_hasher(chunk_bytes: int, polynomials: Polynomials) -> Callable:
 
 
 def _judged(docs: DataFrame, chunk_bytes: int, polynomials: Polynomials) -> DataFrame:
-    rows = with_findings(docs, _copy_groups(docs, chunk_bytes, polynomials))
-    is_first_row = F.row_number().over(Window.partitionBy(*KEY).orderBy(*KEY)) == 1
-    leads = (F.col("first") == F.struct(*KEY)) & is_first_row
-    return rows.withColumn("kept", F.col("first").isNull() | leads)
+    groups = _copy_groups(docs, chunk_bytes, polynomials)
+    leads = F.col("first").isNull() | (F.col("first") == F.struct(*KEY))
+    is_tied = leads & (F.coalesce("repeats", F.lit(1)) > 1)
+    rows = with_findings(docs, groups).withColumn("kept", leads)
+    if groups.where(is_tied).isEmpty():
+        return rows
+    tied = with_findings(docs, groups.where(is_tied), "inner")
+    return rows.where(~is_tied).unionByName(_kept_once(tied))
+
+
+def _kept_once(rows: DataFrame) -> DataFrame:
+    """Mark one row of each document as ``kept``, without gathering its rows in one task."""
+    numbered = materialize(rows.withColumn("row_no", F.monotonically_increasing_id()))
+    chosen = numbered.groupBy(*KEY).agg(F.min("row_no").alias("kept_no")).select("kept_no")
+    marked = numbered.join(chosen, F.col("row_no") == F.col("kept_no"), "left")
+    return marked.withColumn("kept", F.col("kept_no").isNotNull()).drop("row_no", "kept_no")
 
 
 def _copy_groups(docs: DataFrame, chunk_bytes: int, polynomials: Polynomials) -> DataFrame:
-    """For documents that share a fingerprint: the ``first`` equal one, and ``group_size``."""
+    """Documents that share a fingerprint: ``repeats``, the ``first`` equal one, ``group_size``."""
     with scratch_tables(docs.sparkSession) as keep:
         prints = keep(fingerprints(docs, chunk_bytes, polynomials))
         counts = prints.groupBy("fingerprint").agg(F.sum("repeats").alias("rows"))
@@ -139,7 +151,7 @@ def _copy_groups(docs: DataFrame, chunk_bytes: int, polynomials: Polynomials) ->
         members = reduce(DataFrame.unionByName, settled)
         sizes = members.groupBy("first").agg(F.sum("repeats").alias("group_size"))
         sized = Lookup(sizes, "first").attach(members)
-        return materialize(sized.select(*KEY, "first", "group_size"))
+        return materialize(sized.select(*KEY, "repeats", "first", "group_size"))
 
 
 def _compared(chunks: DataFrame) -> DataFrame:

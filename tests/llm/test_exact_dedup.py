@@ -12,9 +12,22 @@ from tests.llm.support import (
     odd_rows,
     prose,
 )
-from tests.support import NO_BROADCAST, assert_rows, rows_of, settings
+from tests.support import (
+    NO_BROADCAST,
+    NO_MERGED_TASKS,
+    assert_rows,
+    largest_task_share,
+    plan_of,
+    rows_of,
+    settings,
+)
 
 RESULT = "doc_id", "text", "keep_id", "group_size", "kept"
+SKEW_AT_SMALL_SIZES = NO_MERGED_TASKS | {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+}
 
 
 def normal(text):
@@ -67,5 +80,24 @@ def test_dropping_keeps_one_row_of_each_group_unchanged(spark):
     assert_own_columns(kept, [(1, "a\nb"), (3, None), (None, "a b")])
 
 
+def test_a_row_that_fills_half_the_table_is_kept_once_and_shared_among_tasks(spark):
+    doc_id = F.col("id") % 2 * F.col("id")
+    docs = spark.range(4000, numPartitions=8).select(
+        "id", doc_id.alias("doc_id"), doc_id.cast("string").alias("text"), F.create_map("id", "id")
+    )
+    with settings(spark, SKEW_AT_SMALL_SIZES):
+        marked = mark_exact_copies(docs)
+        assert largest_task_share(marked) < 0.25
+    assert_rows(marked.select("id"), [(number,) for number in range(4000)])
+    counts = marked.groupBy("group_size", "kept").count()
+    assert_rows(counts, [(1, True, 2000), (2000, True, 1), (2000, False, 1999)])
+
+
+def test_findings_come_back_by_a_join_that_skew_handling_can_split(spark, corpus_dir):
+    kept = drop_exact_copies(queries.read_table(spark, corpus_dir, "documents"))
+    assert "SortMergeJoin" in plan_of(kept)
+    assert not any(word in plan_of(kept) for word in ("Broadcast", "Window"))
+
+
 def test_an_empty_table(spark):
     assert_rows(mark_exact_copies(documents(spark, [])), [])
