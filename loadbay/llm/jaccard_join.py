@@ -30,7 +30,7 @@ from loadbay.llm.buckets import (
     linked_components,
     overlaps,
 )
-from loadbay.llm.documents import KEY, all_texts, named_texts
+from loadbay.llm.documents import KEY, all_texts, named_texts, never_broadcast
 from loadbay.llm.windows import scrambled, shingle_set, word_hashes
 from loadbay.workspace import materialize, scratch_tables
 
@@ -58,7 +58,8 @@ def similarity_classes(
     least = Fraction(threshold).limit_denominator(10**6)
     with scratch_tables(docs.sparkSession) as keep:
         screened = _screened(all_texts(docs), shingle_words, least, keep)
-        suspects = named_texts(docs).join(screened.where("suspect"), KEY, "left_semi")
+        wanted = never_broadcast(screened.where("suspect"))
+        suspects = named_texts(docs).join(wanted, KEY, "left_semi")
         ordered, same_set = _distinct_sets(suspects, shingle_words, keep)
         components = linked_components(
             keep(_prefix_postings(ordered, least)),
@@ -76,7 +77,7 @@ def drop_near_copies(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame
     """The rows that have the least id of their component, or no id, with their own columns."""
     classes = similarity_classes(docs, threshold)
     dropped = classes.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+    return docs.join(never_broadcast(dropped), docs["doc_id"] == dropped["doc_id"], "left_anti")
 
 
 def prefixes(sets: Sets, threshold: Fraction, order: int) -> Sets:
