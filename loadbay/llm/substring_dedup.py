@@ -48,11 +48,14 @@ class Repeats:
     """What counts as a repeat, and how surely similar paragraphs must be found."""
 
     min_words: int = 50
+    """The width of the sliding window, which finds passages wherever they begin and end."""
     threshold: float = 0.8
     shingle_words: int = 5
     recall: float = 0.99
     """The least chance that two paragraphs right at the threshold collide."""
     max_hashes: int = 48
+    min_paragraph_words: int = 14
+    """Spares stock lines, such as notices, that unrelated documents share. 1 compares all lines."""
 
     def banding(self) -> tuple[int, int]:
         """Bands and rows: the most rows, so the fewest chance collisions, that reach the recall."""
@@ -121,23 +124,23 @@ def _paragraph_signer(repeats: Repeats) -> Callable:
     bands, rows = repeats.banding()
     seeds = scrambled(scrambled(np.arange(1, bands * rows + 1, dtype=np.uint64)))
     permutations = (seeds | np.uint64(1))[:, None]
+    least_words = max(repeats.min_paragraph_words, 1)
 
-    def band_keys(shingles: np.ndarray) -> np.ndarray:
+    def band_keys(words: np.ndarray) -> np.ndarray:
+        shingles = window_hashes(words, min(repeats.shingle_words, len(words)))
         steps = range(0, len(shingles), _SHINGLES_PER_STEP)
         minima = [(permutations * shingles[at : at + _SHINGLES_PER_STEP]).min(1) for at in steps]
         return scrambled(np.minimum.reduce(minima)).reshape(bands, rows).sum(1).view(np.int64)
 
     def sign(text: bytes) -> tuple[list, ...]:
         words = word_hashes(text)
-        shingle_words = min(repeats.shingle_words, repeats.min_words)
-        shingles = window_hashes(words, shingle_words)
         ends = itertools.accumulate((len(line.split()) for line in text.splitlines()), initial=0)
-        long = [(a, b) for a, b in itertools.pairwise(ends) if b - a >= repeats.min_words]
+        lines = [(a, b) for a, b in itertools.pairwise(ends) if b - a >= least_words]
         return (
-            [a for a, _ in long],
-            [b for _, b in long],
-            [xxhash.xxh3_128_digest(words[a:b]) for a, b in long],
-            [band_keys(shingles[a : b - shingle_words + 1]) for a, b in long],
+            [a for a, _ in lines],
+            [b for _, b in lines],
+            [xxhash.xxh3_128_digest(words[a:b]) for a, b in lines],
+            [band_keys(words[a:b]) for a, b in lines],
         )
 
     return sign

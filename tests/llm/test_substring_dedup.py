@@ -18,7 +18,7 @@ from tests.llm.support import (
 from tests.support import assert_rows, rows_of
 
 
-def brute_force(rows, width=50):
+def brute_force(rows, width=50, paragraph_words=14):
     """The places of the words that each document loses."""
     removed, seen, paragraphs = {row: set() for row in rows}, set(), {}
     for row in sorted(row for row in removed if None not in row):
@@ -30,7 +30,7 @@ def brute_force(rows, width=50):
             seen.add(stretch)
         for line in row[1].encode().splitlines():
             stop = start + len(line.split())
-            if stop - start >= width:
+            if stop - start >= paragraph_words:
                 paragraphs[row, start, stop] = shingles(line.decode())
             start = stop
     pairs = itertools.combinations(paragraphs.items(), 2)
@@ -67,6 +67,24 @@ def test_near_paragraphs_pasted_passages_and_odd_rows(spark, small_batches):
     assert all(spans == runs_of(expected[doc_id, text]) for doc_id, text, spans in found)
 
 
+def test_copies_made_of_short_paragraphs_are_cut_and_stock_lines_stay(spark):
+    lines, stock = [prose(length, length) for length in (14, 20, 27, 49)], prose("stock", 13)
+    # Made-up edits at the end of each line, so that no 50 words in a row are repeated.
+    near = [f"{line.rpartition(' ')[0]} changed" for line in lines]
+    original = "\n".join([*lines, stock])
+    cases = {original: original, "\n".join([*near, stock]): stock}
+    cases |= {f"a\n{line}\nb": "a\nb" for line in lines}
+    cleaned = remove_repeated_passages(documents(spark, enumerate(cases)))
+    assert_own_columns(cleaned, enumerate(cases.values()))
+
+
+def test_paragraphs_may_be_shorter_than_a_shingle(spark):
+    cases = {"a\n\nb c d": "a\n\nb c d", "B c d\n\nd c b\na": "d c b", "a": "", "": ""}
+    docs = documents(spark, enumerate(cases))
+    cleaned = remove_repeated_passages(docs, Repeats(min_paragraph_words=1))
+    assert_own_columns(cleaned, enumerate(cases.values()))
+
+
 def test_cutting_keeps_the_lines_around_a_passage(spark):
     passage, own, other = prose(1, 60), prose(2, 30), prose(3, 30)
     cases = {
