@@ -8,7 +8,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadbay.llm import queries
+from loadbay.llm import packing, queries
 from loadbay.llm.exact_dedup import drop_exact_copies
 from loadbay.llm.jaccard_join import drop_near_copies
 from loadbay.llm.suffix_dedup import remove_repeated_spans
@@ -37,8 +37,8 @@ def cut_repeated_spans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the texts and give each piece its place in a sequence of 2,048 tokens."""
-    return queries.packing_manifest(docs)
+    """Tokenize the texts and give each piece its ``ids`` and a place in a 2,048-token sequence."""
+    return packing.pack_pieces(packing.cut_into_pieces(docs))
 
 
 STAGES = [

@@ -1,9 +1,11 @@
 import pyarrow.parquet as pq
 
 import corpus_pipeline
+from loadbay.llm.packing import SEQUENCE_TOKENS, assemble_sequences
 from loadbay.llm.queries import read_table
 from loadbay.workspace import materialize
 from tests.llm.support import edited, odd_rows, prose
+from tests.llm.test_packing import expected_pieces
 from tests.support import arrow_table, assert_rows, rows_of
 
 
@@ -41,6 +43,22 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
     assert_rows(pieces.where("piece = 0").select("doc_id"), rows_of(docs.select("doc_id")))
 
 
+def test_sequences_of_cut_texts_are_built_from_the_result_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-2:])
+    passage, short, long = prose("passage", 60), prose("short", 90), prose("long", 1500)
+    rows = [(1, f"{short}1{passage}2"), (2, f"{long}3{passage}4")]
+    packed = corpus_pipeline.run(spark, write_corpus(tmp_path, rows, []))
+
+    expected = list(expected_pieces([(1, f"{short}12"), (2, f"{long}34")], SEQUENCE_TOKENS))
+    assert_rows(packed.select("doc_id", "piece", "start", "length", "ids"), expected)
+    unpacked = [
+        (doc_id, ids[4 * start : 4 * stop])
+        for _, ids, doc_ids, offsets in rows_of(assemble_sequences(packed))
+        for doc_id, start, stop in zip(doc_ids, offsets, [*offsets[1:], SEQUENCE_TOKENS])
+    ]
+    assert sorted(unpacked) == sorted((doc_id, ids) for doc_id, *_, ids in expected)
+
+
 def test_an_empty_corpus(spark, tmp_path):
     packed = corpus_pipeline.run(spark, write_corpus(tmp_path, [], []))
     assert packed.columns[-2:] == ["sequence_id", "offset"]
