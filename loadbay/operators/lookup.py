erase_listed_employees: count rows per id once and reuse the counts

Symptom: Once the id list was too long to broadcast, an erasure scanned and shuffled every table six times, so its cost rose faster than the data.
Evidence: From sf0.1 to ten times that, CPU went from 3.4 to 43.7 s and shuffle from 1.1 to 336 MB. Two passes only looked for hot ids, and two more sorted one row per table row to count or find listed ids.
Fix: Rows are counted per id once before and once after the rewrite. The report, each table's hot ids and the final check come from those counts, and Lookup joins accept hot keys that the caller already knows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 923 -> 559 s, shuffle 3.46 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 2.07 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 342 -> 202 MB; at 6 GB of input CPU 3891 -> 2198 s, shuffle 20.80 -> 17.81 GB, spill 0.69 -> 0.00 GB, read 20.60 -> 12.44 GB, longest task 22 -> 10 s, peak JVM execution memory of a task 805 -> 336 MB; with hot keys, at 1 GB of input CPU 952 -> 694 s, shuffle 3.46 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 2.06 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 342 -> 202 MB.

@@ -23,7 +23,8 @@ class Lookup:
 
     If it measures no more than ``spark.sql.autoBroadcastJoinThreshold``, joins broadcast it and
     the other side is not shuffled. Otherwise both sides are shuffled, and each key that would
-    overload a task is spread over as many tasks as its share of the rows calls for.
+    overload a task is spread over as many tasks as its share of the rows calls for. Finding those
+    keys takes a pass over the rows, unless the caller gives them as ``hot``.
     A null key matches a null key.
     """
 
@@ -45,31 +46,40 @@ class Lookup:
         """Add the lookup's other columns to rows; with ``inner``, drop rows without a match."""
         return self._join(rows, how)
 
-    def keep_matching(self, rows: DataFrame) -> DataFrame:
+    def keep_matching(self, rows: DataFrame, hot: "HotKeys | None" = None) -> DataFrame:
         """The rows whose key is in the lookup."""
-        return self._join(rows, "left_semi")
+        return self._join(rows, "left_semi", hot)
 
-    def drop_matching(self, rows: DataFrame) -> DataFrame:
+    def drop_matching(self, rows: DataFrame, hot: "HotKeys | None" = None) -> DataFrame:
         """The rows whose key is not in the lookup."""
-        return self._join(rows, "left_anti")
+        return self._join(rows, "left_anti", hot)
 
-    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+    def _join(self, rows: DataFrame, how: str, hot: "HotKeys | None" = None) -> DataFrame:
         if self.is_broadcast:
             return _join_null_safe(rows, F.broadcast(self.rows), self.key, how)
-        return HotKeys(rows, *self.key).join(rows, self.rows, how)
+        return (hot or HotKeys(rows, *self.key)).join(rows, self.rows, how)
 
 
 class HotKeys:
     """The keys that would overload a task if some rows were shuffled by key.
 
     They are counted when first needed, and later joins of the same input on the same key reuse
-    the count. A stale count costs time but changes no result.
+    the count. A stale count costs time but changes no result. A caller that has counted them
+    already gives one row per key, and names the column that holds its ``count``.
     """
 
-    def __init__(self, rows: DataFrame, *key: str):
+    def __init__(self, rows: DataFrame, *key: str, count: str | None = None):
         self._rows = rows
+        self._count = count
         self.key = key
 
+    @classmethod
+    def of_unique(cls, rows: DataFrame, *key: str) -> "HotKeys":
+        """For rows that hold each key once: none is hot, so nothing is counted."""
+        hot = cls(rows, *key)
+        hot.slices = {}
+        return hot
+
     @cached_property
     def slices(self) -> dict[int, int]:
         """For each key hash with more than half a task's share of the rows, how many such shares.
@@ -77,10 +87,14 @@ class HotKeys:
         So fewer than twice as many are fetched as there are shuffle partitions.
         """
         tasks = shuffle_partitions(self._rows.sparkSession)
-        identity = self._rows.semanticHash(), self.key, tasks
+        identity = self._rows.semanticHash(), self.key, self._count, tasks
         if (known := _counted_inputs.get(identity)) is not None:
             return known
-        counts = self._rows.groupBy(F.xxhash64(*self.key).alias("key_hash")).count()
+        key_hash = F.xxhash64(*self.key).alias("key_hash")
+        if self._count:
+            counts = self._rows.select(key_hash, F.col(self._count).alias("count"))
+        else:
+            counts = self._rows.groupBy(key_hash).count()
         half_a_task = counts.agg(F.sum("count") / tasks / 2).scalar()
         slices = F.ceil(F.col("count") / F.greatest(half_a_task, F.lit(1))).alias("slices")
         hot = dict(counts.select("key_hash", slices).where(F.col("slices") > 1).collect())

@@ -1,7 +1,7 @@
 """Erase listed people from every table that holds them, so that no rerun brings them back."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Iterable, Mapping
 from datetime import timedelta
 from functools import reduce
 
@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from loadbay import employees
 from loadbay.errors import UnbalancedLoad
-from loadbay.operators.lookup import Lookup
+from loadbay.operators.lookup import HotKeys, Lookup
 from loadbay.operators.records import LENIENT
 from loadbay.sources.tables import ParquetTable
-from loadbay.workspace import local_rows
+from loadbay.workspace import local_rows, scratch_tables
 
 log = logging.getLogger(__name__)
 
@@ -32,18 +32,27 @@ def erase_ids(ids: DataFrame, tables: Mapping[str, ParquetTable]) -> DataFrame:
     """
     listed = Lookup(_with_person(ids).select("person").dropna().distinct(), "person")
     before = {name: _with_person(table.read()) for name, table in tables.items()}
-    erased = _totals({name: listed.keep_matching(rows) for name, rows in before.items()})
-    for name, table in tables.items():
-        if erased[name][0]:
-            table.replace(listed.drop_matching(before[name]).drop("person"))
-        table.clean_up(retention=timedelta(0))
-        if left_over := table.superseded_folders():
-            log.warning("erased rows may remain in the unused folders %s", left_over)
-
-    after = {name: _with_person(table.read()) for name, table in tables.items()}
-    if not listed.keep_matching(_stacked(after)).isEmpty():
-        raise UnbalancedLoad("a listed id was written again during the erasure; run it again")
-    kept = _totals(after)
+    with scratch_tables(ids.sparkSession) as keep:
+        # Unlisted ids are counted only to find the hot ones, which a broadcast join does not need.
+        counted = {
+            name: listed.keep_matching(rows) if listed.is_broadcast else rows
+            for name, rows in before.items()
+        }
+        held = keep(_rows_per_person(counted))
+        erased = _totals(_only_listed(held, listed), tables)
+        for at, (name, table) in enumerate(tables.items()):
+            if erased[name][0]:
+                hot = HotKeys(held, "person", count=f"rows_{at}")
+                table.replace(listed.drop_matching(before[name], hot).drop("person"))
+            table.clean_up(retention=timedelta(0))
+            if left_over := table.superseded_folders():
+                log.warning("erased rows may remain in the unused folders %s", left_over)
+
+        after = {name: _with_person(table.read()) for name, table in tables.items()}
+        remaining = keep(_rows_per_person(after))
+        if not _only_listed(remaining, listed).isEmpty():
+            raise UnbalancedLoad("a listed id was written again during the erasure; run it again")
+        kept = _totals(remaining, tables)
     names = [field.split()[0] for field in _REPORT.split(", ")]
     report = [dict(zip(names, (name, *erased[name], *kept[name]), strict=True)) for name in tables]
     return local_rows(ids.sparkSession, report, _REPORT)
@@ -58,12 +67,27 @@ def _line_id() -> Column:
     return LENIENT.value(F.substring_index("line_text", ",", 1), employees.SCHEMA["id"])
 
 
-def _stacked(tables: Mapping[str, DataFrame]) -> DataFrame:
-    named = (rows.select(F.lit(name).alias("table"), "person") for name, rows in tables.items())
-    return reduce(DataFrame.union, named)
+def _stacked(tables: Iterable[DataFrame]) -> DataFrame:
+    placed = (rows.select(F.lit(at).alias("table"), "person") for at, rows in enumerate(tables))
+    return reduce(DataFrame.union, placed)
 
 
-def _totals(tables: Mapping[str, DataFrame]) -> dict[str, tuple[int, int]]:
+def _rows_per_person(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per id, null included, with its rows in each table: ``rows_0``, ``rows_1``, ..."""
+    counts = (F.count_if(F.col("table") == at).alias(f"rows_{at}") for at in range(len(tables)))
+    return _stacked(tables.values()).groupBy("person").agg(*counts)
+
+
+def _only_listed(per_person: DataFrame, listed: Lookup) -> DataFrame:
+    return listed.keep_matching(per_person, HotKeys.of_unique(per_person, "person"))
+
+
+def _totals(per_person: DataFrame, names: Collection[str]) -> dict[str, tuple[int, int]]:
     """Each table's rows and distinct ids, in one job."""
-    counts = _stacked(tables).groupBy("table").agg(F.count("*"), F.count_distinct("person"))
-    return dict.fromkeys(tables, (0, 0)) | {name: (n, ids) for name, n, ids in counts.collect()}
+
+    def total(rows: Column) -> Column:
+        ids = F.count_if((rows > 0) & F.col("person").isNotNull())
+        return F.struct(F.coalesce(F.sum(rows), F.lit(0)), ids)
+
+    (totals,) = per_person.agg(*(total(F.col(f"rows_{at}")) for at in range(len(names)))).collect()
+    return dict(zip(names, totals, strict=True))

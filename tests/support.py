@@ -11,12 +11,13 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from loadbay.sources.dataset import TABLE_SCHEMAS
+from loadbay.sources.tables import ParquetTable
 
 LINES = TABLE_SCHEMAS["roster_lines"]
 LISTING = TABLE_SCHEMAS["roster_files"]
@@ -142,6 +143,32 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def scans_of(table: ParquetTable) -> Iterator[list[list[str]]]:
+    """Gives a list that gains the table's files which an action reads, for each that reads any."""
+    scans, folder = [], str(table).removeprefix("file:") + "/"
+
+    def recording(owner: type, method: str):
+        action = getattr(owner, method)
+
+        def record(self, *args, **options):
+            rows = self._df if owner is DataFrameWriter else self
+            if files := [path for path in rows.inputFiles() if folder in path]:
+                scans.append(files)
+            return action(self, *args, **options)
+
+        return mock.patch.object(owner, method, record)
+
+    frames = type(table.spark.range(0))
+    with (
+        recording(DataFrameWriter, "parquet"),
+        recording(frames, "collect"),
+        recording(frames, "count"),
+        recording(frames, "isEmpty"),
+    ):
+        yield scans
+
+
 def largest_task_share(rows: DataFrame) -> float:
     """The share of the rows that the busiest task of the last stage holds."""
     sizes = Counter(task for (task,) in rows_of(rows.select(F.spark_partition_id())))

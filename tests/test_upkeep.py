@@ -7,6 +7,7 @@ import pytest
 
 from loadbay import employees
 from loadbay.errors import UnbalancedLoad
+from loadbay.operators.lookup import HotKeys
 from loadbay.plans import exports, syncs
 from loadbay.plans.erasure import erase_ids
 from loadbay.plans.store_edits import import_edits
@@ -14,12 +15,15 @@ from loadbay.sources.schemas import parse_descriptor
 from loadbay.sources.stores import TableStore
 from tests.support import (
     HEADER,
+    NO_BROADCAST,
     WAREHOUSE,
     Stop,
     assert_rows,
     frame,
     line_table,
     loaded,
+    scans_of,
+    settings,
     stopping_at,
 )
 
@@ -55,6 +59,57 @@ def test_a_stopped_erasure_is_finished_and_leaves_no_file_with_the_id(spark, new
     assert_rows(every_file.select("id"), [(8,), (None,)])
 
 
+@pytest.mark.parametrize("joins", [{}, NO_BROADCAST])
+def test_an_erasure_scans_a_table_to_count_to_rewrite_and_to_verify(spark, new_table, joins):
+    table = new_table(spark.range(10_000).selectExpr("id % 50 AS id"))
+    ids = frame(spark, [(7,)], "id int")
+    with settings(spark, joins), scans_of(table) as scans:
+        erase_ids(ids, {"staff": table})
+    assert len(scans) == 3
+    assert table.read().count() == 9_800
+
+
+@pytest.mark.parametrize("joins", [{}, NO_BROADCAST])
+def test_an_erasure_accounts_for_nulls_repeats_and_empty_tables(spark, new_table, joins):
+    # The damaged lines are made up for the test.
+    lines = line_table(spark, {1: [" 7", "0x7,cut", "77,other", "", None]})
+    tables = {
+        "landed.lines": new_table(lines),
+        "warehouse": new_table(frame(spark, map(loaded, (7, 7, 9, 8, 8, None, None)), WAREHOUSE)),
+        "all listed": new_table(frame(spark, [(9,)], "id int")),
+        "none listed": new_table(frame(spark, [(8,), (None,)], "id int")),
+        "empty": new_table(frame(spark, [], WAREHOUSE)),
+    }
+    ids = frame(spark, [(7,), (7,), (9,), (0,), (None,)], "id int")
+    with settings(spark, joins):
+        assert_rows(erase_ids(ids.limit(0), tables).select("erased_rows"), [(0,)] * 5)
+        report = erase_ids(ids, tables)
+    figures = [(2, 1, 3, 1), (3, 2, 4, 1), (1, 1, 0, 0), (0, 0, 2, 1), (0, 0, 0, 0)]
+    assert_rows(report, [(name, *own) for name, own in zip(tables, figures, strict=True)])
+    assert_rows(tables["warehouse"].read(), map(loaded, (8, 8, None, None)))
+    assert tables["none listed"].version() == 1
+
+
+@pytest.mark.parametrize("joins", [{}, NO_BROADCAST])
+def test_an_erasure_fails_if_a_written_table_still_holds_a_listed_id(spark, new_table, joins):
+    table = new_table(spark.range(3))
+    with settings(spark, joins), mock.patch.object(table, "replace"), pytest.raises(UnbalancedLoad):
+        erase_ids(spark.range(1), {"staff": table})
+
+
+def test_an_erasure_spreads_the_ids_that_are_hot_in_each_table(spark, new_table):
+    rows = {
+        "large": spark.range(5_000).selectExpr("if(id % 5 = 0, NULL, id) AS id"),
+        "small": spark.range(200).selectExpr("if(id % 2 = 0, 4, id) AS id"),
+    }
+    tables = {name: new_table(own) for name, own in rows.items()}
+    watching = mock.patch.object(HotKeys, "scatter", autospec=True, side_effect=HotKeys.scatter)
+    with settings(spark, NO_BROADCAST), watching as scatter:
+        erase_ids(frame(spark, [(1,)], "id int"), tables)
+    used = [call.args[0].slices for call in scatter.call_args_list]
+    assert used == [HotKeys(own, "id").slices for own in rows.values()]
+
+
 def test_imported_edits_survive_the_next_sync_and_only_conflicts_come_again(spark, new_table):
     def store(*rows):
         table = new_table(frame(spark, rows, WAREHOUSE).select(*employees.COLUMNS))
