@@ -214,6 +214,7 @@ def replicate(spark: SparkSession, args: Namespace) -> None:
         copy=open_table(spark, args.copy or f"{args.home}/copy"),
         targets=_targets(spark, args, args.home),
         load_id=load_id,
+        saved_winners=ParquetTable(spark, f"{args.home}/saved_winners"),
     )
     journal = Journal(spark, f"{args.home}/journal")
     replication.replicate(job, journal, args.run_id, retry_delay_seconds=args.retry_delay)

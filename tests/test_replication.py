@@ -8,10 +8,12 @@ from pyspark.sql import DataFrameWriter
 
 from loadbay import employees
 from loadbay.errors import SetupError
+from loadbay.plans.erasure import erase_ids
 from loadbay.plans.replication import Journal, Replication, Target, replicate
 from loadbay.sources.external import CatalogTable
 from loadbay.sources.jdbc import JdbcStore
 from loadbay.sources.stores import TableStore
+from loadbay.sources.tables import ParquetTable
 from tests.support import (
     HEADER,
     KEYED,
@@ -22,6 +24,7 @@ from tests.support import (
     loaded,
     plan_of,
     rows_of,
+    scans_of,
     stopping_at,
     write_files,
 )
@@ -155,3 +158,82 @@ def test_the_copy_is_scanned_twice_and_aggregated_once_for_both_stores(job, jour
     with mock.patch.object(DataFrameWriter, "parquet", recording):
         replicate(job, journal)
     assert sorted(plan.count("hashpartitioning") for plan in plans) == [0, 1]
+
+
+def stop_before_recording(task, job, journal):
+    record = journal.record
+
+    def stop(run_id, entry, figures):
+        if entry == task:
+            raise Stop
+        record(run_id, entry, figures)
+
+    with mock.patch.object(journal, "record", stop), pytest.raises(Stop):
+        replicate(job, journal, "nightly", retries=0)
+
+
+def test_a_restart_does_not_scan_a_table_to_count_what_it_has_written(job, journal):
+    for task, table in ("append", job.warehouse), ("copy", job.copy):
+        stop_before_recording(task, job, journal)
+        with scans_of(table) as scans:
+            stop_before_recording(task, job, journal)
+        assert not scans
+    report = replicate(job, journal, "nightly")
+    assert (report["append"], report["copy"]) == ({"rows_written": 4}, {"rows_written": 5})
+    assert_replicated(job)
+
+
+def test_a_restart_finds_its_rows_in_a_warehouse_whose_parts_were_merged(job, journal):
+    stop_before_recording("append", job, journal)
+    job.warehouse.replace(job.warehouse.read())
+    assert replicate(job, journal, "nightly")["append"] == {"rows_written": 4}
+    assert_replicated(job)
+
+
+def test_a_restart_between_the_stores_sends_the_saved_winners(spark, job, journal, new_table):
+    folder = str(new_table())
+    stopped, restarted = (replace(job, saved_winners=ParquetTable(spark, folder)) for _ in range(2))
+    stop_before_recording("sync_keyed", stopped, journal)
+    with scans_of(job.copy) as scans:
+        report = replicate(restarted, journal, "nightly", retries=0)
+    assert len(scans) == 1
+    assert report["sync_relational"] == {"rows_read": 5, "refused": 2, "rows_sent": 2}
+    refused = [("no id", "id_null"), ("rich", "salary_range")]
+    assert_rows(job.targets[1].quarantine.read().select("name", "reason"), refused)
+    assert_replicated(job)
+    assert restarted.saved_winners.read().isEmpty()
+
+
+def test_saved_winners_do_not_bring_back_an_id_erased_from_the_copy(spark, job, journal, new_table):
+    job = replace(job, saved_winners=new_table())
+    stop_before_recording("sync_keyed", job, journal)
+    erase_ids(spark.range(1, 2), {"warehouse": job.warehouse, "copy": job.copy})
+    replicate(job, journal, "nightly", retries=0)
+    assert_rows(job.targets[1].store.read().select("id", "name"), [(2, "known")])
+    assert not job.saved_winners.parts() and not job.saved_winners.superseded_folders()
+
+
+def test_winners_are_found_again_for_a_store_with_other_limits(job, journal, new_table):
+    job = replace(job, saved_winners=new_table())
+    stop_before_recording("sync_keyed", job, journal)
+    roomy = replace(job.targets[1], store=TableStore(new_table(), employees.KEYED_STORE))
+    replicate(replace(job, targets=[job.targets[0], roomy]), journal, "nightly", retries=0)
+    assert_rows(roomy.store.read().select("id", "name"), [(1, "later"), (2, "rich")])
+
+
+@pytest.mark.parametrize(
+    "rows, served",
+    [([], []), ([loaded(None)], []), ([loaded(3, None), loaded(3, None)], [(3, None)])],
+)
+def test_saved_winners_of_no_rows_nulls_and_repeats(
+    spark, job, journal, new_table, tmp_path, rows, served
+):
+    job = replace(
+        job,
+        file_pattern=write_files(tmp_path / "quiet", {"staff_1.csv": [HEADER]}),
+        warehouse=new_table(frame(spark, rows, WAREHOUSE)),
+        saved_winners=new_table(),
+    )
+    stop_before_recording("sync_keyed", job, journal)
+    replicate(job, journal, "nightly", retries=0)
+    assert_rows(job.targets[1].store.read().select("id", "name"), served)
