@@ -18,7 +18,7 @@ from loadbay.sources.dataset import Dataset
 from loadbay.sources.tables import ParquetTable
 from loadbay.streaming import loads, monitors, syncs
 from loadbay.streaming.batches import Schedule, await_all
-from tests.support import Stop, assert_matches_sql, assert_rows, sql_rows
+from tests.support import Stop, assert_matches_sql, assert_rows, scans_of, sql_rows, write_dataset
 
 PIECES = 3
 
@@ -131,6 +131,35 @@ def test_a_stop_between_the_two_stores_is_caught_up(box, run_roughly, second_sto
     assert_rows(targets[1].quarantine.read().drop("reason"), refused)
 
 
+# The damaged lines are made up for the test.
+@pytest.mark.parametrize(
+    "texts, refused_ids",
+    [
+        (["1,a,30,c,d,1", "1,a,30,c,d,1", "2,,,,,"], []),
+        (["1,a,30,c,d,1", ",b,,,,", ",b,,,,", f"2,a,30,c,d,{2**40}", None], [None, None, 2]),
+        ([",b,,,,"], [None]),
+        (["a note", "", None], []),
+    ],
+    ids=["none refused", "some refused", "all refused", "no records"],
+)
+def test_the_quarantines_read_only_refused_rows(spark, tmp_path, texts, refused_ids):
+    lines = [(1, number, text) for number, text in enumerate(texts)]
+    box = Sandbox(spark, write_dataset(tmp_path, {"roster_lines": lines}))
+    warehouse, schedule = box.new_table("employees"), Schedule(str(tmp_path / "checkpoint"))
+    keyed = box.target("keyed", box.keyed_store())
+    relational = box.target("relational", box.relational_store())
+    targets = [keyed, relational]
+    with scans_of(warehouse) as scans:
+        await_all(syncs.replicate(box.stream("roster_lines"), warehouse, targets, schedule))
+
+    rows_read = sum(pq.read_table(path).num_rows for files in scans for path in files)
+    assert rows_read == len(targets) * len(refused_ids)
+    assert_matches_sql(warehouse.read(), box.folder, f"FROM {sql.RECORDS}")
+    assert_matches_sql(served_rows(targets), box.folder, streams.STORES_FROM_LINES_SQL)
+    assert_rows(keyed.quarantine.read().select("id"), [(None,)] * refused_ids.count(None))
+    assert_rows(relational.quarantine.read().select("id"), zip(refused_ids))
+
+
 def test_no_line_is_counted_twice(box, run_roughly):
     counts = box.new_table("health")
 
